@@ -19,9 +19,9 @@ LOG_TIME_PATTERN = (
     r"^(\d{2})/(\d{2}|" + "|".join(MONTH_NAMES) + r")/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$"
 )
 
-_MONTH_NUMBER = F.create_map(
-    *[x for i, name in enumerate(MONTH_NAMES) for x in (F.lit(name), F.lit(i + 1))]
-)
+
+def _month_number() -> Column:
+    return F.create_map(*[x for i, name in enumerate(MONTH_NAMES) for x in (F.lit(name), F.lit(i + 1))])
 
 
 def _group(text: Column, idx: int) -> Column:
@@ -31,7 +31,7 @@ def _group(text: Column, idx: int) -> Column:
 def _month(text: Column) -> Column:
     m = _group(text, 2)
     return F.when(m.rlike(r"^\d{2}$"), m.try_cast("int")).otherwise(
-        F.element_at(_MONTH_NUMBER, m)
+        F.try_element_at(_month_number(), m)
     )
 
 
@@ -67,13 +67,24 @@ def utc_time(text: Column) -> Column:
     return F.when(local.isNotNull() & valid_off, shifted)
 
 
+def _compact(ntz: Column, length: int) -> Column:
+    """``yyyyMMddHHmm`` (cut to ``length``) of a ``TIMESTAMP_NTZ``.
+
+    Built from the zone-free text cast (``yyyy-MM-dd HH:mm:ss``): ``date_format``
+    would pass through the session zone and shift wall times in a DST gap.
+    """
+    s = ntz.cast("string")
+    parts = [F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2), F.substring(s, 12, 2),
+             F.substring(s, 15, 2)]
+    return F.substring(F.concat(*parts), 1, length)
+
+
 def format_minute(utc_ntz: Column, zone: str = "UTC") -> Column:
     """Render a UTC wall-clock ``TIMESTAMP_NTZ`` as ``yyyyMMddHHmm`` in ``zone``."""
     in_zone = utc_ntz if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz)
-    return F.date_format(in_zone, "yyyyMMddHHmm")
+    return _compact(in_zone, 12)
 
 
 def written_day(text: Column) -> Column:
     """The date written in the text as ``yyyyMMdd``, ignoring offset and zone."""
-    local = local_time(text)
-    return F.date_format(local, "yyyyMMdd")
+    return _compact(local_time(text), 8)

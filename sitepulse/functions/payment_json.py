@@ -10,7 +10,8 @@ check as ``reason``: ``json``, ``time`` or ``fee``.
 
 Decoding uses ``from_json`` with a fixed all-text schema (bare numbers are kept
 as their text) plus a corrupt-record column that flags values that are not
-objects; a second tiny schema reads ``fee`` as a JSON integer.
+objects; a second tiny schema reads ``time`` and ``fee`` only when they are JSON
+integers, which tells a bare number from text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ PAYMENT_FIELDS = ["time", "userid", "courseid", "orderid", "fee", "flag"]
 _CORRUPT = "_corrupt"
 TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_FIELDS]
                            + [T.StructField(_CORRUPT, T.StringType())])
+# Read ``time`` or ``fee`` only when it is a JSON integer (text gives null).  One field per
+# schema, so a failed conversion of one field cannot blank the other.
+TIME_INT_SCHEMA = T.StructType([T.StructField("time", T.LongType())])
 FEE_INT_SCHEMA = T.StructType([T.StructField("fee", T.LongType())])
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "time", "day", "hour", "minute", "userid",
@@ -37,10 +41,10 @@ def time_buckets(time: Column) -> dict[str, Column]:
 def with_decoded(msgs: DataFrame) -> DataFrame:
     """Add the decoded fields, ``paid``, ``fee`` and ``reason`` (null when accepted)."""
     j = F.from_json(F.col("value"), TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    fee_int = F.from_json(F.col("value"), FEE_INT_SCHEMA).getField("fee")
-    df = msgs.withColumn("_j", j).withColumn("_fee_int", fee_int)
+    df = msgs.withColumns({"_j": j, "_time_int": F.from_json(F.col("value"), TIME_INT_SCHEMA).getField("time"),
+                           "_fee_int": F.from_json(F.col("value"), FEE_INT_SCHEMA).getField("fee")})
     is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
-    time_ok = F.coalesce(F.col("_j.time").rlike(r"^[0-9]{14}$"), F.lit(False))
+    time_ok = F.coalesce(F.col("_j.time").rlike(r"^[0-9]{14}$") & F.col("_time_int").isNull(), F.lit(False))
     paid = F.coalesce(F.col("_j.flag") == "1", F.lit(False))
     fee_text = F.col("_j.fee")
     fee_from_text = F.when(fee_text.rlike(r"^[0-9]+$"), fee_text.try_cast("long"))
@@ -52,7 +56,7 @@ def with_decoded(msgs: DataFrame) -> DataFrame:
             "orderid": F.col("_j.orderid"), "flag": F.col("_j.flag"), "paid": paid,
             "fee": F.when(paid, fee_value).otherwise(F.lit(0).cast("long")), "reason": reason}
     out = df.withColumns(cols)
-    return out.withColumns(time_buckets(F.col("time"))).drop("_j", "_fee_int")
+    return out.withColumns(time_buckets(F.col("time"))).drop("_j", "_time_int", "_fee_int")
 
 
 def accepted(msgs: DataFrame, keep_flag: bool = False) -> DataFrame:
