@@ -24,47 +24,40 @@ def _month_number() -> Column:
     return F.create_map(*[x for i, name in enumerate(MONTH_NAMES) for x in (F.lit(name), F.lit(i + 1))])
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, LOG_TIME_PATTERN, idx)
-
-
-def _month(text: Column) -> Column:
-    m = _group(text, 2)
-    return F.when(m.rlike(r"^\d{2}$"), m.try_cast("int")).otherwise(
-        F.try_element_at(_month_number(), m)
-    )
-
-
 def local_time(text: Column) -> Column:
     """The wall-clock time written in the text, as ``TIMESTAMP_NTZ``; null if invalid."""
-    ok = text.rlike(LOG_TIME_PATTERN)
+    parts = F.split(text, r"[/: ]", -1)
+    month = F.try_element_at(parts, F.lit(2))
+    month_num = F.when(month.rlike(r"^[0-9]{2}$"), month.try_cast("int")).otherwise(
+        F.try_element_at(_month_number(), month))
     ts = F.try_make_timestamp_ntz(
-        years=_group(text, 3).try_cast("int"),
-        months=_month(text),
-        days=_group(text, 1).try_cast("int"),
-        hours=_group(text, 4).try_cast("int"),
-        mins=_group(text, 5).try_cast("int"),
-        secs=_group(text, 6).try_cast("decimal(16,6)"),
-    )
-    return F.when(ok, ts)
+        years=F.try_element_at(parts, F.lit(3)).try_cast("int"), months=month_num,
+        days=F.try_element_at(parts, F.lit(1)).try_cast("int"),
+        hours=F.try_element_at(parts, F.lit(4)).try_cast("int"),
+        mins=F.try_element_at(parts, F.lit(5)).try_cast("int"),
+        secs=F.try_element_at(parts, F.lit(6)).try_cast("decimal(16,6)"))
+    return F.when(text.rlike(LOG_TIME_PATTERN), ts)
 
 
-def offset_minutes(text: Column) -> Column:
-    """The signed UTC offset of the text in minutes."""
-    sign = F.when(_group(text, 7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return sign * (_group(text, 8).try_cast("int") * 60 + _group(text, 9).try_cast("int"))
+def instant_micros(text: Column) -> Column:
+    """The instant of the text as epoch microseconds; null when it is not a valid time.
 
+    One regular-expression test checks the exact shape (two-digit fields, a
+    capitalised English month name); Spark's strict datetime parser then checks
+    the calendar, the clock and the offset (at most 18 hours), without going
+    through the session zone.
+    """
+    numeric_month = F.substring(text, 6, 1) == "/"
+    ts = F.when(numeric_month, F.try_to_timestamp(text, F.lit("dd/MM/yyyy:HH:mm:ss Z"))).otherwise(
+        F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    return F.when(text.rlike(LOG_TIME_PATTERN), F.unix_micros(ts))
 
-def utc_time(text: Column) -> Column:
-    """The instant of the text as UTC wall-clock ``TIMESTAMP_NTZ``; null if invalid.
 
-    Offsets beyond 18 hours or with 60 or more minutes are not valid offsets.
-    """
-    local = local_time(text)
-    off = offset_minutes(text)
-    valid_off = (F.abs(off) <= 18 * 60) & (_group(text, 9).try_cast("int") < 60)
-    shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), off, F.lit(0))
-    return F.when(local.isNotNull() & valid_off, shifted)
+def micros_to_utc(micros: Column) -> Column:
+    """Epoch microseconds as UTC wall-clock ``TIMESTAMP_NTZ`` (pure arithmetic, no zone)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    secs = (micros / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
 def _compact(ntz: Column, length: int) -> Column:
@@ -79,9 +72,10 @@ def _compact(ntz: Column, length: int) -> Column:
     return F.substring(F.concat(*parts), 1, length)
 
 
-def format_minute(utc_ntz: Column, zone: str = "UTC") -> Column:
-    """Render a UTC wall-clock ``TIMESTAMP_NTZ`` as ``yyyyMMddHHmm`` in ``zone``."""
-    in_zone = utc_ntz if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_ntz)
+def format_minute(micros: Column, zone: str = "UTC") -> Column:
+    """Render an instant (epoch microseconds) as ``yyyyMMddHHmm`` in ``zone``."""
+    utc = micros_to_utc(micros)
+    in_zone = utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return _compact(in_zone, 12)
 
 

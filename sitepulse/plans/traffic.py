@@ -59,7 +59,7 @@ def log_time_normalize(spark: SparkSession, data_dir: str, zone: str = "UTC") ->
     """Each distinct bracketed time text with its minute ``yyyyMMddHHmm`` in ``zone``."""
     texts = access_log.parse(_lines(spark, data_dir), ["time"]).where("_ok").select(
         F.col("time").alias("time_text")).distinct()
-    return texts.withColumn("format_time", logtime.format_minute(logtime.utc_time(F.col("time_text")), zone))
+    return texts.withColumn("format_time", logtime.format_minute(logtime.instant_micros(F.col("time_text")), zone))
 
 
 def log_rowkey(spark: SparkSession, data_dir: str) -> DataFrame:

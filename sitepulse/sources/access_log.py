@@ -57,6 +57,12 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Joins the captured groups in one regular-expression pass; it never occurs in a line
+# that takes the fast path, so splitting on it is exact.
+_SEP = "\u0001"
+_PACKED = _SEP + _SEP.join(f"${i}" for i in range(1, len(FIELD_GROUPS) + 1))
+
+
 def field(line: Column, name: str) -> Column:
     """One captured field of the pattern; empty text when the line does not match."""
     return F.regexp_extract(line, ACCESS_LOG_PATTERN, FIELD_GROUPS[name])
@@ -70,25 +76,37 @@ def matches(line: Column) -> Column:
 def parse(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Add ``_ok`` (pattern matched) and the requested captured fields as typed columns.
 
+    The line is matched once: ``regexp_replace`` rewrites a matching line to its
+    groups joined by a control character, which ``split`` takes apart.  A line
+    that itself holds that character takes the exact per-group extraction.
     ``status`` becomes int and ``bytes`` becomes ``bytes_sent`` (bigint, null for ``-``).
     """
     fields = list(FIELD_GROUPS) if fields is None else fields
     line = F.col("line")
-    cols = {"_ok": matches(line)}
+    fast = F.instr(line, _SEP) == 0
+    packed = F.split(F.regexp_replace(line, ACCESS_LOG_PATTERN + "(?s:.*)", _PACKED), _SEP, -1)
+    staged = lines.withColumns({"_fast": fast, "_parts": F.when(fast, packed)})
+
+    def grab(name: str) -> Column:
+        i = FIELD_GROUPS[name]
+        return F.when(F.col("_fast"), F.try_element_at("_parts", F.lit(i + 1))).otherwise(field(line, name))
+
+    ok = F.when(F.col("_fast"), F.size("_parts") == len(FIELD_GROUPS) + 1).otherwise(matches(line))
+    cols = {"_ok": ok}
     for name in fields:
         if name == "status":
-            cols["status"] = field(line, "status").try_cast("int")
+            cols["status"] = F.when(ok, grab("status").try_cast("int"))
         elif name == "bytes":
-            b = field(line, "bytes")
-            cols["bytes_sent"] = F.when(b != "-", b.try_cast("long"))
+            b = grab("bytes")
+            cols["bytes_sent"] = F.when(ok & (b != "-"), b.try_cast("long"))
         else:
-            cols[name] = field(line, name)
-    return lines.withColumns(cols)
+            cols[name] = F.when(ok, grab(name)).otherwise(F.lit(""))
+    return staged.withColumns(cols).drop("_fast", "_parts")
 
 
 def with_time(parsed: DataFrame) -> DataFrame:
-    """Add ``_ts`` (UTC wall-clock instant, null when the time text is invalid)."""
-    return parsed.withColumn("_ts", logtime.utc_time(F.col("time")))
+    """Add ``_ts``: the instant of the time text in epoch microseconds (null when invalid)."""
+    return parsed.withColumn("_ts", logtime.instant_micros(F.col("time")))
 
 
 def scan(lines: DataFrame) -> DataFrame:
