@@ -52,11 +52,16 @@ def with_decoded(msgs: DataFrame) -> DataFrame:
     reason = (F.when(~is_object, F.lit("json"))
               .when(~time_ok, F.lit("time"))
               .when(paid & fee_value.isNull(), F.lit("fee")))
-    cols = {"time": F.col("_j.time"), "userid": F.col("_j.userid"), "courseid": F.col("_j.courseid"),
+    time = F.col("_j.time")
+    cols = {"time": time, "userid": F.col("_j.userid"), "courseid": F.col("_j.courseid"),
             "orderid": F.col("_j.orderid"), "flag": F.col("_j.flag"), "paid": paid,
-            "fee": F.when(paid, fee_value).otherwise(F.lit(0).cast("long")), "reason": reason}
-    out = df.withColumns(cols)
-    return out.withColumns(time_buckets(F.col("time"))).drop("_j", "_time_int", "_fee_int")
+            "fee": F.when(paid, fee_value).otherwise(F.lit(0).cast("long")), "reason": reason,
+            **time_buckets(time)}
+    # One generator emits the decoded fields, so a filter on them (accepted or rejected)
+    # cannot be pushed below the decoding and repeat the JSON parses.
+    keep = [c for c in msgs.columns if c not in cols]
+    decoded = F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
+    return df.select(*keep, decoded)
 
 
 def accepted(msgs: DataFrame, keep_flag: bool = False) -> DataFrame:

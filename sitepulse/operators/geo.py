@@ -39,11 +39,24 @@ def _locate(left: DataFrame, blocks: DataFrame, ip_col: str) -> DataFrame:
     return l.join(blocks, cond, "left").drop("_block", "lo", "hi", "_ip_block")
 
 
+_BLOCK_ROWS: dict[tuple[str, ...], int] = {}
+
+
+def block_rows(blocks: DataFrame) -> int:
+    """Rows of the exploded range table, counted once per set of input files."""
+    files = tuple(sorted(blocks.inputFiles()))
+    if not files:
+        return blocks.count()
+    if files not in _BLOCK_ROWS:
+        _BLOCK_ROWS[files] = blocks.count()
+    return _BLOCK_ROWS[files]
+
+
 def geo_enrich(df: DataFrame, ranges: DataFrame, ip_col: str = "ip",
                broadcast_max_rows: int = BROADCAST_MAX_ROWS, keep_ip_num: bool = False) -> DataFrame:
     """``df`` plus country, province and city (null when the address is invalid or unmatched)."""
     blocks = range_blocks(ranges)
-    if blocks.count() <= broadcast_max_rows:
+    if block_rows(blocks) <= broadcast_max_rows:
         out = _locate(df, F.broadcast(blocks), ip_col)
     else:
         located = _locate(df.select(ip_col).distinct(), blocks, ip_col)

@@ -296,7 +296,7 @@ def status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: lines, rejects, requests, visits, distinct client addresses, unlocated visits."""
     lines = _lines(spark, data_dir)
-    parsed = access_log.with_time(access_log.parse(lines, ["ip", "time"]))
+    parsed = access_log.parse(lines, ["ip", "time"], with_time=True)
     valid = F.col("_ok") & F.col("_ts").isNotNull()
     per_line = parsed.groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"),

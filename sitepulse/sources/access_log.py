@@ -73,12 +73,15 @@ def matches(line: Column) -> Column:
     return field(line, "ip") != ""
 
 
-def parse(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Add ``_ok`` (pattern matched) and the requested captured fields as typed columns.
+def parse(lines: DataFrame, fields: list[str] | None = None, with_time: bool = False) -> DataFrame:
+    """Add ``_ok`` (pattern matched), the requested captured fields as typed columns and,
+    with ``with_time``, the instant ``_ts`` of the time text (epoch microseconds).
 
     The line is matched once: ``regexp_replace`` rewrites a matching line to its
     groups joined by a control character, which ``split`` takes apart.  A line
     that itself holds that character takes the exact per-group extraction.
+    The fields come out of one ``inline`` generator, so a later filter on them
+    cannot be pushed below the parse and repeat it.
     ``status`` becomes int and ``bytes`` becomes ``bytes_sent`` (bigint, null for ``-``).
     """
     fields = list(FIELD_GROUPS) if fields is None else fields
@@ -101,7 +104,11 @@ def parse(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
             cols["bytes_sent"] = F.when(ok & (b != "-"), b.try_cast("long"))
         else:
             cols[name] = F.when(ok, grab(name)).otherwise(F.lit(""))
-    return staged.withColumns(cols).drop("_fast", "_parts")
+    if with_time:
+        cols["_ts"] = F.when(ok, logtime.instant_micros(grab("time")))
+    keep = [c for c in lines.columns if c not in cols]
+    parsed = F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
+    return staged.select(*keep, parsed)
 
 
 def with_time(parsed: DataFrame) -> DataFrame:
@@ -119,7 +126,7 @@ def scan(lines: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Lines that are not kept: ``grammar`` when the pattern fails, else ``time``."""
-    parsed = with_time(parse(lines, ["time"]))
+    parsed = parse(lines, ["time"], with_time=True)
     reason = F.when(~F.col("_ok"), F.lit("grammar")).when(F.col("_ts").isNull(), F.lit("time"))
     return (
         parsed.withColumn("reason", reason)
@@ -131,4 +138,4 @@ def rejects(lines: DataFrame) -> DataFrame:
 def valid_lines(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Lines valid in pattern and time, with ``_ts`` and the requested fields."""
     need = list(dict.fromkeys((list(FIELD_GROUPS) if fields is None else fields) + ["time"]))
-    return with_time(parse(lines, need)).where(F.col("_ok") & F.col("_ts").isNotNull()).drop("_ok")
+    return parse(lines, need, with_time=True).where(F.col("_ok") & F.col("_ts").isNotNull()).drop("_ok")

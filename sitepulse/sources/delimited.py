@@ -92,9 +92,10 @@ def bind(lines: DataFrame, schema: T.StructType, sep: str = ",") -> DataFrame:
     for ok in oks:
         all_ok = all_ok & ok
     count_ok = F.size("_f") == n
-    reason = F.when(~count_ok, F.lit("fields")).when(~all_ok, F.lit("number"))
-    out = df.withColumns(cols).withColumn("reason", reason)
-    return out.select("file", "line", *schema.fieldNames(), "reason")
+    cols["reason"] = F.when(~count_ok, F.lit("fields")).when(~all_ok, F.lit("number"))
+    # A generator keeps a later filter on the reason from being pushed below the split.
+    bound = F.inline(F.array(F.struct(*[c.alias(k) for k, c in cols.items()])))
+    return df.select("file", "line", bound)
 
 
 def accepted(bound: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.sources.tables import SCHEMAS
+from sitepulse.sources.tables import SCHEMAS, spread
 
 MESSAGE_SCHEMA = SCHEMAS["payment_msgs"]
 MESSAGE_COLUMNS = MESSAGE_SCHEMA.fieldNames()
@@ -33,7 +33,7 @@ def _only(df: DataFrame, topics: list[str] | None) -> DataFrame:
 
 def read_messages(spark: SparkSession, path: str, topics: str | list[str] | None = None) -> DataFrame:
     """All messages of a Parquet topic log (batch)."""
-    return _only(spark.read.schema(MESSAGE_SCHEMA).parquet(path), split_topics(topics))
+    return _only(spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path)), split_topics(topics))
 
 
 def stream_messages(spark: SparkSession, path: str, topics: str | list[str] | None = None,

@@ -28,6 +28,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry CPU-heavy text (regular expressions, JSON) to decode.
+TEXT_TABLES = {"access_lines", "payment_msgs", "staff_lines", "product_lines"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than the session's
+    default parallelism (a small file with one row group is read by one task).
+
+    A large input already has many more splits than cores, so nothing changes there
+    and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the folder ``data_dir``, without schema inference."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in TEXT_TABLES else df
