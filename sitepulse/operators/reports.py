@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators.ranking import rank_small, top_k, top_k_per_group
 
+__all__ = ["counts", "top_k_per_group", "top_regions", "browser_ranking", "browser_ranking_sql",
+           "top_regions_per_day", "top_urls_per_day", "daily_report"]
+
 
 def counts(rows: DataFrame, keys: list[str], name: str = "cnt") -> DataFrame:
     """Rows per distinct ``keys``; nulls form their own groups.  Partial counts combine map-side."""

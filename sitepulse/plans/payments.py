@@ -221,3 +221,10 @@ def stream_payment_rejects(spark: SparkSession, data_dir: str, topics: str | Non
     out = out_dir or work_dir(spark, "rejects")
     _run(S.start_rejects(_stream(spark, data_dir, topics), out, trigger or S.AVAILABLE_NOW))
     return S.rejects(spark, out)
+
+
+def course_hourly_revenue(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Paid orders and paid revenue per course and hour of day (00-23, over all days)."""
+    acc = _accepted(spark, data_dir, topics)
+    return acc.groupBy("courseid", "hour").agg(
+        F.sum(F.col("paid").cast("long")).alias("paid_orders"), F.sum("fee").alias("paid_fee"))

@@ -147,3 +147,9 @@ PAYMENTS_SQL = {
     "late_payments_daily": LATE_PAYMENTS_DAILY_SQL,
     "payment_publish": PAYMENT_PUBLISH_SQL,
 }
+
+COURSE_HOURLY_REVENUE_SQL = f"""WITH {DECODED_CTE}
+SELECT courseid, hour, count(*) FILTER (WHERE paid) AS paid_orders, CAST(sum(fee) AS BIGINT) AS paid_fee
+FROM acc GROUP BY ALL"""
+
+PAYMENTS_SQL["course_hourly_revenue"] = COURSE_HOURLY_REVENUE_SQL

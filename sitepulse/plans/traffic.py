@@ -135,7 +135,7 @@ def run_backfill(spark: SparkSession, data_dir: str, out_dir: str, zone: str = "
         chunk_lines = lines.where(F.col("day").isin(chunk))
         visit_store.write_days(V.visits(chunk_lines, ranges, zone), table)
         visit_store.write_days(access_log.rejects(chunk_lines), rejects_table, sort_key=None)
-        present = visit_store.partitions_present(spark, table)
+        present = visit_store.partitions_present(spark, table, chunk)
         for d in chunk:
             if d not in present:
                 visit_store.write_empty_day(spark, table, d, visit_store.VISIT_SCHEMA)
@@ -328,3 +328,31 @@ def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = access_log.valid_lines(_lines(spark, data_dir), [])
     dated = valid.select("day", logtime.written_day(F.col("time")).alias("line_day"))
     return reports.counts(dated.where(F.col("line_day") != F.col("day")), ["day", "line_day"])
+
+
+# ---------------------------------------------------------------- further traffic reports
+
+REFERER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)"
+
+
+def referer_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per day and referring host (lower-cased); no host (``-``, empty, not a URL) is null."""
+    host = F.lower(F.regexp_extract("referer", REFERER_HOST, 1))
+    rows = stored_visits(spark, data_dir).select("day", F.when(host != "", host).alias("referer_host"))
+    return reports.counts(rows, ["day", "referer_host"], "visits")
+
+
+def top_clients_daily(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` client addresses sending most valid lines each day, with their share of the day.
+
+    Addresses are unbounded, so the per-day ranking runs in two sharded stages; a crawler
+    sending a tenth of all lines is one row after the map-side count.
+    """
+    valid = access_log.valid_lines(_lines(spark, data_dir), ["ip"])
+    per_ip = reports.counts(valid, ["day", "ip"], "requests")
+    totals = per_ip.groupBy("day").agg(F.sum("requests").alias("_day_total"))
+    order = [F.col("requests").desc(), F.col("ip").asc()]
+    top = reports.top_k_per_group(per_ip, ["day"], order, k, shard_by=["ip"])
+    out = top.join(totals, "day")
+    return out.select("day", F.col("rank").cast("int"), "ip", "requests",
+                      F.round(F.col("requests") / F.col("_day_total"), 6).alias("share"))

@@ -295,3 +295,17 @@ TRAFFIC_SQL = {
     "late_lines_report": LATE_LINES_REPORT_SQL,
     "top_regions_per_day": TOP_REGIONS_PER_DAY_SQL,
 }
+
+REFERER_HOSTS_DAILY_SQL = f"""WITH {VISITS_CTE},
+h AS (SELECT day, lower(regexp_extract(referer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)', 1)) AS host FROM visits)
+SELECT day, CASE WHEN host <> '' THEN host END AS referer_host, count(*) AS visits FROM h GROUP BY ALL"""
+
+TOP_CLIENTS_DAILY_SQL = f"""WITH {LINES_CTE},
+per_ip AS (SELECT day, ip, count(*) AS requests FROM valid GROUP BY ALL),
+tot AS (SELECT day, sum(requests) AS t FROM per_ip GROUP BY day),
+r AS (SELECT p.day, CAST(row_number() OVER (PARTITION BY p.day ORDER BY requests DESC, ip ASC) AS INTEGER) AS rank,
+             ip, requests, round(requests / t, 6) AS share FROM per_ip p JOIN tot USING (day))
+SELECT * FROM r WHERE rank <= 5"""
+
+TRAFFIC_SQL["referer_hosts_daily"] = REFERER_HOSTS_DAILY_SQL
+TRAFFIC_SQL["top_clients_daily"] = TOP_CLIENTS_DAILY_SQL

@@ -69,13 +69,17 @@ def read_day(spark: SparkSession, table: str, day: str, columns: list[str] | Non
     return df.select(*columns) if columns else df
 
 
-def partitions_present(spark: SparkSession, table: str, schema: T.StructType = VISIT_SCHEMA) -> set[str]:
-    """Days with a partition folder holding data files (a listing, no data read)."""
-    try:
-        files = read(spark, table, schema).inputFiles()
-    except AnalysisException:
-        return set()
-    return {f.split("/day=")[1].split("/")[0] for f in files if "/day=" in f}
+def partitions_present(spark: SparkSession, table: str, days: list[str]) -> set[str]:
+    """Which of ``days`` have a partition folder (one existence check per day, no listing
+    of the whole table)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    present = set()
+    for d in days:
+        path = jvm.org.apache.hadoop.fs.Path(f"{table}/day={d}")
+        if path.getFileSystem(conf).exists(path):
+            present.add(d)
+    return present
 
 
 def completed_days(spark: SparkSession, table: str) -> set[str]:
