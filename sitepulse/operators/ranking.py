@@ -53,7 +53,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", start:
 
     ``order`` may contain ties; tied rows get consecutive positions in an
     arbitrary but fixed order.  Range partitioning samples full sort keys, so
-    a hot leading key is split across partitions when later keys differ.
+    a hot leading key is split across partitions when later keys differ.  Rows
+    equal on every key stay in one partition: the order stays deterministic, so
+    a task retried after a lost executor routes every row as before.
     """
     spark = df.sparkSession
     checkpoint_root(spark)

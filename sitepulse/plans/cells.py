@@ -1,9 +1,9 @@
 """Cell-table jobs: current view, key scans, pivots, upserts and the sorted bulk export.
 
-Scans read the ``profile_cells`` table of a folder; defaults follow the
-original client examples (family ``info``, column ``info:company``, keys from
-``leibian`` up to ``yangsidan``, prefix ``k``, prefixes ``l`` or ``y``,
-pattern ``^*dan``).
+Scans read the ``profile_cells`` table of a folder.  Default arguments are
+example values: family ``info``, column ``info:company``, key ``yangsidan``,
+keys from ``leibian`` up to ``yangsidan``, prefix ``k``, prefixes ``l`` or
+``y``, and the pattern ``^*dan`` (which means "contains dan").
 """
 
 from __future__ import annotations

@@ -46,7 +46,13 @@ def write_day(rows: DataFrame, table: str, day: str, sort_key: str | None = "row
 
 
 def write_days(rows: DataFrame, table: str, sort_key: str | None = "rowkey") -> None:
-    """Replace every partition present in ``rows``; other partitions stay untouched."""
+    """Replace every partition present in ``rows``; other partitions stay untouched.
+
+    Rows are rebalanced by ``day`` first, so adaptive execution writes each day as a
+    few files of the advisory size (splitting a day that holds most rows) instead
+    of one small file per task and day.
+    """
+    rows = rows.hint("rebalance", "day")
     out = rows.sortWithinPartitions("day", sort_key) if sort_key else rows
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+# The handles and cell values below are made up for the test.
+
 from pyspark.sql import functions as F
 
 from sitepulse.operators import cells as C

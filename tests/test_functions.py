@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+# Log times, URLs, addresses and agents below are made up for the test.
+
 import zlib
 
 import pytest

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+# Payment messages, users, courses and orders below are made up for the test.
+
 import datetime as dt
 import json
 import os

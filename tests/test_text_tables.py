@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+# Employee and product lines below are made up for the test.
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
