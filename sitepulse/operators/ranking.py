@@ -48,7 +48,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos", start: int = 1,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, partition_by: list[Column] | None = None) -> DataFrame:
     """Every row numbered ``start..`` in ``order``, computed in parallel.
 
     ``order`` may contain ties; tied rows get consecutive positions in an
@@ -56,11 +56,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", start:
     a hot leading key is split across partitions when later keys differ.  Rows
     equal on every key stay in one partition: the order stays deterministic, so
     a task retried after a lost executor routes every row as before.
+
+    ``partition_by`` (a prefix of ``order``) range-partitions on fewer keys, so
+    rows sharing that prefix stay in one partition; the result keeps the range
+    partitioning and the order within partitions, so it can be written as
+    key-ordered files directly.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    sorted_df = df.repartitionByRange(n, *(partition_by or order)).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     pid = F.shiftright("_mid", 33)
     local_ix = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.operators import cells as C
 from sitepulse.operators import visits as V
@@ -18,6 +19,10 @@ from sitepulse.plans import traffic
 from sitepulse.session import work_dir
 from sitepulse.sources.tables import SCHEMAS, read_table
 
+EXPORT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("rowkey", T.StringType()),
+                              T.StructField("family", T.StringType()), T.StructField("qualifier", T.StringType()),
+                              T.StructField("value", T.StringType())])
+
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current_view(read_table(spark, data_dir, "profile_cells"))
@@ -96,12 +101,12 @@ def cells_sorted_export(spark: SparkSession, data_dir: str, day: str | None = No
 
     Range partitioning on ``rowkey`` alone keeps a row's cells in one file and
     gives files disjoint key ranges, numbered in key order; each file is sorted.
-    The files are read back and numbered with their global position ``seq``.
+    The global position ``seq`` is computed in the same pass and stored with the
+    cells; the files are read back.
     """
     out = out_dir or work_dir(spark, "cells-export")
     cells = rows_to_cells(spark, data_dir, day)
-    (cells.repartitionByRange("rowkey").sortWithinPartitions("rowkey", "family", "qualifier")
-     .write.mode("overwrite").parquet(f"{out}/cells"))
-    back = spark.read.parquet(f"{out}/cells")
     order = [F.col("rowkey"), F.col("family"), F.col("qualifier")]
-    return with_position(back, order, "seq", start=0).select("seq", "rowkey", "family", "qualifier", "value")
+    numbered = with_position(cells, order, "seq", start=0, partition_by=[F.col("rowkey")])
+    numbered.select("seq", "rowkey", "family", "qualifier", "value").write.mode("overwrite").parquet(f"{out}/cells")
+    return spark.read.schema(EXPORT_SCHEMA).parquet(f"{out}/cells")

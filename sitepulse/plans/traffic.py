@@ -29,9 +29,16 @@ def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ip_ranges")
 
 
+_FIRST_DAY: dict[tuple[str, str], str] = {}
+
+
 def first_day(spark: SparkSession, data_dir: str) -> str:
-    """The earliest folder day of the raw lines (a one-column min over the table)."""
-    return _lines(spark, data_dir).agg(F.min("day")).first()[0]
+    """The earliest folder day of the raw lines (a one-column min over the table, once per
+    application and folder)."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _FIRST_DAY:
+        _FIRST_DAY[key] = _lines(spark, data_dir).agg(F.min("day")).first()[0]
+    return _FIRST_DAY[key]
 
 
 def _day(spark: SparkSession, data_dir: str, day: str | None) -> str:
