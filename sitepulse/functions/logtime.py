@@ -3,7 +3,7 @@
 The month is two digits or an English three-letter name with a capital first
 letter.  The text must name a real calendar date and a valid clock time.  All
 expressions here are independent of the session time zone: the instant is
-kept as a UTC wall-clock ``TIMESTAMP_NTZ`` and rendered in an explicit zone.
+kept as epoch microseconds and rendered in an explicit zone.
 """
 
 from __future__ import annotations

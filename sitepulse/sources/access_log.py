@@ -111,11 +111,6 @@ def parse(lines: DataFrame, fields: list[str] | None = None, with_time: bool = F
     return staged.select(*keep, parsed)
 
 
-def with_time(parsed: DataFrame) -> DataFrame:
-    """Add ``_ts``: the instant of the time text in epoch microseconds (null when invalid)."""
-    return parsed.withColumn("_ts", logtime.instant_micros(F.col("time")))
-
-
 def scan(lines: DataFrame) -> DataFrame:
     """Every line matching the pattern as typed request columns; time is not checked.
 
