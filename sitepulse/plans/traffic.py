@@ -260,9 +260,16 @@ def traffic_report_daily(spark: SparkSession, data_dir: str, day: str | None = N
 # ---------------------------------------------------------------- all-days reports
 
 def request_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests (valid lines, repeats included) per day, country and province."""
-    rows = V.projected_lines(_lines(spark, data_dir), _ranges(spark, data_dir))
-    return reports.counts(rows, ["day", "country", "province"], "requests")
+    """Requests (valid lines, repeats included) per day, country and province.
+
+    Lines are counted per (day, address) first - combined map-side, so a crawler
+    sending a tenth of all lines is one row per task - and only those counts are
+    located and summed by region.
+    """
+    valid = access_log.valid_lines(_lines(spark, data_dir), ["ip"])
+    per_ip = reports.counts(valid, ["day", "ip"], "requests")
+    located = geo_enrich(per_ip, _ranges(spark, data_dir), "ip")
+    return located.groupBy("day", "country", "province").agg(F.sum("requests").alias("requests"))
 
 
 def visits_by_region_city(spark: SparkSession, data_dir: str) -> DataFrame:
