@@ -31,7 +31,12 @@ def _accepted(spark: SparkSession, data_dir: str, topics: str | None = None) ->
     return payment_json.accepted(_messages(spark, data_dir, topics))
 
 
-def _stream(spark: SparkSession, data_dir: str, topics: str | None) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, topics: str | None, brokers: str | None = None,
+            starting_offsets: str = "earliest") -> DataFrame:
+    """The payment topic as a stream: Kafka when ``brokers`` is given, else the Parquet topic
+    log of ``data_dir`` (read from its start)."""
+    if brokers:
+        return Q.stream_kafka(spark, brokers, topics or "course_pay", starting_offsets)
     return Q.stream_messages(spark, table_path(data_dir, "payment_msgs"), topics)
 
 
@@ -160,10 +165,15 @@ def _run(query) -> None:
 
 
 def payment_stream_scan(spark: SparkSession, data_dir: str, topics: str | None = None,
-                        out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Every message of the topics read as a stream into a Parquet copy, then read back."""
+                        out_dir: str | None = None, trigger: dict | None = None, brokers: str | None = None,
+                        starting_offsets: str = "earliest") -> DataFrame:
+    """Every message of the topics read as a stream into a Parquet copy, then read back.
+
+    The checkpoint records the offsets (or files) read, so a restart resumes where it stopped;
+    ``starting_offsets`` (``earliest`` or ``latest``) applies to a Kafka subscription.
+    """
     out = out_dir or work_dir(spark, "payment-scan")
-    q = (_stream(spark, data_dir, topics).writeStream.format("parquet").option("path", f"{out}/messages")
+    q = (_stream(spark, data_dir, topics, brokers, starting_offsets).writeStream.format("parquet").option("path", f"{out}/messages")
          .option("checkpointLocation", f"{out}/_checkpoints/scan").outputMode("append")
          .trigger(**(trigger or S.AVAILABLE_NOW)).start())
     _run(q)
