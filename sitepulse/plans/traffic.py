@@ -248,12 +248,15 @@ def report_replace_day(spark: SparkSession, data_dir: str, day: str | None = Non
     return replace_report_day(counts, table, d)
 
 
-def traffic_report_daily(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """Top ten regions and the browser ranking of one day, from one read of its partition."""
+def traffic_report_daily(spark: SparkSession, data_dir: str, day: str | None = None,
+                         table: str | None = None) -> DataFrame:
+    """Top ten regions and the browser ranking of one day, from one read of its partition of
+    the stored visit table ``table`` (built from ``data_dir`` when not given)."""
     d = _day(spark, data_dir, day)
-    stored_visits(spark, data_dir)
-    rows = visit_store.read_day(spark, _STORED[(spark.sparkContext.applicationId, data_dir, "UTC")], d,
-                                ["country", "province", "browser_name"])
+    if table is None:
+        stored_visits(spark, data_dir)
+        table = _STORED[(spark.sparkContext.applicationId, data_dir, "UTC")]
+    rows = visit_store.read_day(spark, table, d, ["country", "province", "browser_name"])
     return reports.daily_report(rows)
 
 
