@@ -91,7 +91,7 @@ def cells_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def rows_to_cells(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Each stored visit row of ``day`` as one cell per non-null column in family ``o``."""
     d = day or traffic.first_day(spark, data_dir)
-    rows = traffic.day_visits(spark, data_dir, d)
+    rows = traffic.stored_day(spark, data_dir, d)
     return C.from_rows(rows, "o", V.STORED_COLUMNS)
 
 

@@ -200,16 +200,25 @@ def day_table_scan(spark: SparkSession, data_dir: str, day: str | None = None) -
 
 # ---------------------------------------------------------------- one-day reports
 
+def stored_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """The stored rows of one day: read from the visit table when this application has
+    already built it (one partition, pruned columns), else computed from that day's lines."""
+    table = _STORED.get((spark.sparkContext.applicationId, data_dir, "UTC"))
+    if table is not None:
+        return visit_store.read_day(spark, table, day)
+    return day_visits(spark, data_dir, day)
+
+
 def visits_by_region(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Visits of one day per country and province."""
     d = _day(spark, data_dir, day)
-    return reports.counts(day_visits(spark, data_dir, d), ["country", "province"])
+    return reports.counts(stored_day(spark, data_dir, d), ["country", "province"])
 
 
 def top_regions(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """The ten regions with most visits on one day."""
     d = _day(spark, data_dir, day)
-    return reports.top_regions(day_visits(spark, data_dir, d))
+    return reports.top_regions(stored_day(spark, data_dir, d))
 
 
 def top_regions_from_raw(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
@@ -224,19 +233,19 @@ def top_regions_from_raw(spark: SparkSession, data_dir: str, day: str | None = N
 def visits_by_browser(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Visits of one day per browser name."""
     d = _day(spark, data_dir, day)
-    return reports.counts(day_visits(spark, data_dir, d), ["browser_name"])
+    return reports.counts(stored_day(spark, data_dir, d), ["browser_name"])
 
 
 def browser_ranking(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """All browsers of one day ranked by visits."""
     d = _day(spark, data_dir, day)
-    return reports.browser_ranking(day_visits(spark, data_dir, d))
+    return reports.browser_ranking(stored_day(spark, data_dir, d))
 
 
 def visits_by_browser_sql(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """The browser ranking of one day through SQL over a temporary view."""
     d = _day(spark, data_dir, day)
-    return reports.browser_ranking_sql(day_visits(spark, data_dir, d))
+    return reports.browser_ranking_sql(stored_day(spark, data_dir, d))
 
 
 def report_replace_day(spark: SparkSession, data_dir: str, day: str | None = None,
@@ -244,7 +253,7 @@ def report_replace_day(spark: SparkSession, data_dir: str, day: str | None = Non
     """Replace day ``day`` of the browser report table with its counts; that day read back."""
     d = _day(spark, data_dir, day)
     table = report_table or f"{work_dir(spark, 'browser-report')}/browser_report"
-    counts = reports.counts(day_visits(spark, data_dir, d), ["browser_name"])
+    counts = reports.counts(stored_day(spark, data_dir, d), ["browser_name"])
     return replace_report_day(counts, table, d)
 
 
