@@ -54,16 +54,36 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The latest written row per ``keys`` across all batch folders of ``path``."""
+def _latest(df: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id"))
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                snapshot: str | None = None) -> DataFrame:
+    """The latest written row per ``keys`` across the batch folders of ``path``.
+
+    With ``snapshot`` (written by ``compact``), only batches after the snapshot are read
+    and merged with it, so readers of a long-running stream do not scan every batch.
+    """
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        df = spark.createDataFrame([], full)
+    if snapshot is not None:
+        snap = spark.read.schema(full).parquet(snapshot)
+        upto = snap.agg(F.max("batch_id")).first()[0]
+        df = snap.unionByName(df.where(F.col("batch_id") > upto) if upto is not None else df)
+    return _latest(df, schema, keys).select(*schema.fieldNames())
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], snapshot: str) -> None:
+    """Fold every batch folder of ``path`` into one latest-per-key snapshot at ``snapshot``
+    (a new folder per compaction; batch folders it covers can then be expired)."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    _latest(spark.read.schema(full).parquet(path), schema, keys).write.mode("overwrite").parquet(snapshot)
 
 
 def _start(agg: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

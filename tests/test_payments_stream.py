@@ -101,3 +101,17 @@ def test_flat_counters_names(spark):
     paid = spark.createDataFrame([("20190822", 3, 500)], "day string, paid_orders long, paid_fee long")
     got = {r.key: r.value for r in P.flat_counters(paid, "Shop").collect()}
     assert got == {"ShopCount-20190822": 3, "ShopFee-20190822": 500}
+
+
+def test_compacted_snapshot_reads_like_the_batches(spark, scratch):
+    out = os.path.join(scratch, "out")
+    schema = "day string, paid_orders long, paid_fee long"
+    S.write_batch(spark.createDataFrame([("d1", 1, 10), ("d2", 1, 5)], schema), f"{out}/paid_daily", 0)
+    S.write_batch(spark.createDataFrame([("d1", 2, 30)], schema), f"{out}/paid_daily", 1)
+    snap = os.path.join(scratch, "snap-1")
+    S.compact(spark, f"{out}/paid_daily", S.PAID_DAILY_SCHEMA, ["day"], snap)
+    S.write_batch(spark.createDataFrame([("d2", 4, 50)], schema), f"{out}/paid_daily", 2)
+    plain = {tuple(r) for r in S.read_latest(spark, f"{out}/paid_daily", S.PAID_DAILY_SCHEMA, ["day"]).collect()}
+    merged = {tuple(r) for r in S.read_latest(spark, f"{out}/paid_daily", S.PAID_DAILY_SCHEMA, ["day"],
+                                              snapshot=snap).collect()}
+    assert plain == merged == {("d1", 2, 30), ("d2", 4, 50)}
