@@ -96,3 +96,22 @@ def test_collapse_keeps_latest_then_greatest_line(spark):
     keyed = spark.createDataFrame(rows, "day string, rowkey string, _ts long, line string")
     got = {r.rowkey: (r.line, r.n_lines) for r in V.collapse(keyed).collect()}
     assert got == {"k": ("b", 3), "j": ("q", 1)}
+
+
+def test_geo_fallback_equals_broadcast(spark):
+    data = _data()
+    ips = access_log.parse(read_table(spark, data, "access_lines"), ["ip"]).select("ip")
+    ranges = read_table(spark, data, "ip_ranges")
+    cols = ["ip", "country", "province", "city"]
+    small = geo_enrich(ips, ranges).select(*cols)
+    large = geo_enrich(ips, ranges, broadcast_max_rows=0).select(*cols)
+    assert _rows(small) == _rows(large)
+
+
+def test_collapse_and_counts_combine_map_side(spark):
+    data = _data()
+    keyed = V.keyed_lines(read_table(spark, data, "access_lines"))
+    plan = _plan(V.collapse(keyed))
+    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(day") > 0
+    plan = _plan(traffic.request_counts_by_region(spark, data))
+    assert "partial_count" in plan and "partial_sum" in plan
