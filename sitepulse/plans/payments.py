@@ -181,55 +181,61 @@ def payment_stream_scan(spark: SparkSession, data_dir: str, topics: str | None =
 
 
 def stream_paid_daily(spark: SparkSession, data_dir: str, topics: str | None = None,
-                      out_dir: str | None = None, trigger: dict | None = None, prefix: str = "") -> DataFrame:
+                      out_dir: str | None = None, trigger: dict | None = None, prefix: str = "",
+        brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Streaming daily paid orders and fees, with flat counters and the rejects feed."""
     out = out_dir or work_dir(spark, "paid-daily")
     t = trigger or S.AVAILABLE_NOW
-    for q in (S.start_paid_daily(_stream(spark, data_dir, topics), out, prefix, t),
-              S.start_rejects(_stream(spark, data_dir, topics), out, t)):
+    for q in (S.start_paid_daily(_stream(spark, data_dir, topics, brokers, starting_offsets), out, prefix, t),
+              S.start_rejects(_stream(spark, data_dir, topics, brokers, starting_offsets), out, t)):
         _run(q)
     return S.paid_daily_totals(spark, out)
 
 
 def counters_flat(spark: SparkSession, data_dir: str, topics: str | None = None,
-                  out_dir: str | None = None, prefix: str = "") -> DataFrame:
+                  out_dir: str | None = None, prefix: str = "",
+        brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """The flat counters published by the streaming daily job (latest write per key)."""
     out = out_dir or work_dir(spark, "paid-daily")
-    _run(S.start_paid_daily(_stream(spark, data_dir, topics), out, prefix, S.AVAILABLE_NOW))
+    _run(S.start_paid_daily(_stream(spark, data_dir, topics, brokers, starting_offsets), out, prefix, S.AVAILABLE_NOW))
     return S.flat_counters(spark, out)
 
 
 def stream_payments_day_hour(spark: SparkSession, data_dir: str, topics: str | None = None,
                              out_dir: str | None = None, trigger: dict | None = None,
-                             prefix: str = "") -> DataFrame:
+                             prefix: str = "",
+        brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """Streaming day and day-hour measures, with hash counters and the rejects feed."""
     out = out_dir or work_dir(spark, "day-hour")
     t = trigger or S.AVAILABLE_NOW
-    for q in (S.start_day_hour(_stream(spark, data_dir, topics), out, prefix, t),
-              S.start_rejects(_stream(spark, data_dir, topics), out, t)):
+    for q in (S.start_day_hour(_stream(spark, data_dir, topics, brokers, starting_offsets), out, prefix, t),
+              S.start_rejects(_stream(spark, data_dir, topics, brokers, starting_offsets), out, t)):
         _run(q)
     return S.day_hour_totals(spark, out)
 
 
 def counters_hash(spark: SparkSession, data_dir: str, topics: str | None = None,
-                  out_dir: str | None = None, prefix: str = "") -> DataFrame:
+                  out_dir: str | None = None, prefix: str = "",
+        brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
     """The per-day counter hashes published by the streaming day-hour job."""
     out = out_dir or work_dir(spark, "day-hour")
-    _run(S.start_day_hour(_stream(spark, data_dir, topics), out, prefix, S.AVAILABLE_NOW))
+    _run(S.start_day_hour(_stream(spark, data_dir, topics, brokers, starting_offsets), out, prefix, S.AVAILABLE_NOW))
     return S.hash_counters(spark, out)
 
 
 def stream_payments_by_minute(spark: SparkSession, data_dir: str, topics: str | None = None,
-                              out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+                              out_dir: str | None = None, trigger: dict | None = None,
+        brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
     out = out_dir or work_dir(spark, "by-minute")
-    _run(S.start_by_minute(_stream(spark, data_dir, topics), out, trigger or S.AVAILABLE_NOW))
+    _run(S.start_by_minute(_stream(spark, data_dir, topics, brokers, starting_offsets), out, trigger or S.AVAILABLE_NOW))
     return S.minute_totals(spark, out)
 
 
 def stream_payment_rejects(spark: SparkSession, data_dir: str, topics: str | None = None,
-                           out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+                           out_dir: str | None = None, trigger: dict | None = None,
+        brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
     out = out_dir or work_dir(spark, "rejects")
-    _run(S.start_rejects(_stream(spark, data_dir, topics), out, trigger or S.AVAILABLE_NOW))
+    _run(S.start_rejects(_stream(spark, data_dir, topics, brokers, starting_offsets), out, trigger or S.AVAILABLE_NOW))
     return S.rejects(spark, out)
 
 
