@@ -81,13 +81,15 @@ def payments_by_minute(spark: SparkSession, data_dir: str, topics: str | None =
 
 
 def payments_day_hour_batch(spark: SparkSession, data_dir: str, topics: str | None = None,
-                            out_dir: str | None = None, prefix: str = "") -> DataFrame:
-    """Rebuild day and day-hour totals from the whole topic and overwrite the published counters."""
+                            out_dir: str | None = None, prefix: str = "",
+                            counters_path: str | None = None) -> DataFrame:
+    """Rebuild day and day-hour totals from the whole topic and overwrite the published counter
+    table at ``counters_path`` (default ``<out>/counters_hash``) with the rebuilt absolute totals."""
     out = out_dir or work_dir(spark, "payments-rebuild")
     totals = P.day_and_hour(_accepted(spark, data_dir, topics))
     totals.write.mode("overwrite").parquet(f"{out}/day_hour_rebuilt")
     rebuilt = spark.read.schema(S.DAY_HOUR_SCHEMA).parquet(f"{out}/day_hour_rebuilt")
-    P.hash_counters(rebuilt, prefix).write.mode("overwrite").parquet(f"{out}/counters_hash_rebuilt")
+    P.hash_counters(rebuilt, prefix).write.mode("overwrite").parquet(counters_path or f"{out}/counters_hash")
     return rebuilt
 
 
@@ -153,7 +155,7 @@ def payment_publish(spark: SparkSession, data_dir: str, topics: str | None = Non
         return out
     path = out_path or f"{work_dir(spark, 'payment-publish')}/{first}"
     Q.publish_files(out, path)
-    return spark.read.parquet(path)
+    return Q.read_published(spark, path)
 
 
 # ---------------------------------------------------------------- streaming

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.sources.tables import SCHEMAS, spread
 
@@ -71,6 +72,15 @@ def publish_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
      .option("topic", topic).save())
 
 
+PUBLISHED_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("seq", T.LongType()),
+                                 T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
+
 def publish_files(messages: DataFrame, path: str) -> None:
-    """Write ``(topic, seq, key, value)`` rows as the offline topic log (replaces ``path``)."""
-    messages.write.mode("overwrite").parquet(path)
+    """Write ``(topic, seq, key, value)`` rows as JSON-lines text files, the offline stand-in
+    for the topic (replaces ``path``, so a rerun publishes the same messages)."""
+    messages.write.mode("overwrite").json(path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PUBLISHED_SCHEMA).json(path)

@@ -115,3 +115,12 @@ def test_collapse_and_counts_combine_map_side(spark):
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(day") > 0
     plan = _plan(traffic.request_counts_by_region(spark, data))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_daily_report_reads_the_partition_once(spark, scratch):
+    data = _data()
+    traffic.run_backfill(spark, data, scratch)
+    day = traffic.first_day(spark, data)
+    plan = _plan(traffic.traffic_report_daily(spark, data, day, table=f"{scratch}/visits"))
+    assert plan.count("Scan parquet") == 1
+    assert "ReadSchema: struct<country:string,province:string,browser_name:string>" in plan
