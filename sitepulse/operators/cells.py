@@ -30,10 +30,12 @@ def current_view(cells: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- key filters
 
 def key_prefix(prefix: str) -> Column:
+    """Keys starting with ``prefix``; an empty prefix passes every key."""
     return F.col("rowkey").startswith(prefix) if prefix else F.lit(True)
 
 
 def key_range(start: str, stop: str | None = None) -> Column:
+    """Keys from ``start`` (inclusive) up to ``stop`` (exclusive, if given), in byte order."""
     cond = F.col("rowkey") >= F.lit(start)
     return cond & (F.col("rowkey") < F.lit(stop)) if stop is not None else cond
 
@@ -52,6 +54,7 @@ def any_of(filters: list[Column]) -> Column:
 
 
 def select_column(view: DataFrame, family: str, qualifier: str | None = None) -> DataFrame:
+    """Cells of one family, or of one family and qualifier."""
     cond = F.col("family") == family
     if qualifier is not None:
         cond = cond & (F.col("qualifier") == qualifier)

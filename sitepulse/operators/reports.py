@@ -17,10 +17,12 @@ def counts(rows: DataFrame, keys: list[str], name: str = "cnt") -> DataFrame:
 
 
 def region_order() -> list[Column]:
+    """Count descending, then country and province ascending, nulls last."""
     return [F.col("cnt").desc(), F.col("country").asc_nulls_last(), F.col("province").asc_nulls_last()]
 
 
 def browser_order() -> list[Column]:
+    """Count descending, then browser name ascending, nulls last."""
     return [F.col("cnt").desc(), F.col("browser_name").asc_nulls_last()]
 
 

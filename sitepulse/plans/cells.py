@@ -52,10 +52,12 @@ def cells_key_range(spark: SparkSession, data_dir: str, start: str = "leibian",
 
 
 def cells_key_prefix(spark: SparkSession, data_dir: str, prefix: str = "k") -> DataFrame:
+    """Rows whose key starts with ``prefix`` (byte for byte; empty matches all)."""
     return _view(spark, data_dir).where(C.key_prefix(prefix))
 
 
 def cells_key_regex(spark: SparkSession, data_dir: str, pattern: str = "^*dan") -> DataFrame:
+    """Rows whose key contains a match of ``pattern`` (unanchored, case-sensitive)."""
     return _view(spark, data_dir).where(C.key_regex(pattern))
 
 

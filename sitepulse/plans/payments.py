@@ -61,22 +61,27 @@ def payment_time_buckets(spark: SparkSession, data_dir: str, topics: str | None
 # ---------------------------------------------------------------- batch totals
 
 def paid_orders_daily(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Paid orders per day; a day with only unpaid orders shows zero."""
     return P.paid_daily(_accepted(spark, data_dir, topics)).select("day", "paid_orders")
 
 
 def paid_fee_daily(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """Sum of paid fees per day; unpaid fees are ignored."""
     return P.paid_daily(_accepted(spark, data_dir, topics)).select("day", "paid_fee")
 
 
 def payments_daily(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """All orders, paid orders and paid fees per day, in one aggregation."""
     return P.by_grain(_accepted(spark, data_dir, topics), ["day"])
 
 
 def payments_hourly(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """All orders, paid orders and paid fees per day and hour."""
     return P.by_grain(_accepted(spark, data_dir, topics), ["day", "hour"])
 
 
 def payments_by_minute(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
+    """All orders, paid orders and paid fees per day, hour and minute."""
     return P.by_grain(_accepted(spark, data_dir, topics), ["day", "hour", "minute"])
 
 
@@ -228,6 +233,7 @@ def counters_hash(spark: SparkSession, data_dir: str, topics: str | None = None,
 def stream_payments_by_minute(spark: SparkSession, data_dir: str, topics: str | None = None,
                               out_dir: str | None = None, trigger: dict | None = None,
         brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
+    """Streaming measures at minute grain, read back from the per-batch sink."""
     out = out_dir or work_dir(spark, "by-minute")
     _run(S.start_by_minute(_stream(spark, data_dir, topics, brokers, starting_offsets), out, trigger or S.AVAILABLE_NOW))
     return S.minute_totals(spark, out)
@@ -236,6 +242,7 @@ def stream_payments_by_minute(spark: SparkSession, data_dir: str, topics: str |
 def stream_payment_rejects(spark: SparkSession, data_dir: str, topics: str | None = None,
                            out_dir: str | None = None, trigger: dict | None = None,
         brokers: str | None = None, starting_offsets: str = "earliest") -> DataFrame:
+    """Streaming quarantine of undecodable messages, read back from the rejects sink."""
     out = out_dir or work_dir(spark, "rejects")
     _run(S.start_rejects(_stream(spark, data_dir, topics, brokers, starting_offsets), out, trigger or S.AVAILABLE_NOW))
     return S.rejects(spark, out)

@@ -26,10 +26,6 @@ CALLER_SCHEMA = T.StructType([
     T.StructField("gender", T.StringType()), T.StructField("salary", T.DoubleType()),
     T.StructField("comm", T.DoubleType()),
 ])
-PRODUCT_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()), T.StructField("price", T.IntegerType()),
-    T.StructField("store", T.IntegerType()),
-])
 
 
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +113,7 @@ def product_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty product lines that cannot be read: ``fields`` or ``number``."""
     return _bound_products(spark, data_dir).where(F.col("reason").isNotNull()).select("file", "line", "reason")
 
 

@@ -285,14 +285,17 @@ def request_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visits_by_region_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per day down to city; padded and null names are their own groups."""
     return reports.counts(stored_visits(spark, data_dir), ["day", "country", "province", "city"])
 
 
 def visits_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per day and operating system (name and version)."""
     return reports.counts(stored_visits(spark, data_dir), ["day", "os_name", "os_version"])
 
 
 def visits_by_region_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per day, region and browser: the cross report of the two daily reports."""
     return reports.counts(stored_visits(spark, data_dir), ["day", "country", "province", "browser_name"])
 
 
@@ -303,10 +306,12 @@ def hourly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_urls_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most visited URLs of each day (byte-exact URLs, ties by URL)."""
     return reports.top_urls_per_day(stored_visits(spark, data_dir).select("day", "url"))
 
 
 def top_regions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten regions with most visits, for every day at once."""
     return reports.top_regions_per_day(stored_visits(spark, data_dir).select("day", "country", "province"))
 
 

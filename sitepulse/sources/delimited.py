@@ -42,10 +42,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def trim_space(c: Column) -> Column:
+    """The text without surrounding white space."""
     return F.regexp_replace(c, SURROUNDING_SPACE, "")
 
 
 def is_blank(line: Column) -> Column:
+    """True for empty or white-space-only text."""
     return trim_space(line) == ""
 
 
@@ -55,6 +57,7 @@ def split_fields(line: Column, sep: str = ",") -> Column:
 
 
 def decode_gender(code: Column, labels: dict[str, str] = GENDER_LABELS, unknown: str = GENDER_UNKNOWN) -> Column:
+    """Gender code to its label: ``0`` male, ``1`` female, anything else unknown."""
     out = F.lit(unknown)
     for k, v in reversed(list(labels.items())):
         out = F.when(code == k, F.lit(v)).otherwise(out)
@@ -113,4 +116,5 @@ def accepted(bound: DataFrame, schema: T.StructType, strict: bool = False) -> Da
 
 
 def rejected(bound: DataFrame) -> DataFrame:
+    """Rejected lines with their reason."""
     return bound.where(F.col("reason").isNotNull()).select("file", "line", "reason")

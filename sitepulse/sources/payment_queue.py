@@ -83,4 +83,5 @@ def publish_files(messages: DataFrame, path: str) -> None:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The offline topic written by ``publish_files``."""
     return spark.read.schema(PUBLISHED_SCHEMA).json(path)
