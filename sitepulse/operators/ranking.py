@@ -75,3 +75,38 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", start:
     ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
     out = tagged.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, F.col("_off") + local_ix + F.lit(start)).drop("_pid", "_off", "_mid")
+
+
+def with_position_of_copies(df: DataFrame, order: list[Column], name: str = "pos", start: int = 1,
+                            chunk: int = 1_000_000, partitions: int | None = None) -> DataFrame:
+    """``with_position`` for inputs with many identical rows (repeated lines).
+
+    Identical rows are counted first (combined map-side, so a row repeated a
+    billion times is one row per map task), the distinct rows are numbered by
+    their copy counts, and each row is expanded back to its copies in chunks of
+    ``chunk`` positions spread over the tasks, so no task holds a hot row's copies.
+    Copies of a row take consecutive positions; the result is exact and deterministic.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    sorted_df = counted.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    pid = F.shiftright("_mid", 33)
+    tagged = tagged.withColumn("_pid", pid)
+    totals = tagged.groupBy("_pid").agg(F.sum("_n").alias("_t"))
+    offsets = totals.withColumn(
+        "_off", F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = tagged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(
+        F.broadcast(offsets), "_pid").withColumn("_first", F.col("_off") + F.col("_before") + F.lit(start))
+    pieces = firsts.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / F.lit(chunk)).cast("long"))))
+    spread_out = pieces.repartition(n, "_mid", "_chunk")
+    lo = F.col("_chunk") * F.lit(chunk)
+    hi = F.least(F.col("_n"), lo + F.lit(chunk)) - F.lit(1)
+    out = spread_out.withColumn(name, F.explode(F.sequence(F.col("_first") + lo, F.col("_first") + hi)))
+    return out.select(name, *cols)

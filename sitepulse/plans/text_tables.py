@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitepulse.operators.ranking import with_position
+from sitepulse.operators.ranking import with_position_of_copies
 from sitepulse.session import work_dir
 from sitepulse.sources import delimited as D
 from sitepulse.sources.tables import read_table
@@ -118,13 +118,14 @@ def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_by_price(spark: SparkSession, data_dir: str, ascending: bool = False) -> DataFrame:
-    """Products by price (highest first unless ``ascending``), then name, then stock; ``pos`` 1..n."""
+    """Products by price (highest first unless ``ascending``), then name, then stock; ``pos`` 1..n.
+    Repeated lines take consecutive positions."""
     price = F.col("price").asc() if ascending else F.col("price").desc()
     order = [price, F.col("name").asc(), F.col("store").asc()]
-    return with_position(product_scan(spark, data_dir), order, "pos").select("pos", "name", "price", "store")
+    return with_position_of_copies(product_scan(spark, data_dir), order, "pos").select("pos", "name", "price", "store")
 
 
 def products_by_price_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by price, then stock, both highest first, then name; ``pos`` 1..n."""
     order = [F.col("price").desc(), F.col("store").desc(), F.col("name").asc()]
-    return with_position(product_scan(spark, data_dir), order, "pos").select("pos", "name", "price", "store")
+    return with_position_of_copies(product_scan(spark, data_dir), order, "pos").select("pos", "name", "price", "store")

@@ -46,3 +46,14 @@ def test_top_k_per_group_matches_brute_force(spark):
         for i, m in enumerate(members, 1):
             want[(g, i)] = m
     assert got == want
+
+
+def test_positions_of_copies_with_a_hot_row(spark):
+    from sitepulse.operators.ranking import with_position_of_copies
+
+    rng = random.Random(5)
+    rows = [(7, "hot")] * 2500 + [(rng.randint(0, 9), f"n{rng.randint(0, 60)}") for _ in range(1500)]
+    df = spark.createDataFrame(rows, "v int, s string")
+    out = with_position_of_copies(df, [F.col("v").desc(), F.col("s").asc()], "pos", chunk=97, partitions=6).collect()
+    assert sorted(r.pos for r in out) == list(range(1, len(rows) + 1))
+    assert [(r.v, r.s) for r in sorted(out, key=lambda r: r.pos)] == _brute_positions(rows)
