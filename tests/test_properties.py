@@ -70,3 +70,43 @@ def test_cells_round_trip_gives_stored_rows_back(spark):
     back = C.to_rows(cells, [("o", c, c) for c in V.STORED_COLUMNS])
     as_text = rows.select("rowkey", *[F.col(c).cast("string").alias(c) for c in V.STORED_COLUMNS])
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, as_text.collect()), key=str)
+
+
+def _lines(n: int, seed: int) -> list[str]:
+    """Log-like lines built from random pieces (made up for the test)."""
+    rng = random.Random(seed)
+    bits = ["10.0.0.1", "::1", "a b", "-", "\"", "]", "[", "\t", "\u0001", "x\u0001y", "页面", "", "%E4%B8", "GET",
+            "/p?q=1", "HTTP/1.1", "200", "99", "-1", "\x1f", "1234", "ok\"", " "]
+
+    def pick():
+        return rng.choice(bits)
+
+    out = []
+    for _ in range(n):
+        if rng.random() < 0.5:
+            t = rng.choice(["01/Mar/2026:10:00:00 +0800", "31/02/2026:10:00:00 +0800", pick()])
+            out.append(f'{pick() or "h"} - - [{t}] "{pick()} {pick() or "/"} {pick()}" {rng.choice(["200", "2000", pick()])} '
+                       f'{rng.choice(["5", "-", pick()])} "{pick()}" "{pick()}"{rng.choice(["", " tail", pick()])}')
+        else:
+            out.append(" ".join(pick() for _ in range(rng.randint(0, 12))))
+    return out
+
+
+def test_line_parse_matches_python_regex(spark):
+    import re
+
+    from sitepulse.sources import access_log
+
+    pattern = re.compile(access_log.ACCESS_LOG_PATTERN, re.ASCII)
+    lines = _lines(600, 5)
+    df = spark.createDataFrame([("20260301", "f", l) for l in lines], "day string, file string, line string")
+    got = {r.line: (r.ip, r.time, r.method, r.url, r.protocol, r.status, r.bytes_sent, r.referer, r.ua)
+           for r in access_log.scan(df).collect()}
+    want = {}
+    for line in lines:
+        m = pattern.match(line)
+        if m:
+            g = m.groups()
+            want[line] = (g[0], g[1], g[2], g[3], g[4], int(g[5]), None if g[6] == "-" else int(g[6]), g[7], g[8])
+    assert len(want) > 100 and any("\u0001" in line for line in want)
+    assert got == want
