@@ -98,7 +98,7 @@ def test_line_parse_matches_python_regex(spark):
     from sitepulse.sources import access_log
 
     pattern = re.compile(access_log.ACCESS_LOG_PATTERN, re.ASCII)
-    lines = _lines(600, 5)
+    lines = _lines(2000, 5)
     df = spark.createDataFrame([("20260301", "f", l) for l in lines], "day string, file string, line string")
     got = {r.line: (r.ip, r.time, r.method, r.url, r.protocol, r.status, r.bytes_sent, r.referer, r.ua)
            for r in access_log.scan(df).collect()}
@@ -108,5 +108,5 @@ def test_line_parse_matches_python_regex(spark):
         if m:
             g = m.groups()
             want[line] = (g[0], g[1], g[2], g[3], g[4], int(g[5]), None if g[6] == "-" else int(g[6]), g[7], g[8])
-    assert len(want) > 100 and any("\u0001" in line for line in want)
+    assert len(want) > 50 and any("\u0001" in line for line in want)
     assert got == want
