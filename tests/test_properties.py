@@ -110,3 +110,55 @@ def test_line_parse_matches_python_regex(spark):
             want[line] = (g[0], g[1], g[2], g[3], g[4], int(g[5]), None if g[6] == "-" else int(g[6]), g[7], g[8])
     assert len(want) > 50 and any("\u0001" in line for line in want)
     assert got == want
+
+
+def _python_agent(ua: str):
+    """The ordered browser and OS rules, written with Python's re."""
+    import re
+
+    if ua == "":
+        return (None, None, None, None)
+
+    def v(token):
+        m = re.search(re.escape(token) + r"([0-9.]+)", ua)
+        return m.group(1) if m else None
+
+    if v("Edg/") or v("Edge/"):
+        b = ("Edge", v("Edg/") or v("Edge/"))
+    elif v("MSIE "):
+        b = ("IE", v("MSIE "))
+    elif "Trident/" in ua and v("rv:"):
+        b = ("IE", v("rv:"))
+    elif v("Firefox/"):
+        b = ("Firefox", v("Firefox/"))
+    elif v("Chrome/"):
+        b = ("Chrome", v("Chrome/"))
+    elif "Safari/" in ua:
+        b = ("Safari", v("Version/"))
+    else:
+        b = ("unknown", None)
+    ios = re.search(r"(?:iPhone OS|CPU OS) ([0-9]+)_", ua)
+    if v("Windows NT "):
+        o = ("Windows", {"5.1": "Windows XP", "6.1": "Windows 7", "6.3": "Windows 8.1",
+                         "10.0": "Windows 10"}.get(v("Windows NT "), "Windows"))
+    elif v("Android "):
+        o = ("Android", "Android " + v("Android "))
+    elif ios:
+        o = ("iOS", "iOS " + ios.group(1))
+    elif "Mac OS X" in ua:
+        o = ("macOS", "Mac OS X")
+    elif "Linux" in ua:
+        o = ("Linux", "Linux")
+    else:
+        o = ("unknown", "unknown")
+    return b + o
+
+
+def test_user_agents_match_python_rules(spark):
+    from sitepulse.plans import traffic
+
+    for name in ("sf0.01", "odd"):
+        out = traffic.user_agent_enrich(spark, os.path.join(data_root(), name)).collect()
+        assert len(out) > 20
+        for r in out:
+            assert (r.browser_name, r.browser_version, r.os_name, r.os_version) == _python_agent(r.ua), r.ua
