@@ -162,3 +162,48 @@ def test_user_agents_match_python_rules(spark):
         assert len(out) > 20
         for r in out:
             assert (r.browser_name, r.browser_version, r.os_name, r.os_version) == _python_agent(r.ua), r.ua
+
+
+def _python_payment(value):
+    """Reason, paid, fee and the text fields of one message, decoded with Python's json."""
+    import json
+    import re
+
+    try:
+        obj = json.loads(value.strip()) if value is not None else None
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return ("json", False, 0, None)
+    t = obj.get("time")
+    paid = obj.get("flag") == "1"
+    fee = obj.get("fee")
+    if isinstance(fee, bool):
+        fee_int = None
+    elif isinstance(fee, int):
+        fee_int = fee
+    elif isinstance(fee, str) and re.fullmatch(r"[0-9]+", fee):
+        fee_int = int(fee)
+    else:
+        fee_int = None
+    if not (isinstance(t, str) and re.fullmatch(r"[0-9]{14}", t)):
+        return ("time", paid, fee_int if paid else 0, None)
+    if paid and fee_int is None:
+        return ("fee", paid, None, None)
+    texts = tuple(obj.get(k) if isinstance(obj.get(k), str) or obj.get(k) is None else "?"
+                  for k in ("userid", "courseid", "orderid"))
+    return (None, paid, fee_int if paid else 0, (t[:8], t[8:10], t[10:12]) + texts)
+
+
+def test_payment_decode_matches_python_json(spark):
+    from sitepulse.functions import payment_json
+    from sitepulse.sources.tables import read_table
+
+    for name in ("sf0.01", "odd"):
+        msgs = read_table(spark, os.path.join(data_root(), name), "payment_msgs")
+        for r in payment_json.with_decoded(msgs).collect():
+            want = _python_payment(r.value)
+            texts = (r.day, r.hour, r.minute, r.userid, r.courseid, r.orderid) if r.reason is None else None
+            if want[3] is not None and "?" in want[3]:
+                texts = texts[:3] + tuple("?" if w == "?" else g for w, g in zip(want[3][3:], texts[3:]))
+            assert (r.reason, r.paid, r.fee, texts) == want, r.value
