@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-
 from sitepulse.plans import cells, text_tables, traffic
 from sitepulse.sources import report_sink, visit_store
 from tests.conftest import data_root
