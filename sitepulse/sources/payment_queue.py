@@ -52,13 +52,18 @@ def stream_messages(spark: SparkSession, path: str, topics: str | list[str] | No
 
 
 def stream_kafka(spark: SparkSession, brokers: str, topics: str | list[str],
-                 starting_offsets: str = "latest", group_id: str | None = None) -> DataFrame:
+                 starting_offsets: str = "latest", group_id: str | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to Kafka topics; ``starting_offsets`` is ``earliest`` or ``latest``.
 
     Offsets are tracked in the streaming checkpoint, not committed to the broker.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so catching up after a long
+    stop runs as several batches of a known size.
     """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
               .option("subscribe", ",".join(split_topics(topics))).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
     raw = reader.load()
