@@ -71,3 +71,10 @@ def test_rows_cells_round_trip(spark):
     assert cells.count() == 4
     back = C.to_rows(cells.withColumn("version", F.lit(1)), [("o", c, c) for c in ["x", "y", "z"]])
     assert {tuple(r) for r in back.collect()} == {("r1", "a", None, "3"), ("r2", "b", "c", None)}
+
+
+def test_get_with_a_table_of_keys(spark):
+    view = C.current_view(_table(spark))
+    keys = spark.createDataFrame([("xu",), ("xu",), ("lee",), ("nobody",)], "rowkey string")
+    got = C.get_rows(view, keys, ("info", "company")).collect()
+    assert sorted((r.rowkey, r.value) for r in got) == [("lee", "lee-company"), ("xu", "xu-company")]
