@@ -115,3 +115,20 @@ def test_compacted_snapshot_reads_like_the_batches(spark, scratch):
     merged = {tuple(r) for r in S.read_latest(spark, f"{out}/paid_daily", S.PAID_DAILY_SCHEMA, ["day"],
                                               snapshot=snap).collect()}
     assert plain == merged == {("d1", 2, 30), ("d2", 4, 50)}
+
+
+def test_minute_and_paid_streams_equal_batch_over_many_batches(spark, scratch):
+    log = os.path.join(scratch, "topic")
+    rows = BATCH_0 + BATCH_1
+    for i in range(0, len(rows), 2):
+        _write_log(spark, rows[i:i + 2], log)
+    out = os.path.join(scratch, "out")
+    for start in (lambda s: S.start_by_minute(s, out, S.AVAILABLE_NOW),
+                  lambda s: S.start_paid_daily(s, out, "", S.AVAILABLE_NOW)):
+        start(Q.stream_messages(spark, log, max_files_per_trigger=1)).awaitTermination()
+    batch = payment_json.accepted(spark.createDataFrame(rows, Q.MESSAGE_SCHEMA))
+    want_min = {tuple(r) for r in P.by_grain(batch, ["day", "hour", "minute"]).collect()}
+    assert {tuple(r) for r in S.minute_totals(spark, out).collect()} == want_min
+    want_paid = {tuple(r) for r in P.paid_daily(batch).collect()}
+    assert {tuple(r) for r in S.paid_daily_totals(spark, out).collect()} == want_paid
+    assert len(os.listdir(os.path.join(out, "by_minute"))) >= 3
