@@ -124,3 +124,17 @@ def test_daily_report_reads_the_partition_once(spark, scratch):
     plan = _plan(traffic.traffic_report_daily(spark, data, day, table=f"{scratch}/visits"))
     assert plan.count("Scan parquet") == 1
     assert "ReadSchema: struct<country:string,province:string,browser_name:string>" in plan
+
+
+def test_zone_changes_only_format_time(spark):
+    data = _data()
+    day = traffic.first_day(spark, data)
+    utc = {r.rowkey: r for r in traffic.day_visits(spark, data, day).collect()}
+    sh = {r.rowkey: r for r in traffic.day_visits(spark, data, day, zone="Asia/Shanghai").collect()}
+    assert utc.keys() == sh.keys()
+    import datetime as dt
+
+    for k, r in utc.items():
+        shifted = dt.datetime.strptime(r.format_time, "%Y%m%d%H%M") + dt.timedelta(hours=8)
+        assert sh[k].format_time == shifted.strftime("%Y%m%d%H%M")
+        assert sh[k].day == r.day and sh[k].url == r.url
