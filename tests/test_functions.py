@@ -94,3 +94,15 @@ def test_user_agent_rules(spark):
                                     ("01.002.3.4", 16909060)])
 def test_ipv4_to_long(spark, ip, num):
     assert spark.createDataFrame([(ip,)], "ip string").select(ipv4_to_long(F.col("ip"))).first()[0] == num
+
+
+def test_rowkey_matches_zlib_on_random_text(spark):
+    import random
+
+    rng = random.Random(9)
+    alphabet = "ab/?=%-_ .页面é\U0001f600\"\t"
+    parts = [tuple("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(4))
+             for _ in range(300)]
+    df = spark.createDataFrame(parts, "referer string, url string, ip string, ua string")
+    got = [r[0] for r in df.select(rowkey(F.lit("20260301"), *[F.col(c) for c in df.columns])).collect()]
+    assert got == [f"20260301_{zlib.crc32(''.join(p).encode())}" for p in parts]
