@@ -39,9 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add token ids, and give as text what these decode to."""
-    definition = vocabulary_file(bpe.VOCABULARY)
-    encoded = bpe.encode_documents(docs, definition).drop("text")
-    return bpe.decode_documents(encoded, definition, into="text").select(*docs.columns, "token_ids")
+    return bpe.encode_documents(docs, vocabulary_file(bpe.VOCABULARY), decoded="text").select(*docs.columns, "token_ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from sitepulse.llm.corpus import in_slices, missing_from, read_corpus_table, vocabulary_file
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 NO_RANK = np.iinfo(np.int64).max
 #: A text may be cut before a space that stands between two other characters: no word spans it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -52,6 +52,7 @@ class BytePairs:
         self.keys, self.ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
         letters = byte_letters()
+        self.space = next(c for c, byte in letters.items() if byte == 32)
         self.of_letter = np.zeros(1 + max(map(ord, letters)), np.int64)
         self.of_letter[[ord(c) for c in letters]] = [ids[c] for c in letters]
         self.words = Tokenizer.from_str(definition).pre_tokenizer
@@ -110,10 +111,18 @@ class BytePairs:
         words, ids = (np.concatenate(side) for side in zip(*done, strict=True))
         return ids[np.argsort(words, kind="stable")], np.bincount(words, minlength=len(lengths))
 
+    def split(self, piece: str | tuple[str]) -> list[str]:
+        """The words of a piece in the vocabulary's letters."""
+        if isinstance(piece, tuple):
+            return [word for word, _ in self.words.pre_tokenize_str(piece[0])]
+        if piece.isascii() and piece.isalpha():
+            return [self.space + piece]
+        return [word for word, _ in self.words.pre_tokenize_str(" " + piece)]
+
     def learn(self, pieces: Iterable[str | tuple[str]]) -> None:
         """Encode pieces of text that are not known yet; a piece in a tuple has no space before it."""
         pieces = list(pieces)
-        split = [[w for w, _ in self.words.pre_tokenize_str(p[0] if isinstance(p, tuple) else " " + p)] for p in pieces]
+        split = [self.split(piece) for piece in pieces]
         distinct = list(dict.fromkeys(w for words in split for w in words))
         letters = np.frombuffer("".join(distinct).encode("utf-32-le"), np.uint32)
         lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
@@ -153,39 +162,47 @@ def coder(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def _add_column(docs: DataFrame, given: str, name: str, kind: str, convert: Callable[[list], list]) -> DataFrame:
-    """``docs`` with column ``name``, made from the column ``given``; a column of that name is replaced."""
-    kept = [c for c in docs.columns if c.lower() != name.lower()]
-    names = [f"c{i}" for i in range(len(kept))]
+def _add_columns(docs: DataFrame, given: str, added: dict[str, str], convert: Callable[[list], list[list]]) -> DataFrame:
+    """``docs`` with the columns ``added`` (names and types), made from column ``given``; those of the same names are replaced."""
+    kept = [c for c in docs.columns if c.lower() not in {name.lower() for name in added}]
+    names, made = ([f"{letter}{i}" for i in range(len(n))] for letter, n in (("c", kept), ("made", added)))
     plain = docs.select(F.col(f"`{given}`").alias("given"), *[F.col(f"`{c}`").alias(n) for c, n in zip(kept, names, strict=True)])
-    arrow = pa.binary() if kind == "binary" else pa.string()
+    schema = plain.drop("given").schema
+    for name, kind in zip(made, added.values(), strict=True):
+        schema.add(name, kind)
+    kinds = [pa.binary() if kind == "binary" else pa.string() for kind in added.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches, "given"):
-            made = pa.array(convert(part.column(0).to_pylist()), arrow)
-            yield pa.RecordBatch.from_arrays([*part.columns[1:], made], names=[*names, "made"])
+            new = [pa.array(values, kind) for values, kind in zip(convert(part.column(0).to_pylist()), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], *new], names=[*names, *made])
 
-    schema = plain.drop("given").schema.add("made", kind)
-    return plain.mapInArrow(run, schema).toDF(*kept, name)
+    return plain.mapInArrow(run, schema).toDF(*kept, *added)
 
 
-def encode_documents(docs: DataFrame, definition: str, text: str = "text", into: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, text: str = "text", into: str = "token_ids",
+                     decoded: str | None = None) -> DataFrame:
     """``docs`` with the whole text's token ids in binary column ``into`` (unsigned 32-bit, little-endian).
 
-    ``definition`` is the text of a vocabulary file.  Null text counts as empty and has no ids.
+    ``definition`` is the text of a vocabulary file.  Null text counts as empty and has no ids.  If
+    ``decoded`` is given, that column gets the text which the ids stand for, in the same pass.
     """
-    return _add_column(docs, text, into, "binary", lambda texts: coder(definition).encode([t or "" for t in texts]))
+    def convert(texts: list[str | None]) -> list[list]:
+        ids = coder(definition).encode([t or "" for t in texts])
+        return [ids, list(map(coder(definition).decode, ids))] if decoded else [ids]
+
+    return _add_columns(docs, text, {into: "binary"} | ({decoded: "string"} if decoded else {}), convert)
 
 
 def decode_documents(docs: DataFrame, definition: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the text that the ids in binary column ``ids`` stand for in column ``into``; null ids give an empty text."""
-    return _add_column(docs, ids, into, "string", lambda rows: [coder(definition).decode(r or b"") for r in rows])
+    return _add_columns(docs, ids, {into: "string"}, lambda rows: [[coder(definition).decode(r or b"") for r in rows]])
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and SHA-256 of its ids and of the text decoded from them."""
     definition = vocabulary_file(VOCABULARY)
-    encoded = encode_documents(read_corpus_table(spark, data_dir).select("doc_id", "text"), definition).drop("text")
-    return decode_documents(encoded, definition).select(
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return encode_documents(docs, definition, decoded="text").select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
