@@ -138,7 +138,7 @@ class BytePairs:
             parts = self.spans.split(text) if self.spans else [text]
             cut.append([(self.special[part],) if i % 2 else part for i, part in enumerate(parts)])
         pieces = [[p if isinstance(p, tuple) else _pieces(p) for p in parts] for parts in cut]
-        distinct = {w for parts in pieces for p in parts if isinstance(p, list) for w in p}
+        distinct = set().union(*[p for parts in pieces for p in parts if isinstance(p, list)])
         if missing := missing_from(self.known, distinct, CACHED_WORDS):
             self.learn(missing)
         known = self.known.__getitem__

@@ -17,6 +17,9 @@ the index counts.  So a task that is run again leaves at most an unused file beh
 
 from __future__ import annotations
 
+import json
+import re
+import struct
 import uuid
 from collections.abc import Iterator
 from functools import cache, lru_cache
@@ -29,12 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sitepulse.llm.bpe import byte_letters
 from sitepulse.llm.corpus import in_slices, missing_from, read_corpus_table, staged, vocabulary_file
 from sitepulse.session import work_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 #: CRC-32C's polynomial with its bits reversed, and the constant that masks a checksum.
 POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
@@ -44,22 +48,19 @@ INDEX = "doc_id long, part int, file string, offset long, length long, first_tok
 
 @cache
 def _shift(level: int) -> np.ndarray:
-    """Tables that move a CRC-32C register past ``2**level`` zero bytes: one row of 256 for each of its bytes."""
-    if not level:
-        byte = np.arange(256, dtype=np.uint32)
-        for _ in range(8):
-            byte = np.where(byte & 1, (byte >> 1) ^ np.uint32(POLYNOMIAL), byte >> 1)
-        rest = np.arange(256, dtype=np.uint32)
-        return np.stack([byte, rest, rest << 8, rest << 16])
-    half = _shift(level - 1)
-    return np.stack([_move(_move(np.arange(256, dtype=np.uint32) << (8 * i), half), half) for i in range(4)])
+    """Tables that move a CRC-32C register past ``2**level`` zero bytes: one row for each half of its bits."""
+    halves = np.stack([np.arange(1 << 16, dtype=np.uint32), np.arange(1 << 16, dtype=np.uint32) << 16])
+    if level:
+        return _move(_move(halves, _shift(level - 1)), _shift(level - 1))
+    byte = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        byte = np.where(byte & 1, (byte >> 1) ^ np.uint32(POLYNOMIAL), byte >> 1)
+    return byte[halves & 255] ^ (halves >> 8)
 
 
 def _move(register: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    moved = tables[0][register & 255]
-    for i in (1, 2, 3):
-        moved ^= tables[i][(register >> (8 * i)) & 255]
-    return moved
+    halves = np.ascontiguousarray(register).view("<u2")
+    return tables[0].take(halves[..., ::2]) ^ tables[1].take(halves[..., 1::2])
 
 
 def masked_crc32c(rows: list[bytes]) -> np.ndarray:
@@ -88,21 +89,55 @@ def masked_crc32c(rows: list[bytes]) -> np.ndarray:
     return (crc >> 15 | crc << 17) + np.uint32(MASK_DELTA)
 
 
+#: How the default vocabulary splits text, and the same for small letters up to U+00FF, which Python's ``re`` does faster.
+_WORDS = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+WESTERN_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+                 r"|[^\x09-\x0d\x20\x85\xa0a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+")
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+
+
 class WordIds:
-    """Encodes texts with a vocabulary whose tokens never span white space, keeping the ids of known words."""
+    """Encodes texts with a vocabulary whose words never span white space, keeping the ids of known ones.
+
+    The tokenizer's own steps are used one by one, so that a word met in many pieces of text
+    (before a comma, in capitals) is merged once.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.normalizer, self.splitter, self.model = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model
+        self.western = re.compile(WESTERN_WORDS) if _WORDS in definition else None
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = id_type(definition)
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def pack(self, *ids: int) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.kind == '<u2' else 'I'}", *ids)
+
+    def word(self, word: str) -> bytes:
+        """The ids of a word in the vocabulary's letters."""
+        if (found := self.words.get(word)) is None:
+            found = self.words[word] = self.pack(*[t.id for t in self.model.tokenize(word)])
+        return found
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of a piece of text without spaces."""
+        if piece.isascii() and piece.isalpha():
+            return self.word(piece.lower())
+        if "<|" in piece and any(special in piece for special in self.special):
+            return self.pack(*self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        if self.western and max(piece, default="") <= "\xff":  # has no other form to be brought to
+            words = self.western.findall(piece.lower())
+            return b"".join([self.word(w if w.isascii() and w.isalnum() else w.encode().decode("latin-1").translate(LETTERS)) for w in words])
+        return b"".join([self.word(w) for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(piece))])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [text.split(" ") for text in texts]
-        if missing := list(missing_from(self.known, {p for row in pieces for p in row}, CACHED_WORDS)):
-            for i in range(0, len(missing), 10_000):
-                part = missing[i:i + 10_000]
-                found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                self.known.update((p, np.array(e.ids, self.kind).tobytes()) for p, e in zip(part, found, strict=True))
+        missing = missing_from(self.known, set().union(*pieces), CACHED_WORDS)
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        self.known.update((piece, self.piece(piece)) for piece in missing)
         known = self.known.__getitem__
         return [b"".join(map(known, row)) for row in pieces]
 

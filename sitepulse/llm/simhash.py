@@ -32,6 +32,8 @@ RADIUS = 4
 HASH_SEED = 42
 #: Groups up to this size are compared pair by pair in one vectorised pass.
 SMALL_GROUP = 32
+#: Groups up to this size are walked from neighbour to neighbour; larger ones are split further if they are spread out.
+WALKED_GROUP = 20_000
 
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -77,9 +79,11 @@ def covering_masks(places: list[int], radius: int) -> np.ndarray:
 
     Each place gets a non-zero code of ``radius + 1`` bits, and a mask holds the places whose
     code shares an odd number of bits with the mask's number.  ``radius`` codes cannot span all
-    numbers, so some number is even with them all.
+    numbers, so some number is even with them all.  Codes of one bit come first: then no mask is
+    empty, even over few places.
     """
-    codes = [1 + i % (2 ** (radius + 1) - 1) for i in range(len(places))]
+    order = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
+    codes = [order[i % len(order)] for i in range(len(places))]
     return np.array([sum(1 << place for place, code in zip(places, codes, strict=True) if (code & number).bit_count() % 2)
                      for number in range(1, 2 ** (radius + 1))], np.uint64)
 
@@ -106,10 +110,14 @@ def links_within(prints: np.ndarray, groups: np.ndarray, free: list[list[int]],
 
 
 def dense_links(prints: np.ndarray, places: list[int], radius: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The same for one large group: the covering masks are laid over the bits left at ``places``."""
-    if len(places) <= 2 * radius:  # so few bits that all members are compared with each
-        return [(prints[i + 1:][near], np.full(near.sum(), prints[i])) for i in range(len(prints) - 1)
-                if (near := np.bitwise_count(prints[i + 1:] ^ prints[i]) <= radius).any()]
+    """The same for one large group.
+
+    A group of moderate size, or one that mostly lies close together, is walked from neighbour to
+    neighbour.  In others the covering masks are laid over the bits left at ``places``.
+    """
+    close = (np.bitwise_count(prints ^ prints[0]) <= 2 * radius).mean() > 0.5
+    if len(prints) <= WALKED_GROUP or close or len(places) <= 2 * radius:
+        return [walk(prints, radius)]
     found = []
     for mask in covering_masks(places, radius):
         keys = prints & mask
@@ -120,6 +128,26 @@ def dense_links(prints: np.ndarray, places: list[int], radius: int) -> list[tupl
     return found
 
 
+def walk(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each fingerprint to the first one of those it is joined with.
+
+    Those reached are compared only with those not reached yet, so a close group takes few steps.
+    """
+    left, nodes, roots = prints, [prints[:0]], [prints[:0]]
+    while len(left):
+        root, left = left[0], left[1:]
+        edge = np.array([root])
+        while len(edge) and len(left):
+            near = np.zeros(len(left), bool)
+            for one in edge[:16]:
+                near |= np.bitwise_count(left ^ one) <= radius
+            edge = np.concatenate((edge[16:], left[near]))
+            nodes.append(left[near])
+            roots.append(np.full(near.sum(), root))
+            left = left[~near]
+    return np.concatenate(nodes), np.concatenate(roots)
+
+
 def forest(links: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the same fingerprints, each to the smallest one it is joined with."""
     if not links:
