@@ -51,11 +51,11 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame, epochs: float = 1.0,
     weighted = sizes.alias("s").join(
         weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left"
     ).select("s.source", "size", F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    totals = weighted.agg(F.sum("size").alias("all"), F.sum("weight").alias("total"))
-    rate = F.col("weight") / F.col("total") * F.col("all") * F.lit(epochs) / F.col("size")
-    return weighted.crossJoin(totals).select(
-        "source", F.when(F.col("size") > 0, F.least(F.coalesce(rate, F.lit(0.0)), F.lit(max_rate)))
-        .otherwise(F.lit(epochs)).alias("rate"))
+    size, weight = weighted.agg(F.sum("size"), F.sum("weight")).first()  # two numbers
+    if not size or not weight:
+        return weighted.select("source", F.when(F.col("size") > 0, 0.0).otherwise(F.lit(epochs)).alias("rate"))
+    rate = F.col("weight") / F.lit(weight) * F.lit(size * epochs) / F.col("size")
+    return weighted.select("source", F.when(F.col("size") > 0, F.least(rate, F.lit(max_rate))).otherwise(F.lit(epochs)).alias("rate"))
 
 
 def poisson_steps(rate: Column, max_rate: float = MAX_RATE) -> Column:
