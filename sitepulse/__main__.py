@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     j = job("backfill", "store every day present, resuming after a stop")
     j.add_argument("--zone", default="UTC")
     j.add_argument("--days-per-job", type=int, default=None)
-    j.add_argument("--redo", action="store_true", help="rewrite days already recorded as complete")
+    j.add_argument("--resume", action="store_true", help="go on with a stopped run: leave the days it completed")
     j = job("traffic-report", "top regions and browser ranking of one day", out=False)
     j.add_argument("--day", required=True)
     j.add_argument("--store", default=None, help="stored visit table (<out>/visits of the daily job)")
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "daily-etl":
         traffic.run_daily_etl(spark, args.data, args.day, args.out, args.zone)
     elif args.job == "backfill":
-        written = traffic.run_backfill(spark, args.data, args.out, args.zone, args.days_per_job, args.redo)
+        written = traffic.run_backfill(spark, args.data, args.out, args.zone, args.days_per_job, args.resume)
         print(f"days written: {len(written)}")
     elif args.job == "traffic-report":
         traffic.traffic_report_daily(spark, args.data, args.day, args.store).show(100, truncate=False)

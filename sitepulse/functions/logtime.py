@@ -66,10 +66,7 @@ def _compact(ntz: Column, length: int) -> Column:
     Built from the zone-free text cast (``yyyy-MM-dd HH:mm:ss``): ``date_format``
     would pass through the session zone and shift wall times in a DST gap.
     """
-    s = ntz.cast("string")
-    parts = [F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2), F.substring(s, 12, 2),
-             F.substring(s, 15, 2)]
-    return F.substring(F.concat(*parts), 1, length)
+    return F.substring(F.translate(ntz.cast("string"), "-: ", ""), 1, length)
 
 
 def format_minute(micros: Column, zone: str = "UTC") -> Column:

@@ -28,6 +28,7 @@ TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in PAYMENT_FI
 # schema, so a failed conversion of one field cannot blank the other.
 TIME_INT_SCHEMA = T.StructType([T.StructField("time", T.LongType())])
 FEE_INT_SCHEMA = T.StructType([T.StructField("fee", T.LongType())])
+FLAG_INT_SCHEMA = T.StructType([T.StructField("flag", T.LongType())])
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "time", "day", "hour", "minute", "userid",
                    "courseid", "orderid", "paid", "fee"]
@@ -38,16 +39,27 @@ def time_buckets(time: Column) -> dict[str, Column]:
     return {"day": F.substring(time, 1, 8), "hour": F.substring(time, 9, 2), "minute": F.substring(time, 11, 2)}
 
 
+def is_one_object(value: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    ``from_json`` stops at the end of the first object.  In a list before a marker, anything
+    that follows the object either breaks the list or makes it longer.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(value.rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == "end"), F.lit(False))
+
+
 def with_decoded(msgs: DataFrame) -> DataFrame:
     """Add the decoded fields, ``paid``, ``fee`` and ``reason`` (null when accepted)."""
     j = F.from_json(F.col("value"), TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     df = msgs.withColumns({"_j": j, "_time_int": F.from_json(F.col("value"), TIME_INT_SCHEMA).getField("time"),
-                           "_fee_int": F.from_json(F.col("value"), FEE_INT_SCHEMA).getField("fee")})
-    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
-    time_ok = F.coalesce(F.col("_j.time").rlike(r"^[0-9]{14}$") & F.col("_time_int").isNull(), F.lit(False))
-    paid = F.coalesce(F.col("_j.flag") == "1", F.lit(False))
+                           "_fee_int": F.from_json(F.col("value"), FEE_INT_SCHEMA).getField("fee"),
+                           "_flag_int": F.from_json(F.col("value"), FLAG_INT_SCHEMA).getField("flag")})
+    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & is_one_object(F.col("value"))
+    time_ok = F.coalesce(F.col("_j.time").rlike(r"^[0-9]{14}\z") & F.col("_time_int").isNull(), F.lit(False))
+    paid = F.coalesce((F.col("_j.flag") == "1") & F.col("_flag_int").isNull(), F.lit(False))
     fee_text = F.col("_j.fee")
-    fee_from_text = F.when(fee_text.rlike(r"^[0-9]+$"), fee_text.try_cast("long"))
+    fee_from_text = F.when(fee_text.rlike(r"^[0-9]+\z"), fee_text.try_cast("long"))
     fee_value = F.coalesce(F.col("_fee_int"), fee_from_text)
     reason = (F.when(~is_object, F.lit("json"))
               .when(~time_ok, F.lit("time"))

@@ -1,8 +1,8 @@
 """Cell-table jobs: current view, key scans, pivots, upserts and the sorted bulk export.
 
 Scans read the ``profile_cells`` table of a folder.  Default arguments are
-example values: family ``info``, column ``info:company``, key ``yangsidan``,
-keys from ``leibian`` up to ``yangsidan``, prefix ``k``, prefixes ``l`` or
+example values: family ``info``, column ``info:company``, the smallest key,
+keys from ``g`` up to ``q``, prefix ``k``, prefixes ``l`` or
 ``y``, and the pattern ``^*dan`` (which means "contains dan").
 """
 
@@ -41,12 +41,14 @@ def cells_select(spark: SparkSession, data_dir: str, family: str = "info",
 
 def cells_get(spark: SparkSession, data_dir: str, keys: list[str] | None = None,
               column: tuple[str, str] | None = None) -> DataFrame:
-    """The current cells of the given row keys, optionally of one ``(family, qualifier)``."""
-    return C.get_rows(_view(spark, data_dir), keys or ["yangsidan"], column)
+    """The current cells of the given row keys (by default the smallest), optionally of one ``(family, qualifier)``."""
+    if not keys:
+        keys = [read_table(spark, data_dir, "profile_cells").agg(F.min("rowkey")).first()[0]]
+    return C.get_rows(_view(spark, data_dir), keys, column)
 
 
-def cells_key_range(spark: SparkSession, data_dir: str, start: str = "leibian",
-                    stop: str | None = "yangsidan") -> DataFrame:
+def cells_key_range(spark: SparkSession, data_dir: str, start: str = "g",
+                    stop: str | None = "q") -> DataFrame:
     """Rows with ``start <= rowkey < stop`` (no upper bound when ``stop`` is None)."""
     return _view(spark, data_dir).where(C.key_range(start, stop))
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the cell-table jobs, used to test them.
 
 Defaults match the jobs: family ``info``, column ``info:company``, key
-``yangsidan``, keys from ``leibian`` up to ``yangsidan``, prefix ``k``,
+the smallest one, keys from ``g`` up to ``q``, prefix ``k``,
 prefixes ``l`` or ``y`` and pattern ``^*dan``.
 """
 
@@ -15,8 +15,8 @@ cur AS (SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(
 
 CELLS_CURRENT_VIEW_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
 CELLS_SELECT_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE family = 'info' AND qualifier = 'company'"
-CELLS_GET_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE rowkey IN ('yangsidan')"
-CELLS_KEY_RANGE_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE rowkey >= 'leibian' AND rowkey < 'yangsidan'"
+CELLS_GET_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE rowkey = (SELECT min(rowkey) FROM profile_cells)"
+CELLS_KEY_RANGE_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE rowkey >= 'g' AND rowkey < 'q'"
 CELLS_KEY_PREFIX_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE starts_with(rowkey, 'k')"
 CELLS_KEY_ANY_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE starts_with(rowkey, 'l') OR starts_with(rowkey, 'y')"
 CELLS_KEY_REGEX_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur WHERE regexp_matches(rowkey, '^*dan')"

@@ -30,16 +30,9 @@ def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ip_ranges")
 
 
-_FIRST_DAY: dict[tuple[str, str], str] = {}
-
-
 def first_day(spark: SparkSession, data_dir: str) -> str:
-    """The earliest folder day of the raw lines (a one-column min over the table, once per
-    application and folder)."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _FIRST_DAY:
-        _FIRST_DAY[key] = _lines(spark, data_dir).agg(F.min("day")).first()[0]
-    return _FIRST_DAY[key]
+    """The earliest folder day of the raw lines (a one-column min over the table)."""
+    return _lines(spark, data_dir).agg(F.min("day")).first()[0]
 
 
 def _day(spark: SparkSession, data_dir: str, day: str | None) -> str:
@@ -124,30 +117,27 @@ def access_log_daily_etl(spark: SparkSession, data_dir: str, day: str | None = N
 
 
 def run_backfill(spark: SparkSession, data_dir: str, out_dir: str, zone: str = "UTC",
-                 days_per_job: int | None = None, redo: bool = False) -> list[str]:
-    """Write every day present that is not yet complete; returns the days written.
+                 days_per_job: int | None = None, resume: bool = False) -> list[str]:
+    """Write every day present, replacing what is stored; returns the days written.
 
-    Days are processed ``days_per_job`` at a time (all at once by default), each
-    chunk in one job with dynamic partition overwrite and then recorded in the
-    manifest, so a stopped run resumes with the missing days and a rerun
-    replaces, never appends.  A day without valid lines gets an empty partition.
+    Days are processed ``days_per_job`` at a time (all at once by default) and then recorded.  With
+    ``resume``, days that a stopped run with the same ``zone`` has recorded are left as they are.
+    A day without valid lines or without rejects gets an empty partition.
     """
     table, rejects_table = f"{out_dir}/visits", f"{out_dir}/visit_rejects"
     lines, ranges = _lines(spark, data_dir), _ranges(spark, data_dir)
     days = sorted(r.day for r in lines.select("day").distinct().collect())
-    done = set() if redo else visit_store.completed_days(spark, table)
+    if not resume:
+        visit_store.forget_completed(spark, table)
+    done = visit_store.completed_days(spark, table, zone)
     todo = [d for d in days if d not in done]
     step = days_per_job or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
         chunk_lines = lines.where(F.col("day").isin(chunk))
-        visit_store.write_days(V.visits(chunk_lines, ranges, zone), table)
-        visit_store.write_days(access_log.rejects(chunk_lines), rejects_table, sort_key=None)
-        present = visit_store.partitions_present(spark, table, chunk)
-        for d in chunk:
-            if d not in present:
-                visit_store.write_empty_day(spark, table, d, visit_store.VISIT_SCHEMA)
-        visit_store.mark_completed(spark, table, chunk)
+        visit_store.replace_days(V.visits(chunk_lines, ranges, zone), table, chunk)
+        visit_store.replace_days(access_log.rejects(chunk_lines), rejects_table, chunk, sort_key=None)
+        visit_store.mark_completed(spark, table, chunk, zone)
     return todo
 
 
@@ -159,17 +149,11 @@ def access_log_backfill(spark: SparkSession, data_dir: str, zone: str = "UTC",
     return visit_store.read(spark, f"{out}/visits")
 
 
-_STORED: dict[tuple[str, str, str], str] = {}
-
-
-def stored_visits(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
-    """The stored visit table of ``data_dir``, built once per application by the backfill."""
-    key = (spark.sparkContext.applicationId, data_dir, zone)
-    if key not in _STORED:
-        out = work_dir(spark, "visit-store")
-        run_backfill(spark, data_dir, out, zone)
-        _STORED[key] = f"{out}/visits"
-    return visit_store.read(spark, _STORED[key])
+def stored_visits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The visit table at ``store``; without one, the same rows computed from the raw lines."""
+    if store:
+        return visit_store.read(spark, store)
+    return V.visits(_lines(spark, data_dir), _ranges(spark, data_dir), "UTC").select(*visit_store.VISIT_SCHEMA.fieldNames())
 
 
 def day_table_write(spark: SparkSession, data_dir: str, day: str | None = None, zone: str = "UTC",
@@ -191,35 +175,30 @@ def day_table_replace(spark: SparkSession, data_dir: str, day: str | None = None
     return visit_store.read(spark, f"{out}/visits")
 
 
-def day_table_scan(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
-    """Only the report columns of one day of the stored table (partition and columns pruned)."""
+def day_table_scan(spark: SparkSession, data_dir: str, day: str | None = None, store: str | None = None) -> DataFrame:
+    """Only the report columns of one day of the visit table at ``store`` (partition and columns pruned)."""
     d = _day(spark, data_dir, day)
-    stored_visits(spark, data_dir)
-    return visit_store.read_day(spark, _STORED[(spark.sparkContext.applicationId, data_dir, "UTC")], d,
-                                ["rowkey", "country", "province", "browser_name"])
+    return stored_day(spark, data_dir, d, store).select("rowkey", "country", "province", "browser_name")
 
 
 # ---------------------------------------------------------------- one-day reports
 
-def stored_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
-    """The stored rows of one day: read from the visit table when this application has
-    already built it (one partition, pruned columns), else computed from that day's lines."""
-    table = _STORED.get((spark.sparkContext.applicationId, data_dir, "UTC"))
-    if table is not None:
-        return visit_store.read_day(spark, table, day)
-    return day_visits(spark, data_dir, day)
+def stored_day(spark: SparkSession, data_dir: str, day: str, store: str | None = None) -> DataFrame:
+    """One day of the visit table at ``store``; without one, computed from that day's lines."""
+    return visit_store.read_day(spark, store, day) if store else day_visits(spark, data_dir, day)
 
 
-def visits_by_region(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def visits_by_region(spark: SparkSession, data_dir: str, day: str | None = None,
+                     store: str | None = None) -> DataFrame:
     """Visits of one day per country and province."""
     d = _day(spark, data_dir, day)
-    return reports.counts(stored_day(spark, data_dir, d), ["country", "province"])
+    return reports.counts(stored_day(spark, data_dir, d, store), ["country", "province"])
 
 
-def top_regions(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def top_regions(spark: SparkSession, data_dir: str, day: str | None = None, store: str | None = None) -> DataFrame:
     """The ten regions with most visits on one day."""
     d = _day(spark, data_dir, day)
-    return reports.top_regions(stored_day(spark, data_dir, d))
+    return reports.top_regions(stored_day(spark, data_dir, d, store))
 
 
 def top_regions_from_raw(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
@@ -231,42 +210,42 @@ def top_regions_from_raw(spark: SparkSession, data_dir: str, day: str | None = N
     return reports.top_regions(located)
 
 
-def visits_by_browser(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def visits_by_browser(spark: SparkSession, data_dir: str, day: str | None = None,
+                      store: str | None = None) -> DataFrame:
     """Visits of one day per browser name."""
     d = _day(spark, data_dir, day)
-    return reports.counts(stored_day(spark, data_dir, d), ["browser_name"])
+    return reports.counts(stored_day(spark, data_dir, d, store), ["browser_name"])
 
 
-def browser_ranking(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def browser_ranking(spark: SparkSession, data_dir: str, day: str | None = None,
+                    store: str | None = None) -> DataFrame:
     """All browsers of one day ranked by visits."""
     d = _day(spark, data_dir, day)
-    return reports.browser_ranking(stored_day(spark, data_dir, d))
+    return reports.browser_ranking(stored_day(spark, data_dir, d, store))
 
 
-def visits_by_browser_sql(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def visits_by_browser_sql(spark: SparkSession, data_dir: str, day: str | None = None,
+                          store: str | None = None) -> DataFrame:
     """The browser ranking of one day through SQL over a temporary view."""
     d = _day(spark, data_dir, day)
-    return reports.browser_ranking_sql(stored_day(spark, data_dir, d))
+    return reports.browser_ranking_sql(stored_day(spark, data_dir, d, store))
 
 
 def report_replace_day(spark: SparkSession, data_dir: str, day: str | None = None,
-                       report_table: str | None = None) -> DataFrame:
+                       report_table: str | None = None, store: str | None = None) -> DataFrame:
     """Replace day ``day`` of the browser report table with its counts; that day read back."""
     d = _day(spark, data_dir, day)
     table = report_table or f"{work_dir(spark, 'browser-report')}/browser_report"
-    counts = reports.counts(stored_day(spark, data_dir, d), ["browser_name"])
+    counts = reports.counts(stored_day(spark, data_dir, d, store), ["browser_name"])
     return replace_report_day(counts, table, d)
 
 
 def traffic_report_daily(spark: SparkSession, data_dir: str, day: str | None = None,
                          table: str | None = None) -> DataFrame:
     """Top ten regions and the browser ranking of one day, from one read of its partition of
-    the stored visit table ``table`` (built from ``data_dir`` when not given)."""
+    the stored visit table ``table`` (computed from the day's lines when not given)."""
     d = _day(spark, data_dir, day)
-    if table is None:
-        stored_visits(spark, data_dir)
-        table = _STORED[(spark.sparkContext.applicationId, data_dir, "UTC")]
-    rows = visit_store.read_day(spark, table, d, ["country", "province", "browser_name"])
+    rows = stored_day(spark, data_dir, d, table).select("country", "province", "browser_name")
     return reports.daily_report(rows)
 
 
@@ -285,47 +264,47 @@ def request_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.groupBy("day", "country", "province").agg(F.sum("requests").alias("requests"))
 
 
-def visits_by_region_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_region_city(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Visits per day down to city; padded and null names are their own groups."""
-    return reports.counts(stored_visits(spark, data_dir), ["day", "country", "province", "city"])
+    return reports.counts(stored_visits(spark, data_dir, store), ["day", "country", "province", "city"])
 
 
-def visits_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_os(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Visits per day and operating system (name and version)."""
-    return reports.counts(stored_visits(spark, data_dir), ["day", "os_name", "os_version"])
+    return reports.counts(stored_visits(spark, data_dir, store), ["day", "os_name", "os_version"])
 
 
-def visits_by_region_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+def visits_by_region_browser(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Visits per day, region and browser: the cross report of the two daily reports."""
-    return reports.counts(stored_visits(spark, data_dir), ["day", "country", "province", "browser_name"])
+    return reports.counts(stored_visits(spark, data_dir, store), ["day", "country", "province", "browser_name"])
 
 
-def hourly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_visits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Visits per folder day and hour of ``format_time``."""
-    rows = stored_visits(spark, data_dir).withColumn("hour", F.substring("format_time", 9, 2))
+    rows = stored_visits(spark, data_dir, store).withColumn("hour", F.substring("format_time", 9, 2))
     return reports.counts(rows, ["day", "hour"])
 
 
-def top_urls_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_urls_daily(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The ten most visited URLs of each day (byte-exact URLs, ties by URL)."""
-    return reports.top_urls_per_day(stored_visits(spark, data_dir).select("day", "url"))
+    return reports.top_urls_per_day(stored_visits(spark, data_dir, store).select("day", "url"))
 
 
-def top_regions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_regions_per_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The ten regions with most visits, for every day at once."""
-    return reports.top_regions_per_day(stored_visits(spark, data_dir).select("day", "country", "province"))
+    return reports.top_regions_per_day(stored_visits(spark, data_dir, store).select("day", "country", "province"))
 
 
-def status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_by_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Requests (valid lines) and visits (stored rows) per day and status."""
     valid = access_log.valid_lines(_lines(spark, data_dir), ["status"])
     requests = reports.counts(valid, ["day", "status"], "requests")
-    visits = reports.counts(stored_visits(spark, data_dir), ["day", "status"], "visits")
+    visits = reports.counts(stored_visits(spark, data_dir, store), ["day", "status"], "visits")
     out = requests.join(visits, ["day", "status"], "left")
     return out.select("day", "status", "requests", F.coalesce("visits", F.lit(0)).alias("visits"))
 
 
-def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_traffic_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per day: lines, rejects, requests, visits, distinct client addresses, unlocated visits."""
     lines = _lines(spark, data_dir)
     parsed = access_log.parse(lines, ["ip", "time"], with_time=True)
@@ -335,7 +314,7 @@ def daily_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(~valid, F.lit(1))).alias("rejects"),
         F.count_distinct(F.when(valid, F.col("ip"))).alias("distinct_ips"),
     )
-    per_visit = stored_visits(spark, data_dir).groupBy("day").agg(
+    per_visit = stored_visits(spark, data_dir, store).groupBy("day").agg(
         F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("country").isNull(), F.lit(1))).alias("unlocated"))
     out = per_line.join(per_visit, "day", "left")
     return out.select("day", "lines", "rejects", (F.col("lines") - F.col("rejects")).alias("requests"),
@@ -365,10 +344,10 @@ def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
 REFERER_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)"
 
 
-def referer_hosts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def referer_hosts_daily(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Visits per day and referring host (lower-cased); no host (``-``, empty, not a URL) is null."""
     host = F.lower(F.regexp_extract("referer", REFERER_HOST, 1))
-    rows = stored_visits(spark, data_dir).select("day", F.when(host != "", host).alias("referer_host"))
+    rows = stored_visits(spark, data_dir, store).select("day", F.when(host != "", host).alias("referer_host"))
     return reports.counts(rows, ["day", "referer_host"], "visits")
 
 

@@ -1,9 +1,8 @@
 """The stored visit table: Parquet partitioned by ``day``, files sorted by ``rowkey``.
 
-A day is one partition folder ``<table>/day=<yyyyMMdd>``.  Writing a day
-replaces that folder only (an empty rerun leaves it empty); writing several
-days at once uses dynamic partition overwrite, which swaps in each written
-partition when the job commits, so a failed job leaves the old rows.  Days
+A day is one partition folder ``<table>/day=<yyyyMMdd>``.  Writing days replaces
+those folders only (a rerun without rows leaves them empty).  New rows are stored
+aside and swapped in when complete, so a failed job leaves the old rows.  Days
 that are complete are recorded in a small manifest table ``<table>/_days`` so
 a stopped backfill can resume with the missing days.
 """
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from sitepulse.session import work_dir
+
 VISIT_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()),
     T.StructField("rowkey", T.StringType()),
@@ -30,7 +31,7 @@ REJECT_SCHEMA = T.StructType([
     T.StructField(c, T.StringType()) for c in ("day", "file", "line", "reason")
 ])
 
-MANIFEST_SCHEMA = T.StructType([T.StructField("day", T.StringType())])
+MANIFEST_SCHEMA = T.StructType([T.StructField("day", T.StringType()), T.StructField("zone", T.StringType())])
 
 
 def _data_schema(schema: T.StructType) -> T.StructType:
@@ -39,10 +40,23 @@ def _data_schema(schema: T.StructType) -> T.StructType:
 
 def write_day(rows: DataFrame, table: str, day: str, sort_key: str | None = "rowkey") -> None:
     """Replace partition ``day`` of ``table`` with ``rows`` (rows of that day only)."""
-    out = rows.where(F.col("day") == day).drop("day")
-    if sort_key:
-        out = out.sortWithinPartitions(sort_key)
-    out.write.mode("overwrite").parquet(f"{table}/day={day}")
+    replace_days(rows, table, [day], sort_key)
+
+
+def replace_days(rows: DataFrame, table: str, days: list[str], sort_key: str | None = "rowkey") -> None:
+    """Replace exactly the partitions ``days`` with those rows of ``rows``; a day without rows becomes empty.
+
+    The rows are computed and stored aside first, so if that fails the old partitions stay.
+    """
+    spark, aside = rows.sparkSession, work_dir(rows.sparkSession, "new-days")
+    rows.where(F.col("day").isin(days)).write.parquet(aside)
+    new = spark.read.schema(rows.schema).parquet(aside)
+    found = {r.day for r in new.select("day").distinct().collect()}
+    if found:
+        write_days(new, table, sort_key)
+    for day in days:
+        if day not in found:
+            write_empty_day(spark, table, day, rows.schema)
 
 
 def write_days(rows: DataFrame, table: str, sort_key: str | None = "rowkey") -> None:
@@ -75,29 +89,21 @@ def read_day(spark: SparkSession, table: str, day: str, columns: list[str] | Non
     return df.select(*columns) if columns else df
 
 
-def partitions_present(spark: SparkSession, table: str, days: list[str]) -> set[str]:
-    """Which of ``days`` have a partition folder (one existence check per day, no listing
-    of the whole table)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    present = set()
-    for d in days:
-        path = jvm.org.apache.hadoop.fs.Path(f"{table}/day={d}")
-        if path.getFileSystem(conf).exists(path):
-            present.add(d)
-    return present
-
-
-def completed_days(spark: SparkSession, table: str) -> set[str]:
-    """Days recorded as complete in the manifest."""
+def completed_days(spark: SparkSession, table: str, zone: str = "UTC") -> set[str]:
+    """Days that the current run recorded as complete with this ``zone``."""
     try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/_days").distinct().collect()
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table}/_days").where(F.col("zone") == zone).distinct().collect()
     except AnalysisException:
         return set()
     return {r.day for r in rows}
 
 
-def mark_completed(spark: SparkSession, table: str, days: list[str]) -> None:
+def forget_completed(spark: SparkSession, table: str) -> None:
+    """Start a new record of complete days."""
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{table}/_days")
+
+
+def mark_completed(spark: SparkSession, table: str, days: list[str], zone: str = "UTC") -> None:
     """Record ``days`` as complete (one tiny append per finished chunk)."""
-    spark.createDataFrame([(d,) for d in days], MANIFEST_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(d, zone) for d in days], MANIFEST_SCHEMA).coalesce(1).write.mode(
         "append").parquet(f"{table}/_days")

@@ -1,4 +1,4 @@
-"""Cell tables on the four-person example: upsert, get, scans and key filters, pivot round trip."""
+"""Cell tables on four made-up handles: upsert, get, scans and key filters, pivot round trip."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import cells as C
 
-PEOPLE = ["kai", "lee", "xu", "yardan"]
+PEOPLE = ["ana.b", "ana.c", "tom", "zoë"]
 COLUMNS = [("info", "age"), ("info", "birthday"), ("info", "company"),
            ("address", "country"), ("address", "province"), ("address", "city")]
 
@@ -24,9 +24,9 @@ def _keys(df):
 
 def test_update_one_cell_keeps_the_rest(spark):
     cells = _table(spark)
-    puts = spark.createDataFrame([("xu", "info", "company", "new-co", 2)], cells.schema)
+    puts = spark.createDataFrame([("tom", "info", "company", "new-co", 2)], cells.schema)
     out = {(r.rowkey, r.family, r.qualifier): r.value for r in C.upsert(cells, puts).collect()}
-    assert len(out) == 24 and out[("xu", "info", "company")] == "new-co"
+    assert len(out) == 24 and out[("tom", "info", "company")] == "new-co"
     assert sum(v.startswith("new") for v in out.values()) == 1
 
 
@@ -42,18 +42,17 @@ def test_upsert_tie_rules(spark):
 
 def test_get_and_scans(spark):
     view = C.current_view(_table(spark))
-    assert len(C.get_rows(view, ["yardan"]).collect()) == 6
-    assert len(C.get_rows(view, ["yardan", "yardan", "nobody"]).collect()) == 6
+    assert len(C.get_rows(view, ["tom"]).collect()) == 6
+    assert len(C.get_rows(view, ["tom", "tom", "nobody"]).collect()) == 6
     assert len(C.select_column(view, "info").collect()) == 12
     assert len(C.select_column(view, "info", "company").collect()) == 4
-    assert _keys(view.where(C.key_range("lee"))) == ["lee", "xu", "yardan"]
-    assert _keys(view.where(C.key_range("lee", "yardan"))) == ["lee", "xu"]
-    assert _keys(view.where(C.key_regex("^*dan"))) == ["yardan"]
-    assert _keys(view.where(C.key_prefix("k"))) == ["kai"]
-    assert _keys(view.where(C.any_of([C.key_prefix("l"), C.key_prefix("y")]))) == ["lee", "yardan"]
+    assert _keys(view.where(C.key_range("ana.c"))) == ["ana.c", "tom", "zoë"]
+    assert _keys(view.where(C.key_range("ana.c", "zoë"))) == ["ana.c", "tom"]
+    assert _keys(view.where(C.key_regex("^*o"))) == ["tom", "zoë"]
+    assert _keys(view.where(C.key_prefix("ana."))) == ["ana.b", "ana.c"]
+    assert _keys(view.where(C.any_of([C.key_prefix("ana.b"), C.key_prefix("z")]))) == ["ana.b", "zoë"]
     assert view.where(C.any_of([])).count() == 0
-    both = view.where(C.any_of([C.key_prefix("y"), C.key_regex("dan")]))
-    assert both.count() == 6
+    assert view.where(C.any_of([C.key_prefix("t"), C.key_regex("om")])).count() == 6
 
 
 def test_key_order_is_byte_order(spark):
@@ -75,6 +74,6 @@ def test_rows_cells_round_trip(spark):
 
 def test_get_with_a_table_of_keys(spark):
     view = C.current_view(_table(spark))
-    keys = spark.createDataFrame([("xu",), ("xu",), ("lee",), ("nobody",)], "rowkey string")
+    keys = spark.createDataFrame([("tom",), ("tom",), ("ana.b",), ("nobody",)], "rowkey string")
     got = C.get_rows(view, keys, ("info", "company")).collect()
-    assert sorted((r.rowkey, r.value) for r in got) == [("lee", "lee-company"), ("xu", "xu-company")]
+    assert sorted((r.rowkey, r.value) for r in got) == [("ana.b", "ana.b-company"), ("tom", "tom-company")]

@@ -11,7 +11,7 @@ from tests.conftest import data_root
 
 def test_parser_knows_every_job():
     args = _parser().parse_args(["backfill", "--data", "d", "--out", "o", "--days-per-job", "2"])
-    assert (args.job, args.days_per_job, args.redo) == ("backfill", 2, False)
+    assert (args.job, args.days_per_job, args.resume) == ("backfill", 2, False)
 
 
 def test_daily_etl_and_staff_load(spark, scratch):

@@ -67,7 +67,7 @@ def test_rowkey_joins_null_as_text(spark):
 
 
 AGENTS = [
-    ("Mozilla/4.0 (compatible; MSIE 7.0;Windows NT 5.1;", ("IE", "7.0", "Windows", "Windows XP")),
+    ("Test/1 (MSIE 9.0; Windows NT 5.1)", ("IE", "9.0", "Windows", "Windows XP")),
     ("Mozilla/5.0 (Linux; Android 9) Chrome/71.0.3578.99 Mobile Safari/537.36",
      ("Chrome", "71.0.3578.99", "Android", "Android 9")),
     ("Mozilla/5.0 (X11; Linux x86_64; rv:64.0) Gecko/20100101 Firefox/64.0", ("Firefox", "64.0", "Linux", "Linux")),
@@ -106,3 +106,17 @@ def test_rowkey_matches_zlib_on_random_text(spark):
     df = spark.createDataFrame(parts, "referer string, url string, ip string, ua string")
     got = [r[0] for r in df.select(rowkey(F.lit("20260301"), *[F.col(c) for c in df.columns])).collect()]
     assert got == [f"20260301_{zlib.crc32(''.join(p).encode())}" for p in parts]
+
+
+def test_malformed_payments_are_rejected(spark):
+    from sitepulse.functions import payment_json
+    fields = '"time":"20260301101112","userid":"u","courseid":"c","orderid":"o"'  # made up for the test
+    good = "{" + fields + ',"fee":"5","flag":"1"}'
+    values = {good: (None, True), f"  {good} ": (None, True), good + "x": ("json", None), good + "}": ("json", None), good + good: ("json", None),
+              good + "," + good: ("json", None), good.replace('"', "'"): ("json", None), "[]": ("json", None),
+              good.replace('"1"}', "1}"): (None, False), good.replace("1112", "1112\\n"): ("time", None), good.replace('"5"', '"5\\n"'): ("fee", None)}
+    msgs = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset long, value string")
+    got = {r.offset: r for r in payment_json.with_decoded(msgs).collect()}
+    for i, (value, (reason, paid)) in enumerate(values.items()):
+        assert got[i].reason == reason, value
+        assert paid is None or got[i].paid == paid, value

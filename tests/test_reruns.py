@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from sitepulse.plans import cells, text_tables, traffic
 from sitepulse.sources import report_sink, visit_store
 from tests.conftest import data_root
@@ -48,3 +51,44 @@ def test_cells_upsert_rerun_gives_the_same_snapshot(spark, scratch):
     assert one == two
     current = _rows(cells.cells_current_view(spark, data))
     assert len(one) >= len(current)
+
+
+def _lines_of(spark, folder, lines):
+    """A folder of input tables whose access log holds these rows (made up for the test)."""
+    spark.createDataFrame(lines, "day string, file string, line string").write.mode("overwrite").parquet(f"{folder}/access_lines.parquet")
+    spark.createDataFrame([(0, 2**32 - 1, "X", "Y", "Z")], "lo long, hi long, country string, province string, city string").write.mode(
+        "overwrite").parquet(f"{folder}/ip_ranges.parquet")
+
+
+def _line(day, ip="1.2.3.4"):
+    return f'{ip} - - [{day}/Mar/2026:10:00:00 +0800] "GET /a HTTP/1.1" 200 5 "-" "-"'
+
+
+def test_backfill_rerun_replaces_days_and_rejects(spark, scratch):
+    data, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _lines_of(spark, data, [("20260301", "f", _line("01")), ("20260302", "f", _line("02")), ("20260302", "f", "junk")])
+    traffic.run_backfill(spark, data, out)
+    assert visit_store.read(spark, f"{out}/visits").count() == 2
+    _lines_of(spark, data, [("20260301", "f", "junk"), ("20260302", "f", _line("02"))])
+    traffic.run_backfill(spark, data, out, zone="Asia/Shanghai")
+    rows = visit_store.read(spark, f"{out}/visits").collect()
+    assert [(r.day, r.format_time) for r in rows] == [("20260302", "202603021000")]
+    rejects = visit_store.read(spark, f"{out}/visit_rejects", visit_store.REJECT_SCHEMA).collect()
+    assert [r.day for r in rejects] == ["20260301"]
+
+
+def test_failed_rerun_keeps_the_stored_day(spark, scratch):
+    data, table = os.path.join(scratch, "in"), os.path.join(scratch, "visits")
+    _lines_of(spark, data, [("20260301", "f", _line("01"))])
+    rows = traffic.day_visits(spark, data, "20260301")
+    visit_store.write_day(rows, table, "20260301")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        visit_store.write_day(rows.withColumn("ip", F.raise_error(F.lit("stopped on purpose")).cast("string")), table, "20260301")
+    assert visit_store.read(spark, table).count() == 1
+
+
+def test_reports_follow_changed_input(spark, scratch):
+    _lines_of(spark, scratch, [("20260301", "f", _line("01"))])
+    assert traffic.visits_by_os(spark, scratch).count() == 1
+    _lines_of(spark, scratch, [("20260301", "f", "junk")])
+    assert traffic.visits_by_os(spark, scratch).count() == 0

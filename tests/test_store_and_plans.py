@@ -52,10 +52,10 @@ def test_backfill_resumes_missing_days(spark, scratch):
     visit_store.write_days(V.visits(lines.where(F.col("day").isin(first)), read_table(spark, data, "ip_ranges")),
                            f"{part}/visits")
     visit_store.mark_completed(spark, f"{part}/visits", first)
-    written = traffic.run_backfill(spark, data, part, days_per_job=5)
+    written = traffic.run_backfill(spark, data, part, days_per_job=5, resume=True)
     assert written == days[3:]
     assert _rows(visit_store.read(spark, f"{part}/visits")) == _rows(visit_store.read(spark, f"{full}/visits"))
-    assert traffic.run_backfill(spark, data, part) == []
+    assert traffic.run_backfill(spark, data, part, resume=True) == []
 
 
 def test_day_scan_prunes_partition_and_columns(spark, scratch):

@@ -43,9 +43,9 @@ def test_caller_schema_decimals(spark):
 
 
 def test_product_orders(spark):
-    rows = spark.createDataFrame([("tv", 17999, 1000), ("battery", 200, 10), ("camera", 200, 1000), ("toy", 9, 2000)],
+    rows = spark.createDataFrame([("cup", 40, 7), ("bag", 40, 2), ("owed", -3, 1), ("cap", 40, 7), ("pen", 5, 90)],
                                  "name string, price int, store int")
     by_price = with_position(rows, [F.col("price").desc(), F.col("name").asc(), F.col("store").asc()], "pos")
-    assert [r.name for r in by_price.orderBy("pos").collect()] == ["tv", "battery", "camera", "toy"]
+    assert [r.name for r in by_price.orderBy("pos").collect()] == ["bag", "cap", "cup", "pen", "owed"]
     by_stock = with_position(rows, [F.col("price").desc(), F.col("store").desc(), F.col("name").asc()], "pos")
-    assert [r.name for r in by_stock.orderBy("pos").collect()] == ["tv", "camera", "battery", "toy"]
+    assert [r.name for r in by_stock.orderBy("pos").collect()] == ["cap", "cup", "bag", "pen", "owed"]
