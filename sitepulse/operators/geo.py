@@ -6,10 +6,9 @@ as an equi-key with the range test as a residual condition.  Ranges never
 overlap, so the exploded table has at most ``ranges + 65536`` rows and each
 address meets at most one range.
 
-When that table is small enough (checked by counting it) it is broadcast, so
-the join needs no shuffle and a hot client address causes no skew.  Otherwise
-the distinct addresses are located with a shuffled join and the result is
-joined back on the address; adaptive execution splits a hot address there.
+Spark picks the join by the size of the table: below its broadcast threshold the
+addresses are not shuffled.  Above it both sides are shuffled on the block, and
+adaptive execution splits the partition of a block that holds very many rows.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from sitepulse.functions.ipv4 import ipv4_to_long
 
 BLOCK_BITS = 16
 GEO_COLUMNS = ["country", "province", "city"]
-# Broadcast the exploded range table only up to this many rows (about 100 bytes each).
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def range_blocks(ranges: DataFrame) -> DataFrame:
@@ -31,34 +28,11 @@ def range_blocks(ranges: DataFrame) -> DataFrame:
     return ranges.select(F.explode(blocks).alias("_block"), "lo", "hi", *GEO_COLUMNS)
 
 
-def _locate(left: DataFrame, blocks: DataFrame, ip_col: str) -> DataFrame:
-    l = left.withColumn("_ip_num", ipv4_to_long(F.col(ip_col))).withColumn(
-        "_ip_block", F.shiftright("_ip_num", BLOCK_BITS)
-    )
-    cond = (l["_ip_block"] == blocks["_block"]) & l["_ip_num"].between(blocks["lo"], blocks["hi"])
-    return l.join(blocks, cond, "left").drop("_block", "lo", "hi", "_ip_block")
-
-
-_BLOCK_ROWS: dict[tuple[str, ...], int] = {}
-
-
-def block_rows(blocks: DataFrame) -> int:
-    """Rows of the exploded range table, counted once per set of input files."""
-    files = tuple(sorted(blocks.inputFiles()))
-    if not files:
-        return blocks.count()
-    if files not in _BLOCK_ROWS:
-        _BLOCK_ROWS[files] = blocks.count()
-    return _BLOCK_ROWS[files]
-
-
-def geo_enrich(df: DataFrame, ranges: DataFrame, ip_col: str = "ip",
-               broadcast_max_rows: int = BROADCAST_MAX_ROWS, keep_ip_num: bool = False) -> DataFrame:
+def geo_enrich(df: DataFrame, ranges: DataFrame, ip_col: str = "ip", keep_ip_num: bool = False) -> DataFrame:
     """``df`` plus country, province and city (null when the address is invalid or unmatched)."""
     blocks = range_blocks(ranges)
-    if block_rows(blocks) <= broadcast_max_rows:
-        out = _locate(df, F.broadcast(blocks), ip_col)
-    else:
-        located = _locate(df.select(ip_col).distinct(), blocks, ip_col)
-        out = df.join(located, ip_col, "left")
+    numbered = df.withColumn("_ip_num", ipv4_to_long(F.col(ip_col))).withColumn(
+        "_ip_block", F.shiftright("_ip_num", BLOCK_BITS))
+    holds = (numbered["_ip_block"] == blocks["_block"]) & numbered["_ip_num"].between(blocks["lo"], blocks["hi"])
+    out = numbered.join(blocks, holds, "left").drop("_block", "lo", "hi", "_ip_block")
     return out if keep_ip_num else out.drop("_ip_num")

@@ -86,15 +86,14 @@ def payments_by_minute(spark: SparkSession, data_dir: str, topics: str | None =
 
 
 def payments_day_hour_batch(spark: SparkSession, data_dir: str, topics: str | None = None,
-                            out_dir: str | None = None, prefix: str = "",
-                            counters_path: str | None = None) -> DataFrame:
-    """Rebuild day and day-hour totals from the whole topic and overwrite the published counter
-    table at ``counters_path`` (default ``<out>/counters_hash``) with the rebuilt absolute totals."""
+                            out_dir: str | None = None, prefix: str = "") -> DataFrame:
+    """Rebuild day and day-hour totals from the whole topic and publish them in place of what the
+    streaming job wrote to ``out_dir``; its later micro-batches go on from there."""
     out = out_dir or work_dir(spark, "payments-rebuild")
     totals = P.day_and_hour(_accepted(spark, data_dir, topics))
-    totals.write.mode("overwrite").parquet(f"{out}/day_hour_rebuilt")
-    rebuilt = spark.read.schema(S.DAY_HOUR_SCHEMA).parquet(f"{out}/day_hour_rebuilt")
-    P.hash_counters(rebuilt, prefix).write.mode("overwrite").parquet(counters_path or f"{out}/counters_hash")
+    S.write_rebuilt(totals, f"{out}/day_hour", S.DAY_HOUR_SCHEMA)
+    rebuilt = S.day_hour_totals(spark, out)
+    S.write_rebuilt(P.hash_counters(rebuilt, prefix), f"{out}/counters_hash", S.HASH_COUNTER_SCHEMA)
     return rebuilt
 
 

@@ -76,10 +76,14 @@ def cast_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return five.withColumns(cols).select("line", "id", "name", "salary", "comm")
 
 
-def run_staff_load(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+def run_staff_load(spark: SparkSession, data_dir: str, out_dir: str, files: list[str] | None = None) -> dict[str, int]:
     """Write ``<out>/employees`` and ``<out>/employee_rejects`` (both replaced on rerun) and
-    return the accepted and rejected counts, counted from the written tables."""
-    bound = D.bind(_staff(spark, data_dir), D.STAFF_SCHEMA)
+    return the accepted and rejected counts, counted from the written tables.
+
+    With ``files`` (paths of text files or folders), lines come from these instead of the line table.
+    """
+    lines = D.read_text_lines(spark, files) if files else _staff(spark, data_dir)
+    bound = D.bind(lines, D.STAFF_SCHEMA)
     D.accepted(bound, D.STAFF_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/employees")
     D.rejected(bound).write.mode("overwrite").parquet(f"{out_dir}/employee_rejects")
     return {"accepted": spark.read.parquet(f"{out_dir}/employees").count(),

@@ -100,9 +100,13 @@ def day_visits(spark: SparkSession, data_dir: str, day: str, zone: str = "UTC")
     return V.visits(_day_lines(spark, data_dir, day), _ranges(spark, data_dir), zone)
 
 
-def run_daily_etl(spark: SparkSession, data_dir: str, day: str, out_dir: str, zone: str = "UTC") -> None:
-    """Write partition ``day`` of ``<out_dir>/visits`` and of ``<out_dir>/visit_rejects``."""
-    lines = _day_lines(spark, data_dir, day)
+def run_daily_etl(spark: SparkSession, data_dir: str, day: str, out_dir: str, zone: str = "UTC",
+                  logs: str | None = None) -> None:
+    """Write partition ``day`` of ``<out_dir>/visits`` and of ``<out_dir>/visit_rejects``.
+
+    With ``logs``, lines come from the text files in ``<logs>/<day>/`` instead of the line table.
+    """
+    lines = access_log.read_log_files(spark, logs, [day]) if logs else _day_lines(spark, data_dir, day)
     visit_store.write_day(V.visits(lines, _ranges(spark, data_dir), zone), f"{out_dir}/visits", day)
     visit_store.write_day(access_log.rejects(lines), f"{out_dir}/visit_rejects", day, sort_key=None)
 
@@ -117,16 +121,21 @@ def access_log_daily_etl(spark: SparkSession, data_dir: str, day: str | None = N
 
 
 def run_backfill(spark: SparkSession, data_dir: str, out_dir: str, zone: str = "UTC",
-                 days_per_job: int | None = None, resume: bool = False) -> list[str]:
+                 days_per_job: int | None = None, resume: bool = False, logs: str | None = None) -> list[str]:
     """Write every day present, replacing what is stored; returns the days written.
 
     Days are processed ``days_per_job`` at a time (all at once by default) and then recorded.  With
     ``resume``, days that a stopped run with the same ``zone`` has recorded are left as they are.
-    A day without valid lines or without rejects gets an empty partition.
+    A day without valid lines or without rejects gets an empty partition.  With ``logs``, lines come
+    from the text files in ``<logs>/<day>/``, and each job opens the folders of its own days only.
     """
     table, rejects_table = f"{out_dir}/visits", f"{out_dir}/visit_rejects"
-    lines, ranges = _lines(spark, data_dir), _ranges(spark, data_dir)
-    days = sorted(r.day for r in lines.select("day").distinct().collect())
+    ranges = _ranges(spark, data_dir)
+    if logs:
+        days = access_log.log_days(spark, logs)
+    else:
+        lines = _lines(spark, data_dir)
+        days = sorted(r.day for r in lines.select("day").distinct().collect())
     if not resume:
         visit_store.forget_completed(spark, table)
     done = visit_store.completed_days(spark, table, zone)
@@ -134,7 +143,7 @@ def run_backfill(spark: SparkSession, data_dir: str, out_dir: str, zone: str = "
     step = days_per_job or max(len(todo), 1)
     for i in range(0, len(todo), step):
         chunk = todo[i:i + step]
-        chunk_lines = lines.where(F.col("day").isin(chunk))
+        chunk_lines = access_log.read_log_files(spark, logs, chunk) if logs else lines.where(F.col("day").isin(chunk))
         visit_store.replace_days(V.visits(chunk_lines, ranges, zone), table, chunk)
         visit_store.replace_days(access_log.rejects(chunk_lines), rejects_table, chunk, sort_key=None)
         visit_store.mark_completed(spark, table, chunk, zone)

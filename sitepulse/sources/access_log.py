@@ -13,6 +13,8 @@ and splits with the input files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,13 +44,20 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def read_log_files(spark: SparkSession, root: str) -> DataFrame:
+def log_days(spark: SparkSession, root: str) -> list[str]:
+    """The days that have a folder with files below ``root``, from the file listing alone."""
+    folders = {name.split("/")[-2] for name in spark.read.text(f"{root}/*/*").inputFiles()}
+    return sorted(folder for folder in folders if re.fullmatch("[0-9]{8}", folder))
+
+
+def read_log_files(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """Text log files laid out as ``<root>/<day>/<name>.log`` as ``(day, file, line)``.
 
-    The day comes from the folder the file was shipped in, not from the line.
+    The day comes from the folder the file was shipped in, not from the line.  With ``days``, only
+    the folders of those days are listed and read.
     """
     return (
-        spark.read.text(f"{root}/*/*")
+        spark.read.text([f"{root}/{day}/*" for day in days] if days else f"{root}/*/*")
         .select(
             F.regexp_extract(F.input_file_name(), r"/(\d{8})/[^/]+$", 1).alias("day"),
             F.input_file_name().alias("file"),

@@ -33,20 +33,21 @@ def table_path(data_dir: str, name: str) -> str:
 TEXT_TABLES = {"access_lines", "payment_msgs", "staff_lines", "product_lines"}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than the session's
-    default parallelism (a small file with one row group is read by one task).
+#: Session setting: partitions that text tables are dealt over before decoding.  Unset, the scan's own splits are kept.
+PARTITIONS_SETTING = "spark.sitepulse.text.partitions"
 
-    A large input already has many more splits than cores, so nothing changes there
-    and no shuffle is added.
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows over ``partitions`` (default: the session setting ``PARTITIONS_SETTING``; unset, ``df`` is kept as it is).
+
+    This helps with a small file of one row group, which a single task would read and decode.
+    It shuffles every row, so leave it unset for large inputs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = partitions or int(df.sparkSession.conf.get(PARTITIONS_SETTING, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Table ``name`` of the folder ``data_dir``, without schema inference."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df) if name in TEXT_TABLES else df
+    return spread(df, partitions) if name in TEXT_TABLES else df

@@ -60,30 +60,60 @@ def _latest(df: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id"))
 
 
+def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batch folders of ``path`` with their ``batch_id``; none if there is no such path."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def _last_batch(df: DataFrame) -> int | None:
+    return df.agg(F.max("batch_id")).first()[0]
+
+
+def write_rebuilt(totals: DataFrame, path: str, schema: T.StructType) -> None:
+    """Let ``totals``, recomputed from the whole topic, stand for every batch written to ``path`` so far.
+
+    They go to ``<path>_rebuilt`` under the number of the last batch, so ``read_latest`` takes
+    them in place of that batch and all before it, and later batches still win.  Stop the stream
+    for the rebuild: a batch that it writes meanwhile may be older than the totals.
+    """
+    spark = totals.sparkSession
+    last = [_last_batch(_batches(spark, p, schema)) for p in (path, f"{path}_rebuilt")]
+    write_batch(totals, f"{path}_rebuilt", max((n for n in last if n is not None), default=-1))
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
                 snapshot: str | None = None) -> DataFrame:
     """The latest written row per ``keys`` across the batch folders of ``path``.
 
     With ``snapshot`` (written by ``compact``), only batches after the snapshot are read
-    and merged with it, so readers of a long-running stream do not scan every batch.
+    and merged with it, so readers of a long-running stream do not scan every batch.  Totals
+    stored by ``write_rebuilt`` take the place of the batches, and of a snapshot, up to theirs.
     """
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
+    df, rebuilt = _batches(spark, path, schema), _batches(spark, f"{path}_rebuilt", schema)
+    upto = _last_batch(rebuilt)
+    base = rebuilt.where(F.col("batch_id") == upto) if upto is not None else None
     if snapshot is not None:
-        snap = spark.read.schema(full).parquet(snapshot)
-        upto = snap.agg(F.max("batch_id")).first()[0]
-        df = snap.unionByName(df.where(F.col("batch_id") > upto) if upto is not None else df)
+        snap = _batches(spark, snapshot, schema)
+        covered = _last_batch(snap)
+        if covered is not None and (upto is None or covered > upto):
+            base, upto = snap, covered
+    if base is not None:
+        df = base.unionByName(df.where(F.col("batch_id") > upto))
     return _latest(df, schema, keys).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], snapshot: str) -> None:
     """Fold every batch folder of ``path`` into one latest-per-key snapshot at ``snapshot``
     (a new folder per compaction; batch folders it covers can then be expired)."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    _latest(spark.read.schema(full).parquet(path), schema, keys).write.mode("overwrite").parquet(snapshot)
+    df, rebuilt = _batches(spark, path, schema), _batches(spark, f"{path}_rebuilt", schema)
+    upto = _last_batch(rebuilt)
+    if upto is not None:
+        df = rebuilt.where(F.col("batch_id") == upto).unionByName(df.where(F.col("batch_id") > upto))
+    _latest(df, schema, keys).write.mode("overwrite").parquet(snapshot)
 
 
 def _start(agg: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

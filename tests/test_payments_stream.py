@@ -10,6 +10,7 @@ import os
 
 from sitepulse.functions import payment_json
 from sitepulse.operators import payments as P
+from sitepulse.plans import payments
 from sitepulse.sources import payment_queue as Q
 from sitepulse.streaming import payment_stream as S
 
@@ -132,3 +133,33 @@ def test_minute_and_paid_streams_equal_batch_over_many_batches(spark, scratch):
     want_paid = {tuple(r) for r in P.paid_daily(batch).collect()}
     assert {tuple(r) for r in S.paid_daily_totals(spark, out).collect()} == want_paid
     assert len(os.listdir(os.path.join(out, "by_minute"))) >= 3
+
+
+def test_rebuilt_counters_replace_damaged_ones_and_the_stream_goes_on(spark, scratch):
+    log, out = os.path.join(scratch, "payment_msgs.parquet"), os.path.join(scratch, "out")
+
+    def stream():
+        S.start_day_hour(Q.stream_messages(spark, log), out, "", S.AVAILABLE_NOW).awaitTermination()
+
+    def totals():
+        counters = {(r.key, r.field): r.value for r in S.hash_counters(spark, out).collect()}
+        return {(r.day, r.hour): (r.total, r.success, r.fee) for r in S.day_hour_totals(spark, out).collect()}, counters
+
+    _write_log(spark, BATCH_0, log)
+    stream()
+    right = totals()
+    # Damage made up for the test: a wrong total and a day that no message has.
+    S.write_batch(spark.createDataFrame([("20190822", None, 99, 99, 99), ("20300101", None, 1, 1, 1)], S.DAY_HOUR_SCHEMA),
+                  f"{out}/day_hour", 0)
+    S.write_batch(spark.createDataFrame([("_20190822", "fee", 99)], S.HASH_COUNTER_SCHEMA), f"{out}/counters_hash", 0)
+    assert totals() != right
+    payments.payments_day_hour_batch(spark, scratch, out_dir=out)
+    assert totals() == right
+    _write_log(spark, BATCH_1, log)
+    stream()
+    assert totals()[0] == FINAL
+    assert totals()[1][("_20190822", "fee")] == 500
+    snapshot = os.path.join(scratch, "snapshot")
+    S.compact(spark, f"{out}/day_hour", S.DAY_HOUR_SCHEMA, ["day", "hour"], snapshot)
+    merged = S.read_latest(spark, f"{out}/day_hour", S.DAY_HOUR_SCHEMA, ["day", "hour"], snapshot)
+    assert {(r.day, r.hour): (r.total, r.success, r.fee) for r in merged.collect()} == FINAL

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.plans import cells, text_tables, traffic
-from sitepulse.sources import report_sink, visit_store
+from sitepulse.sources import access_log, report_sink, visit_store
 from tests.conftest import data_root
 
 
@@ -92,3 +94,37 @@ def test_reports_follow_changed_input(spark, scratch):
     assert traffic.visits_by_os(spark, scratch).count() == 1
     _lines_of(spark, scratch, [("20260301", "f", "junk")])
     assert traffic.visits_by_os(spark, scratch).count() == 0
+
+
+def test_jobs_on_log_folders_open_only_their_days(spark, scratch):
+    _lines_of(spark, scratch, [])
+    logs, out = os.path.join(scratch, "logs"), os.path.join(scratch, "out")
+    for day in ("01", "02"):
+        os.makedirs(os.path.join(logs, f"202603{day}"))
+        with open(os.path.join(logs, f"202603{day}", "a.log"), "w") as f:
+            f.write(_line(day) + "\njunk\n")
+    opened = access_log.read_log_files(spark, logs, ["20260302"]).inputFiles()
+    assert [name.split("/")[-2] for name in opened] == ["20260302"]
+    traffic.run_daily_etl(spark, scratch, "20260302", out, logs=logs)
+    assert [r.day for r in visit_store.read(spark, f"{out}/visits").collect()] == ["20260302"]
+    assert traffic.run_backfill(spark, scratch, out, days_per_job=1, logs=logs) == ["20260301", "20260302"]
+    assert visit_store.read(spark, f"{out}/visits").count() == 2
+    assert visit_store.read(spark, f"{out}/visit_rejects", visit_store.REJECT_SCHEMA).count() == 2
+
+
+def _page(n):
+    """A page name that is spread out: checksums of texts that differ in few places seldom meet."""
+    return hashlib.md5(str(n).encode()).hexdigest()
+
+
+def test_collision_audit_finds_two_requests_with_one_key(spark, scratch):
+    seen, pair = {}, None
+    for n in range(1 << 20):  # addresses made up for the test, until two give one checksum
+        ip = f"10.{n >> 16}.{n >> 8 & 255}.{n & 255}"
+        other = seen.setdefault(zlib.crc32(f"-/{_page(n)}{ip}-".encode()), (n, ip))
+        if other[0] != n:
+            pair = [other, (n, ip)]
+            break
+    lines = [("20260301", "f", f'{ip} - - [01/Mar/2026:10:00:00 +0800] "GET /{_page(n)} HTTP/1.1" 200 5 "-" "-"') for n, ip in pair]
+    _lines_of(spark, scratch, [*lines, lines[0], ("20260301", "f", _line("01"))])
+    assert [(r.variants, r.lines) for r in traffic.rowkey_collision_audit(spark, scratch).collect()] == [(2, 3)]

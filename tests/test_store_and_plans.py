@@ -99,14 +99,20 @@ def test_collapse_keeps_latest_then_greatest_line(spark):
     assert got == {"k": ("b", 3), "j": ("q", 1)}
 
 
-def test_geo_fallback_equals_broadcast(spark):
+def test_geo_join_gives_the_same_rows_when_shuffled(spark):
     data = _data()
     ips = access_log.parse(read_table(spark, data, "access_lines"), ["ip"]).select("ip")
     ranges = read_table(spark, data, "ip_ranges")
     cols = ["ip", "country", "province", "city"]
-    small = geo_enrich(ips, ranges).select(*cols)
-    large = geo_enrich(ips, ranges, broadcast_max_rows=0).select(*cols)
-    assert _rows(small) == _rows(large)
+    broadcast = _rows(geo_enrich(ips, ranges).select(*cols))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = geo_enrich(ips, ranges).select(*cols)
+        assert "SortMergeJoin" in _plan(shuffled)
+        assert _rows(shuffled) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_collapse_and_counts_combine_map_side(spark):
