@@ -5,8 +5,9 @@ shares everywhere.  A document is compared with reference shares by the Jensen-S
 distance (0 for equal shares, 1 for nothing in common), and the nearest language counts.
 Tables, symbol noise, shouted text and word salad lie far from every language.
 
-Short texts have unsteady shares, so the common-word rule needs ``MIN_WORDS_FOR_COMMON``
-words.  Base rules come first: too few words, or mostly repeated passages.
+The shares of common words are unsteady in short texts, by about one over the root of the
+number of words.  So the distance allowed for them falls with the length in the same way.
+Base rules come first: too few words, or mostly repeated passages.
 
 Everything is one column expression of built-in functions, so a filter on it is a single
 pass over the text without a shuffle.
@@ -23,9 +24,11 @@ from sitepulse.llm.corpus import WORD, read_corpus_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_WORDS_FOR_COMMON = 150
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_COMMON_WORD_DISTANCE = 0.27
+#: The common-word distance allowed for endless text, and what is added to it, over the root of the number of words.
+#: Even the shortest text that passes the base rules needs some common words: without any, the distance is 0.296.
+MAX_COMMON_WORD_DISTANCE = 0.18
+COMMON_WORD_UNSTEADINESS = 0.8
 
 #: Usual shares of some kinds of characters in running text; lower-case letters and stops are the rest.
 CHARACTER_SHARES = {"spaces": 0.15, "capitals": 0.025, "digits": 0.005, "symbols": 0.001}
@@ -126,7 +129,7 @@ def quality(text: Column) -> Column:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``character_distance``, ``common_word_distance``
-    (null for a text below the length it needs) and ``kept``.  Null text counts as empty;
+    (null for a text of fewer than ``MIN_WORDS`` words) and ``kept``.  Null text counts as empty;
     empty text has no words and fails the base rules.
     """
     def judged(words: Column, body: Column) -> Column:
@@ -144,12 +147,13 @@ def quality(text: Column) -> Column:
             let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
             character_distance({k: c[k] for k in CHARACTER_SHARES}, c["length"]).alias("character_distance"),
-            F.when(F.size(words) >= MIN_WORDS_FOR_COMMON, common_word_distance(words)).alias("common_word_distance"))
+            F.when(F.size(words) >= MIN_WORDS, common_word_distance(words)).alias("common_word_distance"))
 
     def verdict(m: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+        allowed = MAX_COMMON_WORD_DISTANCE + COMMON_WORD_UNSTEADINESS / F.sqrt(m["n_words"])
         near = (m["character_distance"] <= MAX_CHARACTER_DISTANCE) & (
-            F.coalesce(m["common_word_distance"], F.lit(0.0)) <= MAX_COMMON_WORD_DISTANCE)
+            F.coalesce(m["common_word_distance"], F.lit(0.0)) <= allowed)
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         return F.struct(*[m[n].alias(n) for n in names], failed.alias("base_failed"), (~failed & near).alias("kept"),
                         m["character_distance"].alias("character_distance"),
