@@ -91,18 +91,23 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndar
     """The tables that customers of each dish take when they sit down one after another.
 
     ``pull`` is the weight of a new table for the dish: what new tables weigh in the restaurant
-    by the parent's probability of the dish.  From the eighth on, customers come in parties of an
-    eighth of those present; a party opens its expected tables, rounded up or down at random.
+    by the parent's probability of the dish.  The chance of a new table falls with each customer
+    who joins an old one.  So those before the next new table are skipped by today's chance, and
+    the one found opens it with what is left of that chance: as if each had drawn.
     """
     tables = (customers > 0).astype(np.float64)
-    going, seated, step = np.flatnonzero(customers > 1), 1, sweep << 20
+    seated = tables.copy()
+    going, step = np.flatnonzero(customers > 1), sweep << 40
     while len(going):
-        party = np.minimum(max(1, seated // 8), customers[going] - seated)
-        new = pull[going] / (pull[going] + seated - discount * tables[going])
-        tables[going] += np.floor(party * new + uniform(keys[going], step))
-        seated, step = seated + max(1, seated // 8), step + 1
-        going = going[customers[going] > seated]
-    return np.minimum(tables, customers)
+        weight, key, there = pull[going], keys[going], tables[going]
+        chance = np.maximum(weight / (weight + seated[going] - discount * there), 1e-300)
+        with np.errstate(divide="ignore"):
+            now = seated[going] + np.floor(np.log1p(-uniform(key, step)) / np.log1p(-chance))
+        opens = uniform(key, step + 1) * chance < weight / (weight + now - discount * there)
+        tables[going] += opens & (now < customers[going])
+        seated[going] = now + 1
+        going, step = going[now + 1 < customers[going]], step + 2
+    return tables
 
 
 @dataclass
