@@ -1,21 +1,24 @@
 """Log probability and perplexity of texts under a hierarchical Pitman-Yor model.
 
-The model is a tree of Chinese restaurants.  In the top one every token of the training texts
-is a customer and the tables serve words; a new table's word is spelled by the restaurants
-below, so each table there sends its letters down as customers.  There is one letter
-restaurant for each pair of preceding bytes; those that end in the same byte share the
-restaurant of that byte as their parent, and all of these share one without context, whose new
-tables draw any byte alike.
+The model is a tree of Chinese restaurants.  There is one for each preceding word, where every
+token of the training texts that follows it is a customer and the tables serve words.  They
+share a parent without context: each of their tables is a customer there.  A new table's word
+in the parent is spelled by the restaurants below, so each table there sends its letters down
+as customers.  There is one letter restaurant for each pair of preceding bytes; those that end
+in the same byte share the restaurant of that byte as their parent, and all of these share one
+without context, whose new tables draw any byte alike.
 
 Words that were not learned count as one outcome, whose probability is that of a new table
-with any such word.  So the probabilities of the known words and this one sum to one.
+with any such word.  So after each word, the probabilities of the known words and this one sum
+to one.  A text's first word follows the end of a text.
 
 Who sits where is sampled: in each sweep the customers of a dish are seated again, given all
 others.  Later sweeps' predictive probabilities are averaged.  Seats are drawn by hashes, so a
 sweep needs nothing but the counts, and a lost task gives the same seats when run again.
 
-Words and their counts are summed and looked up by Spark.  Only the counts of byte triples
-come to the driver, at most 257 to the third power of them, however large the corpus.
+Words, pairs of words and their counts are summed and looked up by Spark; in pairs, 64-bit hashes
+stand for the words.  Only the counts of byte triples come to the driver, at most 257 to the
+third power of them, however large the corpus.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +43,17 @@ SYMBOLS = 257
 LETTER_DISCOUNT = 0.5
 CONCENTRATION = 1.0
 SLICE_BYTES = 16 << 20
-_SLICE = ("doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary, "
-          "words array<binary>, counts array<long>")
+_SLICE = ("doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary, words array<binary>, "
+          "counts array<long>, contexts array<int>, followers array<int>, pair_counts array<int>")
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def tokenize(docs: DataFrame, learn: Column, doc_id: str, text: str) -> DataFrame:
-    """Slices of the documents, one row each: their distinct words, and texts as numbers of these.
+    """Slices of the documents, one row each: their distinct words and pairs of words, and texts as numbers of pairs.
 
     A-Z is lower-cased and words are split at ASCII white space.  The last word, an empty one,
-    stands for the end that each document has.  ``counts`` are those in documents to learn from.
+    stands for the end that each document has.  A pair is a word, among ``followers``, and the one
+    before it, among ``contexts``.  The counts are those in documents to learn from.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -60,15 +65,21 @@ def tokenize(docs: DataFrame, learn: Column, doc_id: str, text: str) -> DataFram
             row, words = pc.list_parent_indices(split), pc.list_flatten(split)
             some = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves empty ones
             row, words = row.filter(some).to_numpy(), words.filter(some).dictionary_encode()
-            tokens = words.indices.to_numpy()
-            learned = part.column(1).to_numpy(zero_copy_only=False)
-            counts = np.bincount(tokens[learned[row]], minlength=len(words.dictionary))
             distinct = pa.concat_arrays([words.dictionary.cast(pa.binary()), pa.array([b""], pa.binary())])
-            one = lambda value, kind: pa.array([value], kind)
+            lengths = np.bincount(row, minlength=len(part)) + 1
+            tokens, inside = np.full(lengths.sum(), len(distinct) - 1, np.int64), np.ones(lengths.sum(), bool)
+            inside[np.cumsum(lengths) - 1] = False
+            tokens[inside] = words.indices.to_numpy()
+            before = np.concatenate(([len(distinct) - 1], tokens[:-1]))
+            pairs, which = np.unique(before * len(distinct) + tokens, return_inverse=True)
+            taught = np.repeat(part.column(1).to_numpy(zero_copy_only=False), lengths)
+            number = lambda values, kind: _whole(pa.array(values.astype(kind)))
             yield pa.RecordBatch.from_arrays([
-                _whole(part.column(0)), _whole(part.column(1)),
-                _whole(pa.array(np.bincount(row, minlength=len(part)).astype(np.int32))), one(tokens.astype("<i4").tobytes(), pa.binary()),
-                _whole(distinct), _whole(pa.array(np.append(counts, learned.sum()).astype(np.int64)))], names=names)
+                _whole(part.column(0)), _whole(part.column(1)), number(lengths, np.int32),
+                pa.array([which.astype("<i4").tobytes()], pa.binary()), _whole(distinct),
+                number(np.bincount(tokens[taught], minlength=len(distinct)), np.int64),
+                number(pairs // len(distinct), np.int32), number(pairs % len(distinct), np.int32),
+                number(np.bincount(which[taught], minlength=len(pairs)), np.int32)], names=names)
 
     return plain.mapInArrow(run, _SLICE).withColumn("slice", F.monotonically_increasing_id())
 
@@ -78,6 +89,22 @@ def _whole(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def word_pairs(slices: DataFrame) -> DataFrame:
+    """``slice, place, context, word, count`` for each slice's pairs, with the words' hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                words, contexts, followers, counts = (batch.column(k)[i].values for k in range(1, 5))
+                keys = np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(counts), batch.column(0)[i].as_py())), pa.array(np.arange(len(counts), dtype=np.int32)),
+                    pa.array(keys[contexts.to_numpy()]), pa.array(keys[followers.to_numpy()]), counts],
+                    names=["slice", "place", "context", "word", "count"])
+
+    return slices.select("slice", "words", "contexts", "followers", "pair_counts").mapInArrow(
+        run, "slice long, place int, context long, word long, count int")
+
+
 def uniform(keys: np.ndarray, step: int) -> np.ndarray:
     """A number in [0, 1) for each key and step, by a mixing hash."""
     with np.errstate(over="ignore"):
@@ -200,19 +227,64 @@ def word_tables(keys: np.ndarray, counts: np.ndarray, log_spelling: np.ndarray,
     return seat(counts, (CONCENTRATION + discount * sweep.before) * np.exp(log_spelling), discount, keys, sweep.number)
 
 
-def fit(learned: DataFrame) -> tuple[list[Sweep], float, int, int]:
-    """The sweeps to average, the words' discount, and the numbers of tokens and of distinct words.
+def pair_tables(batch: pa.RecordBatch, chances: np.ndarray, tables: np.ndarray, discount: float, sweep: int) -> np.ndarray:
+    """Tables of each pair's word in the restaurant of the word before it, in this sweep.
 
-    ``learned`` is a stored table of ``word, count, key`` with counts above 0.
+    ``chances`` are the parent's probabilities of the words and ``tables`` those in the restaurants, before it.
     """
-    total, distinct, once, twice = learned.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    discount = min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
-    letters, spelling, tables, kept = Letters(), None, float(distinct), []
+    context, word = (batch.column(name).to_numpy().view(np.uint64) for name in ("context", "word"))
+    with np.errstate(over="ignore"):
+        keys = context * np.uint64(0x9E3779B97F4A7C15) + word
+    return seat(batch.column("count").to_numpy(), (CONCENTRATION + discount * tables) * chances, discount, keys, sweep)
+
+
+def discount_of(counts: DataFrame, column: str) -> float:
+    """The discount that the numbers of dishes with one and with two customers suggest."""
+    once, twice = counts.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
+    return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
+
+
+def with_state(pairs: DataFrame, state: DataFrame, chances: Column, tables: Column) -> DataFrame:
+    """``pairs`` with what the state says of the word, and of the word before it as a restaurant."""
+    words = state.select(F.col("key").alias("word"), chances.alias("chances"))
+    contexts = state.select(F.col("key").alias("context"), F.col("count").alias("guests"), tables.alias("tables"))
+    return pairs.join(words, "word").join(contexts, "context")
+
+
+def _rows(values: pa.Array) -> np.ndarray:
+    """A column of lists with one length as a matrix."""
+    return values.flatten().to_numpy().reshape(len(values), -1)
+
+
+def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: float) -> tuple[DataFrame, list[Sweep], list[float]]:
+    """The state of the words after each sweep, the sweeps to average, and a new word's probability in each of these.
+
+    ``learned`` is a stored table of ``key, word, count`` and ``pairs`` one of ``context, word, count``, with
+    counts above 0.  The state is ``key, count, chances, tables``: for the start and each sweep, the word's
+    probability without context and the number of tables in its restaurant.
+    """
+    letters, spelling, before, kept, unknown = Letters(), None, float(distinct), [], []
+    nothing = F.array(F.lit(0.0))
+    state = learned.select("key", "count", nothing.alias("chances"), nothing.alias("tables"))
     for number in range(BURN_IN + SAMPLES):
-        sweep = Sweep(number, spelling, tables)
+        sweep = Sweep(number, spelling, before)
 
-        def send(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep) -> Iterator[pa.RecordBatch]:
+        def sit(batches: Iterator[pa.RecordBatch], number: int = number) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                taken = pair_tables(batch, batch.column("chances").to_numpy(), batch.column("tables").to_numpy(), pair_discount, number)
+                keys, which = np.unique(np.concatenate([batch.column(name).to_numpy() for name in ("word", "context")]), return_inverse=True)
+                sums = [np.bincount(part, taken, len(keys)) for part in (which[:len(taken)], which[len(taken):])]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, sums)], names=["key", "customers", "opened"])
+
+        seats = with_state(pairs, state, F.element_at("chances", -1), F.element_at("tables", -1)).mapInArrow(
+            sit, "key long, customers double, opened double").groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened"))
+        guests = staged(learned.select("key", "word").join(seats, "key").join(state, "key").select(
+            "word", "customers", "key", "count", "chances", F.concat("tables", F.array("opened")).alias("tables")), "word-guests")
+        if not number:
+            discount = discount_of(guests, "customers")
+        total = guests.agg(F.sum("customers")).first()[0]
+
+        def send(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep, discount: float = discount) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(SYMBOLS**3)
             for batch in batches:
                 data, ends = spelled(batch.column(0))
@@ -225,28 +297,46 @@ def fit(learned: DataFrame) -> tuple[list[Sweep], float, int, int]:
             some = np.flatnonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], names=["triple", "customers"])
 
-        rows = learned.mapInArrow(send, "triple long, customers double").groupBy("triple").agg(F.sum("customers").alias("customers"))
-        found = rows.orderBy("triple").toArrow()  # at most SYMBOLS**3 rows
+        rows = guests.select("word", "customers", "key").mapInArrow(send, "triple long, customers double")
+        found = rows.groupBy("triple").agg(F.sum("customers").alias("customers")).orderBy("triple").toArrow()  # at most SYMBOLS**3 rows
         triples, customers = found["triple"].to_numpy(), found["customers"].to_numpy()
-        tables = float(customers[triples % SYMBOLS == SYMBOLS - 1].sum())  # each table's word ends once
-        spelling = letters.sweep(triples // SYMBOLS, triples % SYMBOLS, customers, number)
-        sweep.tables, sweep.after = tables, spelling
+        sweep.tables = before = float(customers[triples % SYMBOLS == SYMBOLS - 1].sum())  # each table's word ends once
+        sweep.after = spelling = letters.sweep(triples // SYMBOLS, triples % SYMBOLS, customers, number)
+
+        def price(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep, discount: float = discount, total: float = total) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, ends = spelled(batch.column(0))
+                counts, keys = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
+                at = sweep.spelling.log_probability(data, ends) if sweep.spelling else np.full(len(ends), -np.log(distinct))
+                new = (CONCENTRATION + discount * sweep.tables) * np.exp(sweep.after.log_probability(data, ends))
+                chance = (counts - discount * word_tables(keys, counts, at, discount, sweep) + new) / (CONCENTRATION + total)
+                chances = np.column_stack((_rows(batch.column(4)), chance))
+                offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * chances.shape[1])
+                yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.ListArray.from_arrays(offsets, pa.array(chances.ravel())),
+                                                  batch.column(5)], names=["key", "count", "chances", "tables"])
+
+        state = staged(guests.mapInArrow(price, "key long, count long, chances array<double>, tables array<double>"), "word-state")
         if number >= BURN_IN:
             kept.append(sweep)
-    return kept, discount, total, distinct
+            # What the known words leave of one is that of all others.
+            known = state.agg(F.sum(F.element_at("chances", -1))).first()[0]
+            unknown.append(max(1 - known, 0.0))
+    return state, kept, unknown
 
 
-def new_words(learned: DataFrame, kept: list[Sweep], discount: float, total: int) -> float:
-    """The probability that the next token is a word that was not learned, averaged over the sweeps."""
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def learned_pairs(pairs: DataFrame, state: DataFrame, kept: list[Sweep], discount: float) -> DataFrame:
+    """``context, word, seen``: the part of the word's probability that its own tables there give, averaged over the sweeps."""
+    numbers = [sweep.number for sweep in kept]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, ends = spelled(batch.column(0))
-            sums = [np.exp(sweep.after.log_probability(data, ends)).sum() for sweep in kept]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(kept)), pa.int32()), pa.array(sums)], names=["sweep", "known"])
+            chances, tables = _rows(batch.column("chances")), _rows(batch.column("tables"))
+            taken = sum(pair_tables(batch, chances[:, i], tables[:, i], discount, number) for i, number in enumerate(numbers)) / len(numbers)
+            seen = (batch.column("count").to_numpy() - discount * taken) / (CONCENTRATION + batch.column("guests").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("word"), pa.array(seen)], names=["context", "word", "seen"])
 
-    sums = dict(learned.mapInArrow(known, "sweep int, known double").groupBy("sweep").agg(F.sum("known")).collect())
-    return sum((CONCENTRATION + discount * sweep.tables) / (CONCENTRATION + total) * max(1 - sums.get(i, 0.0), 0.0)
-               for i, sweep in enumerate(kept)) / len(kept)
+    before = lambda name: F.slice(name, BURN_IN + 1, SAMPLES)  # the first entry is the start
+    return with_state(pairs, state, before("chances"), before("tables")).mapInArrow(run, "context long, word long, seen double")
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -257,41 +347,47 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     token.  Null text counts as empty.  With nothing to learn from, every text has probability one.
     """
     slices = staged(tokenize(docs, learn, doc_id, text), "text-slices")
-    each = slices.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-    words = each.groupBy(F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("count"))
-    vocabulary = staged(words.withColumn("key", F.xxhash64(F.lit(SEED), "word")), "vocabulary")
-    learned = vocabulary.where("count > 0")
-    kept, discount, total, distinct = fit(learned)
-    unknown = new_words(learned, kept, discount, total)
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, ends = spelled(batch.column(0))
-            counts, keys = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
-            chance = np.zeros(len(counts))
-            for sweep in kept:
-                at = sweep.spelling.log_probability(data, ends)
-                tables = word_tables(keys, counts, at, discount, sweep)
-                new = (CONCENTRATION + discount * sweep.tables) * np.exp(sweep.after.log_probability(data, ends))
-                chance += (counts - discount * tables + new) / (CONCENTRATION + total) / len(kept)
-            score = np.log10(np.maximum(np.where(counts > 0, chance, unknown), np.finfo(float).tiny))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)], names=["word", "count", "score"])
-
-    priced = vocabulary.mapInArrow(price, "word binary, count long, score double")
-    answers = each.select("slice", "place", F.col("entry.words").alias("word")).join(priced, "word").select("slice", "place", "count", "score")
+    each = slices.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
+        "slice", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
+    learned = staged(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), "vocabulary")
+    pairs = staged(word_pairs(slices).where("count > 0").groupBy("context", "word").agg(F.sum("count").alias("count")), "word-pairs")
+    total, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    unknown = [1.0] * SAMPLES
+    if total:
+        discount = discount_of(pairs, "count")
+        state, kept, unknown = fit(learned, pairs, distinct, discount)
+        after = lambda name: F.slice(name, BURN_IN + 2, SAMPLES)
+        rest = F.transform(after("tables"), lambda tables: (CONCENTRATION + discount * tables) / (CONCENTRATION + F.col("count")))
+        known = state.select("key", F.concat(F.array(F.col("count").cast("double")), after("chances"), rest).alias("values"))
+        words = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key").select("slice", "place", "values")
+        seen = word_pairs(slices).drop("count").join(learned_pairs(pairs, state, kept, discount), ["context", "word"])
+        answers = words.unionByName(seen.select("slice", "place", F.array("seen").alias("values")))
+    else:
+        answers = each.where("false").select("slice", "place", F.array().cast("array<double>").alias("values"))
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found["place"].to_numpy())
-        counts, score = found["count"].to_numpy()[order], found["score"].to_numpy()[order]
+        column = lambda name: texts[name].combine_chunks().flatten()
+        contexts, followers, lengths = (column(name).to_numpy() for name in ("contexts", "followers", "lengths"))
+        # For words: the count, probabilities without context, and weights of these after the word.
+        words = np.tile([0.0, *unknown, *[1.0] * SAMPLES], (texts["n_words"][0].as_py(), 1))
+        seen = np.zeros(len(contexts))
+        if len(found):
+            place, values = found["place"].to_numpy(), found["values"].combine_chunks()
+            pair = pc.equal(pc.list_value_length(values), 1)
+            single = pair.to_numpy(zero_copy_only=False)
+            seen[place[single]] = values.filter(pair).flatten().to_numpy()
+            words[place[~single]] = _rows(values.filter(pc.invert(pair)))
+        chance = seen + (words[followers, 1:SAMPLES + 1] * words[contexts, SAMPLES + 1:]).mean(axis=1)
+        counts, score = words[followers, 0], np.log10(np.maximum(chance, np.finfo(float).tiny))
         base = np.log10((counts + 1) / (total + distinct + 1))
-        lengths = texts["lengths"].combine_chunks().flatten().to_numpy()
         row, tokens = np.repeat(np.arange(len(lengths)), lengths), np.frombuffer(texts["tokens"][0].as_buffer(), "<i4")
-        sums = [np.bincount(row, value[tokens], len(lengths)) + value[-1] for value in (counts > 0, base, score)]
-        return pa.table([texts["doc_ids"].combine_chunks().flatten(), texts["learned"].combine_chunks().flatten(),
-                         pa.array(lengths.astype(np.int64) + 1), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                        names=[column.split(" ")[0] for column in _SCORES.split(", ")])
+        sums = [np.bincount(row, value[tokens], len(lengths)) for value in (counts > 0, base, score)]
+        return pa.table([column("doc_ids"), column("learned"), pa.array(lengths.astype(np.int64)),
+                         pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                        names=[field.split(" ")[0] for field in _SCORES.split(", ")])
 
-    texts = slices.select(F.col("slice").alias("text_slice"), "doc_ids", "learned", "lengths", "tokens")
+    texts = slices.select(F.col("slice").alias("text_slice"), F.size("words").alias("n_words"), "doc_ids", "learned", "lengths", "tokens",
+                          "contexts", "followers")
     scores = texts.groupBy("text_slice").cogroup(answers.groupBy("slice")).applyInArrow(add_up, _SCORES)
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
