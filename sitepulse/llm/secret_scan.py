@@ -2,7 +2,9 @@
 
 A key that a tutorial shows turns up with many owners; a live one stays with its owner.  So
 candidates are counted over the whole corpus, by distinct repositories and owners: one that
-``EXAMPLE_OWNERS`` owners share is an example, the others look live.
+``EXAMPLE_OWNERS`` owners share is an example, the others look live.  The number of repositories
+does not change this verdict, as an owner may well use one live key in many places.  It is given
+beside the owners, so that a string one owner repeats everywhere can be told from one found once.
 
 Assignments to names such as ``password``, cloud access keys and long hexadecimal strings are
 always reported.  Other long strings that mix capitals, small letters and digits are reported
@@ -76,33 +78,42 @@ def count_owners(candidates: DataFrame) -> DataFrame:
     return owners.groupBy("digest").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
 
-def with_examples(found: DataFrame, repository: str, owner: str, spans: str, into: str) -> DataFrame:
-    """``found`` with the digests of its widely copied candidates as an array in column ``into``.
+def with_counts(found: DataFrame, repository: str, owner: str, spans: str) -> DataFrame:
+    """``found`` with the fields ``repositories`` and ``owners`` added to its candidates in column ``spans``.
 
     ``found`` must be a stored table with a column ``row`` of distinct numbers.
     """
     each = found.select("row", F.col(repository).alias("repository"), F.col(owner).alias("owner"),
                         F.explode(F.col(f"{spans}.digest")).alias("digest"))
-    examples = count_owners(each).where(F.col("owners") >= EXAMPLE_OWNERS).select("digest")
-    copied = each.join(examples, "digest", "left_semi").groupBy("row").agg(F.collect_set("digest").alias(into))
-    return found.join(copied, "row", "left").withColumn(into, F.coalesce(into, F.array().cast("array<string>")))
+    shared = count_owners(each).where("repositories > 1")  # all others have one of each
+    copied = each.join(shared, "digest").groupBy(F.col("row").alias("copied_row")).agg(
+        F.collect_set(F.struct("digest", "repositories", "owners")).alias("copied_counts"))
 
+    def counted(span: Column) -> Column:
+        count = F.get(F.filter("copied_counts", lambda c: c["digest"] == span["digest"]), F.lit(0))
+        return span.withField("repositories", F.coalesce(count["repositories"], F.lit(1).cast("long"))).withField(
+            "owners", F.coalesce(count["owners"], F.lit(1).cast("long")))
 
-def looks_live(span: Column, examples: Column) -> Column:
-    """Whether a candidate is not among the widely copied ones."""
-    return ~F.array_contains(examples, span["digest"])
+    return found.join(copied, F.col("row") == F.col("copied_row"), "left").withColumn(
+        spans, F.transform(spans, counted)).drop("copied_row", "copied_counts")
+
+
+def looks_live(span: Column) -> Column:
+    """Whether a counted candidate is not among the widely copied ones."""
+    return span["owners"] < EXAMPLE_OWNERS
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``doc_id, spans, live`` for every row: what was found in its text, and which of it looks live.
 
-    ``spans`` holds the candidates of the base kinds and the live ones of other kinds, by start.
+    ``spans`` holds the candidates of the base kinds and the live ones of other kinds, by start.  Each has the
+    numbers of distinct ``repositories`` (document ids) and ``owners`` it was found in.
     """
     found = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                                F.col(owner).alias("owner"), find_candidates(F.col(text)).alias("all")), "secret-candidates")
-    judged = with_examples(found, "doc_id", "owner", "all", "examples")
-    live = F.filter("all", lambda s: looks_live(s, F.col("examples")))
-    shown = F.filter("all", lambda s: s["kind"].isin(*BASE_KINDS) | looks_live(s, F.col("examples")))
+    judged = with_counts(found, "doc_id", "owner", "all")
+    live = F.filter("all", looks_live)
+    shown = F.filter("all", lambda s: s["kind"].isin(*BASE_KINDS) | looks_live(s))
     return judged.select("doc_id", shown.alias("spans"), live.alias("live"))
 
 
@@ -111,14 +122,14 @@ def remove_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     All rows and columns stay, and texts without candidates are untouched.
     """
-    spans, examples, row = free_names(docs, "spans", "examples", "row")
+    spans, row = free_names(docs, "spans", "row")
     marked = docs.withColumn(spans, find_candidates(F.col(text)))
     some = marked.where(F.size(spans) > 0).withColumn(row, F.monotonically_increasing_id())
     names = [f"c{i}" for i in range(len(docs.columns))]
     found = staged(some.toDF(*names, "spans", "row"), "secret-documents")
     at = lambda name: names[[c.lower() for c in docs.columns].index(name.lower())]
-    judged = with_examples(found, at(doc_id), at(owner), "spans", "examples")
-    live = F.filter("spans", lambda s: looks_live(s, F.col("examples")))
+    judged = with_counts(found, at(doc_id), at(owner), "spans")
+    live = F.filter("spans", looks_live)
     longest_first = F.array_sort(F.array_distinct(F.transform(live, lambda s: F.struct(
         (-F.char_length(s["found"])).alias("order"), s["found"].alias("found")))))
     clean = F.aggregate(longest_first, F.col(at(text)), lambda body, s: F.replace(body, s["found"], F.lit(MASK)))
@@ -131,10 +142,11 @@ def _listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was found in each document: counts by kind, places, and how many look live."""
+    """What was found in each document: counts by kind, places, how many look live, and each one's repositories and owners."""
     found = scan_secrets(read_corpus_table(spark, data_dir))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
                         F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
-                        F.size("live").cast("long").alias("n_live"))
+                        F.size("live").cast("long").alias("n_live"),
+                        F.col("spans.repositories").alias("repositories"), F.col("spans.owners").alias("owners"))
