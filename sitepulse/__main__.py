@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sitepulse.plans import cells, payments, text_tables, traffic
 from sitepulse.sources import payment_queue as Q
@@ -51,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     j = job("rebuild-counters", "recompute the day and day-hour counters of a stopped stream from the whole topic")
     j.add_argument("--topics", default=None)
     j.add_argument("--prefix", default="")
+    j = sub.add_parser("compact-counters", help="fold the batches of the payment streams into one set of totals")
+    j.add_argument("--out", required=True, help="output folder of the streams")
     for name in ("stream-day-hour", "stream-paid-daily"):
         j = job(name, "run the streaming payment totals")
         j.add_argument("--brokers", default=None, help="Kafka bootstrap servers; else the Parquet topic log")
@@ -62,6 +65,19 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def wait_for(queries: list[StreamingQuery], poll_seconds: float = 5.0) -> None:
+    """Return when all have ended; if one fails, stop the others and raise its error."""
+    try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(poll_seconds)
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"sitepulse-{args.job}").getOrCreate()
@@ -80,6 +96,8 @@ def main(argv: list[str] | None = None) -> None:
         cells.cells_upsert(spark, args.data, args.out)
     elif args.job == "rebuild-counters":
         payments.payments_day_hour_batch(spark, args.data, args.topics, args.out, args.prefix)
+    elif args.job == "compact-counters":
+        S.compact_all(spark, args.out)
     else:
         if args.brokers:
             stream = Q.stream_kafka(spark, args.brokers, args.topics or "course_pay", args.starting_offsets)
@@ -90,8 +108,7 @@ def main(argv: list[str] | None = None) -> None:
         trigger = S.AVAILABLE_NOW if args.once else S.PROCESSING_TIME
         start = S.start_day_hour if args.job == "stream-day-hour" else S.start_paid_daily
         queries = [start(stream, args.out, args.prefix, trigger), S.start_rejects(rejects, args.out, trigger)]
-        for q in queries:
-            q.awaitTermination()
+        wait_for(queries)
 
 
 if __name__ == "__main__":

@@ -79,3 +79,11 @@ def format_minute(micros: Column, zone: str = "UTC") -> Column:
 def written_day(text: Column) -> Column:
     """The date written in the text as ``yyyyMMdd``, ignoring offset and zone."""
     return _compact(local_time(text), 8)
+
+
+def text_instant(text: Column) -> Column:
+    """Seconds since 1970-01-01 of a ``yyyyMMddHHmmss`` text on its own clock, whatever its zone; null if it names no real time."""
+    date = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)).try_cast("date")
+    hour, minute, second = (F.substring(text, i, 2).try_cast("int") for i in (9, 11, 13))
+    real = text.rlike(r"^[0-9]{14}\z") & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(real, F.unix_date(date).cast("long") * 86_400 + hour * 3600 + minute * 60 + second)

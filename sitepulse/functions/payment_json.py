@@ -2,7 +2,7 @@
 
 A message is accepted when its value is a JSON object, its ``time`` is text of
 exactly 14 ASCII digits, and - when paid - its ``fee`` is an integer (a JSON
-integer, or text of ASCII digits).  ``paid`` is ``flag`` being exactly the
+integer, or text of ASCII digits with at most one sign before them).  ``paid`` is ``flag`` being exactly the
 text ``1``; any other or missing flag is unpaid, and an unpaid fee counts as 0
 whatever its text.  ``day``, ``hour`` and ``minute`` are slices of ``time``
 with no calendar or zone logic.  Rejected messages carry the first failed
@@ -59,7 +59,7 @@ def with_decoded(msgs: DataFrame) -> DataFrame:
     time_ok = F.coalesce(F.col("_j.time").rlike(r"^[0-9]{14}\z") & F.col("_time_int").isNull(), F.lit(False))
     paid = F.coalesce((F.col("_j.flag") == "1") & F.col("_flag_int").isNull(), F.lit(False))
     fee_text = F.col("_j.fee")
-    fee_from_text = F.when(fee_text.rlike(r"^[0-9]+\z"), fee_text.try_cast("long"))
+    fee_from_text = F.when(fee_text.rlike(r"^[+-]?[0-9]+\z"), fee_text.try_cast("long"))
     fee_value = F.coalesce(F.col("_fee_int"), fee_from_text)
     reason = (F.when(~is_object, F.lit("json"))
               .when(~time_ok, F.lit("time"))

@@ -8,7 +8,7 @@ keys from ``g`` up to ``q``, prefix ``k``, prefixes ``l`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,3 +114,26 @@ def cells_sorted_export(spark: SparkSession, data_dir: str, day: str | None = No
     numbered = with_position(cells, order, "seq", start=0, partition_by=[F.col("rowkey")])
     numbered.select("seq", "rowkey", "family", "qualifier", "value").write.mode("overwrite").parquet(f"{out}/cells")
     return spark.read.schema(EXPORT_SCHEMA).parquet(f"{out}/cells")
+
+
+PROFILE_CELLS = {"age": "info", "birthday": "info", "company": "info",
+                 "country": "address", "province": "address", "city": "address"}
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each profile with the versions from which and until which it held.
+
+    Cells written at one version change a profile together; a version that repeats the values starts
+    no new state.
+    """
+    wanted = F.struct("family", "qualifier").isin([F.struct(F.lit(f), F.lit(q)) for q, f in PROFILE_CELLS.items()])
+    cells = read_table(spark, data_dir, "profile_cells").where(wanted)
+    changes = cells.groupBy("rowkey", "version").agg(*[
+        F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(q) for q in PROFILE_CELLS])
+    by_version = Window.partitionBy("rowkey").orderBy("version")
+    states = changes.select("rowkey", "version", *[F.last(q, ignorenulls=True).over(by_version).alias(q) for q in PROFILE_CELLS])
+    state = F.struct(*PROFILE_CELLS)
+    before = F.lag(state).over(by_version)
+    new = states.withColumn("_new", before.isNull() | ~state.eqNullSafe(before)).where("_new")
+    return new.select("rowkey", F.col("version").alias("valid_from"), F.lead("version").over(by_version).alias("valid_to"),
+                      *PROFILE_CELLS)

@@ -75,3 +75,30 @@ CELLS_SQL = {
     "rows_to_cells": ROWS_TO_CELLS_SQL,
     "cells_sorted_export": CELLS_SORTED_EXPORT_SQL,
 }
+
+# Every version at which a profile changes, with each cell's newest value by then.
+PROFILE_HISTORY_SQL = """WITH
+six AS (SELECT rowkey, version, qualifier AS q, value FROM profile_cells
+        WHERE (family = 'info' AND qualifier IN ('age', 'birthday', 'company'))
+           OR (family = 'address' AND qualifier IN ('country', 'province', 'city'))),
+moments AS (SELECT DISTINCT rowkey, version FROM six),
+states AS (
+  SELECT a.rowkey, a.version,
+         arg_max(value, s.version) FILTER (WHERE q = 'age') AS age,
+         arg_max(value, s.version) FILTER (WHERE q = 'birthday') AS birthday,
+         arg_max(value, s.version) FILTER (WHERE q = 'company') AS company,
+         arg_max(value, s.version) FILTER (WHERE q = 'country') AS country,
+         arg_max(value, s.version) FILTER (WHERE q = 'province') AS province,
+         arg_max(value, s.version) FILTER (WHERE q = 'city') AS city
+  FROM moments a JOIN six s ON s.rowkey = a.rowkey AND s.version <= a.version GROUP BY a.rowkey, a.version
+),
+compared AS (
+  SELECT *, row(age, birthday, company, country, province, city) IS NOT DISTINCT FROM
+            lag(row(age, birthday, company, country, province, city)) OVER (PARTITION BY rowkey ORDER BY version) AS same
+  FROM states
+)
+SELECT rowkey, version AS valid_from, lead(version) OVER (PARTITION BY rowkey ORDER BY version) AS valid_to,
+       age, birthday, company, country, province, city
+FROM compared WHERE NOT same"""
+
+CELLS_SQL["profile_history"] = PROFILE_HISTORY_SQL

@@ -32,7 +32,7 @@ g AS (
   SELECT *,
     coalesce(flag = '1', false) AS paid,
     CASE WHEN fee_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(fee_text AS BIGINT)
-         WHEN fee_type = 'VARCHAR' AND regexp_full_match(fee_text, '[0-9]+') THEN TRY_CAST(fee_text AS BIGINT)
+         WHEN fee_type = 'VARCHAR' AND regexp_full_match(fee_text, '[+-]?[0-9]+') THEN TRY_CAST(fee_text AS BIGINT)
     END AS fee_int
   FROM f
 ),

@@ -165,6 +165,13 @@ def stored_visits(spark: SparkSession, data_dir: str, store: str | None = None)
     return V.visits(_lines(spark, data_dir), _ranges(spark, data_dir), "UTC").select(*visit_store.VISIT_SCHEMA.fieldNames())
 
 
+def visited_urls(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """``day`` and ``url`` of every stored visit: from the visit table at ``store``, or from the raw lines."""
+    if store:
+        return visit_store.read(spark, store).select("day", "url")
+    return access_log.parse(V.collapse(V.keyed_lines(_lines(spark, data_dir))), ["url"]).select("day", "url")
+
+
 def day_table_write(spark: SparkSession, data_dir: str, day: str | None = None, zone: str = "UTC",
                     out_dir: str | None = None) -> DataFrame:
     """Store one day's keyed rows as partition ``day``; that partition read back."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,6 +42,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sitepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder and read back.
+
+    This cuts the lineage (a lost executor costs no recomputation of what came before) and
+    gives the optimizer the table's true size, by which it picks broadcast or shuffled joins.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def observed(metrics: Observation) -> dict:
+    """The values of ``metrics`` once their query has run; none if Spark left out a part that it found to be empty."""
+    try:
+        return metrics.get
+    except Py4JJavaError:
+        return {}
+
+
 def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings for a large run: shuffle partitions sized so each holds about
     ``partition_bytes`` of input (at least two per core), adaptive execution to

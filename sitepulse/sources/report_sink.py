@@ -61,12 +61,13 @@ def replace_report_day_jdbc(counts: DataFrame, url: str, table: str, day: str,
                             properties: dict[str, str] | None = None, connections: int = 2) -> None:
     """Replace ``day`` in the JDBC ``table`` atomically: stage, then delete and insert in one transaction.
 
-    The staged side table ``<table>_staging`` is written by at most
-    ``connections`` parallel writers; the swap runs on one connection.
+    Each call stages in a side table of its own, ``<table>_staging_<id>``, written by at most
+    ``connections`` parallel writers, so exports of several days can run at once.  The swap runs
+    on one connection, and the side table is dropped after it.
     """
     props = dict(properties or {})
-    staging = f"{table}_staging"
-    (report_rows(counts, day).coalesce(connections).write.mode("overwrite")
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    (report_rows(counts, day).coalesce(connections).write
      .option("batchsize", "1000").jdbc(url, staging, properties=props))
     spark = counts.sparkSession
     jprops = spark._jvm.java.util.Properties()
@@ -87,4 +88,6 @@ def replace_report_day_jdbc(counts: DataFrame, url: str, table: str, day: str,
         conn.rollback()
         raise
     finally:
+        conn.setAutoCommit(True)
+        conn.createStatement().executeUpdate(f"DROP TABLE {staging}")
         conn.close()

@@ -1,20 +1,20 @@
 """The stored visit table: Parquet partitioned by ``day``, files sorted by ``rowkey``.
 
 A day is one partition folder ``<table>/day=<yyyyMMdd>``.  Writing days replaces
-those folders only (a rerun without rows leaves them empty).  New rows are stored
-aside and swapped in when complete, so a failed job leaves the old rows.  Days
-that are complete are recorded in a small manifest table ``<table>/_days`` so
+those folders only (a rerun without rows leaves them empty).  Spark moves new files
+in place of the old ones when the whole write has succeeded, so a failed job leaves the
+old rows.  Days that are complete are recorded in a small manifest table ``<table>/_days`` so
 a stopped backfill can resume with the missing days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from sitepulse.session import work_dir
+from sitepulse.session import observed
 
 VISIT_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()),
@@ -46,17 +46,15 @@ def write_day(rows: DataFrame, table: str, day: str, sort_key: str | None = "row
 def replace_days(rows: DataFrame, table: str, days: list[str], sort_key: str | None = "rowkey") -> None:
     """Replace exactly the partitions ``days`` with those rows of ``rows``; a day without rows becomes empty.
 
-    The rows are computed and stored aside first, so if that fails the old partitions stay.
+    If the write fails, the old partitions stay.  The same pass tells which days had rows.
     """
-    spark, aside = rows.sparkSession, work_dir(rows.sparkSession, "new-days")
-    rows.where(F.col("day").isin(days)).write.parquet(aside)
-    new = spark.read.schema(rows.schema).parquet(aside)
-    found = {r.day for r in new.select("day").distinct().collect()}
-    if found:
-        write_days(new, table, sort_key)
+    found = Observation()
+    has_rows = [F.max(F.col("day") == day).alias(day) for day in days]
+    write_days(rows.where(F.col("day").isin(days)).observe(found, *has_rows), table, sort_key)
+    written = observed(found)
     for day in days:
-        if day not in found:
-            write_empty_day(spark, table, day, rows.schema)
+        if not written.get(day):
+            write_empty_day(rows.sparkSession, table, day, rows.schema)
 
 
 def write_days(rows: DataFrame, table: str, sort_key: str | None = "rowkey") -> None:

@@ -13,7 +13,10 @@ Each job is a Structured Streaming query over the payment topic:
   same folder and readers take the latest write per key.  Counter rows for a
   key-value store are published the same way;
 * state and source offsets live in the checkpoint, so a stop and restart
-  neither skips nor double-counts.
+  neither skips nor double-counts;
+* a checkpoint counts its batches from 0, so each start of a query numbers its folders from the
+  next multiple of ``RUN`` on: totals of a query with a new checkpoint follow those of the old one;
+* ``compact`` folds the folders of a sink into one set of totals, which readers use by themselves.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from sitepulse.operators import payments as P
 
 PROCESSING_TIME = {"processingTime": "5 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
+#: More batches than one run of a query can have.
+RUN = 10**12
 
 PAID_DAILY_SCHEMA = T.StructType([T.StructField("day", T.StringType()),
                                   T.StructField("paid_orders", T.LongType()),
@@ -73,6 +78,17 @@ def _last_batch(df: DataFrame) -> int | None:
     return df.agg(F.max("batch_id")).first()[0]
 
 
+def _last_written(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """The highest batch number in ``path`` or in the totals that stand for its batches; -1 if there is none."""
+    last = [_last_batch(_batches(spark, p, schema)) for p in (path, f"{path}_rebuilt")]
+    return max((n for n in last if n is not None), default=-1)
+
+
+def _first_of_run(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Where a query that starts now begins to number the batches it writes to ``path``."""
+    return -(-(_last_written(spark, path, schema) + 1) // RUN) * RUN
+
+
 def write_rebuilt(totals: DataFrame, path: str, schema: T.StructType) -> None:
     """Let ``totals``, recomputed from the whole topic, stand for every batch written to ``path`` so far.
 
@@ -80,9 +96,7 @@ def write_rebuilt(totals: DataFrame, path: str, schema: T.StructType) -> None:
     them in place of that batch and all before it, and later batches still win.  Stop the stream
     for the rebuild: a batch that it writes meanwhile may be older than the totals.
     """
-    spark = totals.sparkSession
-    last = [_last_batch(_batches(spark, p, schema)) for p in (path, f"{path}_rebuilt")]
-    write_batch(totals, f"{path}_rebuilt", max((n for n in last if n is not None), default=-1))
+    write_batch(totals, f"{path}_rebuilt", _last_written(totals.sparkSession, path, schema))
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
@@ -106,11 +120,21 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list
     return _latest(df, schema, keys).select(*schema.fieldNames())
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], snapshot: str) -> None:
-    """Fold every batch folder of ``path`` into one latest-per-key snapshot at ``snapshot``
-    (a new folder per compaction; batch folders it covers can then be expired)."""
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], snapshot: str | None = None) -> None:
+    """Fold every batch folder of ``path`` into one row per key; folders it covers can then be expired.
+
+    By default the rows go where readers look for them, and the stream may go on meanwhile.  With
+    ``snapshot`` they go to that new folder, which ``read_latest`` takes as an argument.
+    """
     df, rebuilt = _batches(spark, path, schema), _batches(spark, f"{path}_rebuilt", schema)
     upto = _last_batch(rebuilt)
+    if snapshot is None:
+        last = _last_batch(df)
+        if last is not None and (upto is None or last > upto):
+            base = df if upto is None else rebuilt.where(F.col("batch_id") == upto).unionByName(df.where(F.col("batch_id") > upto))
+            totals = _latest(base.where(F.col("batch_id") <= last), schema, keys)
+            write_batch(totals.select(*schema.fieldNames()), f"{path}_rebuilt", last)
+        return
     if upto is not None:
         df = rebuilt.where(F.col("batch_id") == upto).unionByName(df.where(F.col("batch_id") > upto))
     _latest(df, schema, keys).write.mode("overwrite").parquet(snapshot)
@@ -129,11 +153,12 @@ def start_paid_daily(messages: DataFrame, out_dir: str, prefix: str = "", trigge
                      name: str | None = None) -> StreamingQuery:
     """Running paid orders and paid fees per day -> ``<out>/paid_daily`` and ``<out>/counters_flat``."""
     agg = P.paid_daily(payment_json.accepted(messages))
+    first = _first_of_run(messages.sparkSession, f"{out_dir}/paid_daily", PAID_DAILY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch, f"{out_dir}/paid_daily", batch_id)
-        write_batch(P.flat_counters(batch, prefix), f"{out_dir}/counters_flat", batch_id)
+        write_batch(batch, f"{out_dir}/paid_daily", first + batch_id)
+        write_batch(P.flat_counters(batch, prefix), f"{out_dir}/counters_flat", first + batch_id)
         batch.unpersist()
 
     return _start(agg, handle, f"{out_dir}/_checkpoints/paid_daily", trigger, name)
@@ -143,11 +168,12 @@ def start_day_hour(messages: DataFrame, out_dir: str, prefix: str = "", trigger:
                    name: str | None = None) -> StreamingQuery:
     """Running measures per day and per day-hour -> ``<out>/day_hour`` and ``<out>/counters_hash``."""
     agg = P.day_and_hour(payment_json.accepted(messages))
+    first = _first_of_run(messages.sparkSession, f"{out_dir}/day_hour", DAY_HOUR_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch, f"{out_dir}/day_hour", batch_id)
-        write_batch(P.hash_counters(batch, prefix), f"{out_dir}/counters_hash", batch_id)
+        write_batch(batch, f"{out_dir}/day_hour", first + batch_id)
+        write_batch(P.hash_counters(batch, prefix), f"{out_dir}/counters_hash", first + batch_id)
         batch.unpersist()
 
     return _start(agg, handle, f"{out_dir}/_checkpoints/day_hour", trigger, name)
@@ -157,9 +183,10 @@ def start_by_minute(messages: DataFrame, out_dir: str, trigger: dict | None = No
                     name: str | None = None) -> StreamingQuery:
     """Running measures per day, hour and minute -> ``<out>/by_minute``."""
     agg = P.by_grain(payment_json.accepted(messages), ["day", "hour", "minute"])
+    first = _first_of_run(messages.sparkSession, f"{out_dir}/by_minute", MINUTE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/by_minute", batch_id)
+        write_batch(batch, f"{out_dir}/by_minute", first + batch_id)
 
     return _start(agg, handle, f"{out_dir}/_checkpoints/by_minute", trigger, name)
 
@@ -176,6 +203,18 @@ def start_rejects(messages: DataFrame, out_dir: str, trigger: dict | None = None
     return writer.start()
 
 
+#: What each sink below the output folder holds: its columns and its key.
+SINKS = {"paid_daily": (PAID_DAILY_SCHEMA, ["day"]), "day_hour": (DAY_HOUR_SCHEMA, ["day", "hour"]),
+         "by_minute": (MINUTE_SCHEMA, ["day", "hour", "minute"]), "counters_flat": (FLAT_COUNTER_SCHEMA, ["key"]),
+         "counters_hash": (HASH_COUNTER_SCHEMA, ["key", "field"])}
+
+
+def compact_all(spark: SparkSession, out_dir: str) -> None:
+    """Fold the batches of every sink below ``out_dir``; sinks that were never written stay absent."""
+    for name, (schema, keys) in SINKS.items():
+        compact(spark, f"{out_dir}/{name}", schema, keys)
+
+
 def paid_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, f"{out_dir}/paid_daily", PAID_DAILY_SCHEMA, ["day"])
 

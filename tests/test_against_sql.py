@@ -8,12 +8,12 @@ import os
 
 import pytest
 
-from sitepulse.plans import cells, payments, text_tables, traffic
+from sitepulse.plans import cells, orders, payments, text_tables, traffic, visitors
 from sitepulse.plans.reference_sql import reference_sql
 from tests.compare import assert_same, duck, rows_of
 from tests.conftest import data_root
 
-MODULES = [traffic, payments, cells, text_tables]
+MODULES = [traffic, payments, cells, text_tables, orders, visitors]
 RENAMED = {"geo_enrich": traffic.geo_enrich_ips}
 SQL = reference_sql()
 DATASETS = ["sf0.01", "odd"]

@@ -120,3 +120,9 @@ def test_malformed_payments_are_rejected(spark):
     for i, (value, (reason, paid)) in enumerate(values.items()):
         assert got[i].reason == reason, value
         assert paid is None or got[i].paid == paid, value
+
+
+def test_line_end_after_an_address_is_no_address(spark):
+    ips = ["1.2.3.4", "1.2.3.4\u0085", "1.2.3.4\n", "1.2.3.4\u2028", " 1.2.3.4"]
+    df = spark.createDataFrame([(ip,) for ip in ips], "ip string")
+    assert [r[0] for r in df.select(ipv4_to_long(F.col("ip"))).collect()] == [16909060, None, None, None, None]

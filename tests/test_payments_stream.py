@@ -163,3 +163,37 @@ def test_rebuilt_counters_replace_damaged_ones_and_the_stream_goes_on(spark, scr
     S.compact(spark, f"{out}/day_hour", S.DAY_HOUR_SCHEMA, ["day", "hour"], snapshot)
     merged = S.read_latest(spark, f"{out}/day_hour", S.DAY_HOUR_SCHEMA, ["day", "hour"], snapshot)
     assert {(r.day, r.hour): (r.total, r.success, r.fee) for r in merged.collect()} == FINAL
+
+
+def test_signed_fees(spark):
+    fees = {"-5": -5, "+5": 5, "+-5": None, "5-": None, "5\n": None, "-": None}
+    rows = [("pay", 0, i, None, json.dumps({"time": "20190822100001", "fee": fee, "flag": "1"}), None) for i, fee in enumerate(fees)]
+    got = payment_json.with_decoded(spark.createDataFrame(rows, Q.MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [r.fee for r in got] == list(fees.values())
+    assert [r.reason for r in got] == [None if fee is not None else "fee" for fee in fees.values()]
+
+
+def test_totals_follow_a_new_checkpoint_and_fold(spark, scratch):
+    """A lost checkpoint makes the stream count its batches from 0 again; readers still get its new totals."""
+    log, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+
+    def stream():
+        S.start_paid_daily(Q.stream_messages(spark, log, max_files_per_trigger=1), out, "", S.AVAILABLE_NOW).awaitTermination()
+
+    def totals():
+        return {tuple(r) for r in S.paid_daily_totals(spark, out).collect()}
+
+    _write_log(spark, BATCH_0[:1], log)
+    _write_log(spark, BATCH_0[2:], log)
+    stream()
+    assert totals() == {("20190822", 2, 499)}
+    os.rename(f"{out}/_checkpoints", f"{scratch}/lost")
+    _write_log(spark, [_msg(7, "20190822120000", "1", "1")], log)
+    stream()
+    assert totals() == {("20190822", 3, 500)}
+    S.compact_all(spark, out)
+    assert totals() == {("20190822", 3, 500)} and os.listdir(f"{out}/counters_flat_rebuilt")
+    _write_log(spark, BATCH_1, log)
+    stream()
+    assert totals() == {("20190822", 4, 501), ("20190823", 0, 0)}
+    assert {r.key: r.value for r in S.flat_counters(spark, out).collect()}["Count-20190822"] == 4
