@@ -141,10 +141,8 @@ def _query_terms(queries: DataFrame, item_id: str, text: str) -> DataFrame:
 
 def _meet(index: DataFrame, together: DataFrame, groups: int) -> DataFrame:
     """Each block of the index beside each group of queries."""
-    if groups == 1:
-        return index.withColumn("group", F.lit(0)).join(together, "group")
-    many = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    return many.repartition("group", F.xxhash64("ids")).join(together, "group")
+    blocks = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return (blocks.repartition("group", F.xxhash64("ids")) if groups > 1 else blocks).join(together, "group")
 
 
 def _holders(index: DataFrame, terms: DataFrame, groups: int) -> DataFrame:

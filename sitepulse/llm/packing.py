@@ -153,7 +153,10 @@ def _restored(place: bytes) -> list[list[int]]:
     return [part.tolist() for part in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1)]
 
 
-def _epoch(state: DataFrame, size: int, epoch: int) -> DataFrame:
+def _epoch(state: DataFrame, size: int, epoch: int, shards: int) -> DataFrame:
+    """The islands after some generations.  They are small but take long, so they are dealt out by number, not by size."""
+    tasks = min(ISLANDS * shards, max(state.sparkSession.sparkContext.defaultParallelism, shards // 32))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -162,7 +165,7 @@ def _epoch(state: DataFrame, size: int, epoch: int) -> DataFrame:
                 row |= {"packings": [_stored(bins, len(lengths)) for bins in packings], "sequences": len(packings[0])}
                 yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
 
-    return staged(state.mapInArrow(run, STATE), "packings")
+    return staged(state.repartition(tasks, "shard", "island").mapInArrow(run, STATE), "packings")
 
 
 def _pack(pieces: DataFrame, size: int, shards: int) -> DataFrame:
@@ -180,12 +183,12 @@ def _pack(pieces: DataFrame, size: int, shards: int) -> DataFrame:
                         ("shard", pa.int64()), ("island", pa.int32()), ("rows", pa.binary()), ("lengths", pa.binary()),
                         ("packings", pa.list_(pa.binary())), ("sequences", pa.int32())]))
 
-    state = _epoch(dealt.mapInArrow(start, STATE), size, 0)
+    state = _epoch(dealt.mapInArrow(start, STATE), size, 0, shards)
     for epoch in range(1, EPOCHS):
         elite = state.select("shard", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).cast("int").alias("island"),
                              F.slice("packings", 1, 1).alias("elite"))
         moved = state.join(elite, ["shard", "island"]).withColumn("packings", F.concat("elite", "packings"))
-        state = _epoch(moved.select(*[field.split(" ")[0] for field in STATE.split(", ")]), size, epoch)
+        state = _epoch(moved.select(*[field.split(" ")[0] for field in STATE.split(", ")]), size, epoch, shards)
     best = state.groupBy("shard").agg(F.min_by(F.struct("rows", "lengths", F.get("packings", F.lit(0)).alias("place")),
                                                F.struct("sequences", "island")).alias("best")).select("best.*")
 
@@ -226,11 +229,11 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
 
 def document_pieces(docs: DataFrame, ranks: str, size: int = SEQUENCE, end_id: int = END_ID, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", with_ids: bool = True) -> DataFrame:
     """The whole texts' ids with ``end_id`` after each, in pieces of at most ``size``: only a longer text is cut, its first piece is short.
 
     Columns: ``row`` (a unique number), ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length``, ``ids_crc32`` and
-    ``token_ids`` (unsigned 32-bit, little-endian).  Null text is empty.  Every row of ``docs`` is a document, whatever its id.
+    ``token_ids`` (unsigned 32-bit, little-endian; null without ``with_ids``).  Null text is empty.  Every row of ``docs`` is a document, whatever its id.
     Store the pieces before packing them, so that ``row`` stays the same if a task is run again.
     """
     names = [column.split(" ")[0] for column in PIECES.split(", ")]
@@ -246,7 +249,7 @@ def document_pieces(docs: DataFrame, ranks: str, size: int = SEQUENCE, end_id: i
             piece, start, length, data = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                 pa.array(map(zlib.crc32, data), pa.int64()), pa.array(data, pa.binary())], names=names)
+                 pa.array(map(zlib.crc32, data), pa.int64()), pa.array(data if with_ids else [None] * len(data), pa.binary())], names=names)
 
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return plain.mapInArrow(run, PIECES).withColumn("row", F.monotonically_increasing_id())
@@ -254,5 +257,5 @@ def document_pieces(docs: DataFrame, ranks: str, size: int = SEQUENCE, end_id: i
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's pieces lie in the packed sequences."""
-    pieces = document_pieces(read_corpus_table(spark, data_dir), vocabulary_file(RANKS))
+    pieces = document_pieces(read_corpus_table(spark, data_dir), vocabulary_file(RANKS), with_ids=False)
     return pack(staged(pieces.drop("token_ids"), "pieces")).drop("row")
