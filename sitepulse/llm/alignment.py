@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ PIECES = "piece_bpe_32k.model"
 FREQUENT = 1_000_000
 #: Distinct pairs that a task counts before it passes them on.
 COUNTED_PAIRS = 4_000_000
-#: An id pair is stored as one number: the first id times this, plus the second.
-SECOND = 1 << 32
+#: An id pair is stored as one number: the first id times this, plus the second.  Both vocabularies have fewer ids.
+SECOND = 1 << 20
 
 
 class Rows(NamedTuple):
@@ -48,14 +49,17 @@ def product(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray]:
 
     Row by row, the rows of ``right`` that a row of ``left`` names are merged (Gustavson's method).
     """
-    sizes = np.diff(right.starts)[left.columns]
-    row = np.repeat(np.repeat(np.arange(len(left.starts) - 1), np.diff(left.starts)), sizes)
-    first = np.repeat(right.starts[left.columns] - np.cumsum(sizes) + sizes, sizes)
-    column = right.columns[first + np.arange(len(row))]
-    if len(row) and ((np.diff(row) == 0) & (np.diff(column) < 0)).any():
+    row = np.repeat(np.arange(len(left.starts) - 1), np.diff(left.starts))
+    if len(right.columns) == len(right.starts) - 1 and (np.diff(right.starts) == 1).all():  # one entry a row
+        column = right.columns[left.columns]
+    else:
+        sizes = np.diff(right.starts)[left.columns]
+        first = np.repeat(right.starts[left.columns] - np.cumsum(sizes) + sizes, sizes)
+        row, column = np.repeat(row, sizes), right.columns[first + np.arange(len(first))]
+    if ((row[1:] == row[:-1]) & (column[1:] < column[:-1])).any():
         order = np.lexsort((column, row))
         row, column = row[order], column[order]
-    new = np.concatenate(([True], (np.diff(row) != 0) | (np.diff(column) != 0)))[:len(row)]
+    new = np.concatenate(([True], (row[1:] != row[:-1]) | (column[1:] != column[:-1])))[:len(row)]
     return row[new], column[new]
 
 
@@ -72,9 +76,14 @@ def token_bytes(lengths: np.ndarray) -> Rows:
     return Rows(np.concatenate(([0], ends)), np.arange(ends[-1] if len(ends) else 0))
 
 
+def byte_tokens(lengths: np.ndarray) -> Rows:
+    """Bytes by tokens, for tokens that lie end to end: each byte is in one."""
+    return Rows(np.arange(int(lengths.sum()) + 1), np.repeat(np.arange(len(lengths)), lengths))
+
+
 def overlaps(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of tokens (numbers of both sides) that share a byte, from the tokens' lengths over the same bytes."""
-    return product(token_bytes(first), transposed(token_bytes(second), int(second.sum())))
+    return product(token_bytes(first), byte_tokens(second))
 
 
 def groups(first: np.ndarray, second: np.ndarray) -> tuple[Rows, Rows]:
@@ -102,12 +111,14 @@ class Tokenizers:
         self.lengths = tuple(np.array(list(map(len, side)), np.int64) for side in self.bytes)
 
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
-        """Ids of each text by both; none for an empty text or one that the ids don't give back byte for byte."""
-        out = []
+        """Ids of each text by both; none for an empty text or one that the second's ids don't give back byte for byte.
+
+        Ids of the first, which works on bytes, always do.
+        """
+        named, out = self.bytes[1].__getitem__, []
         for text, second in zip(texts, self.second.encode([t or "" for t in texts], num_threads=1), strict=True):
-            first, given = self.first.encode_ordinary(" " + text) if text else [], b" " + (text or "").encode()
-            same = text and all(b"".join(map(side.__getitem__, ids)) == given for side, ids in zip(self.bytes, (first, second), strict=True))
-            out.append((first, second) if same else ([], []))
+            same = text and b"".join(map(named, second)) == b" " + text.encode()
+            out.append((self.first.encode_ordinary(" " + text), second) if same else ([], []))
         return out
 
 
@@ -180,10 +191,8 @@ def pair_counts(tokens: DataFrame, ranks: str, model: str) -> DataFrame:
 
         for batch in in_slices(batches, "first"):
             found = align(batch.column(0), batch.column(1), both)
-            order = np.lexsort((found.pairs, found.owners[0][found.links[0]]))
-            pairs, owner = found.pairs[order], found.owners[0][found.links[0]][order]
-            new = np.concatenate(([True], (np.diff(pairs) != 0) | (np.diff(owner) != 0)))[:len(pairs)]
-            kept.append(np.stack(np.unique(pairs[new], return_counts=True), axis=1))
+            owned = np.unique((found.owners[0][found.links[0]] << 40) + found.pairs)  # once a document
+            kept.append(np.stack(np.unique(owned & (1 << 40) - 1, return_counts=True), axis=1))
             if sum(map(len, kept)) > COUNTED_PAIRS:
                 kept = [merged()]
                 if len(kept[0]) > COUNTED_PAIRS // 2:
@@ -196,17 +205,27 @@ def pair_counts(tokens: DataFrame, ranks: str, model: str) -> DataFrame:
     return staged(counts.withColumn("best", F.col("count") == highest), "pair-counts")
 
 
-def group_texts(found: Aligned, names: list[str]) -> tuple[list[str], np.ndarray]:
-    """Each document's groups as text (ids joined by ``,``, sides by ``|``, groups by ``;``), and how many it has."""
+def marked_ids(n: int) -> pa.Array:
+    """Each id below ``n`` as text with each of the marks that may follow it."""
+    return pa.array([f"{i}{mark}" for i in range(n) for mark in (",", "|", ";", "")])
+
+
+def group_texts(found: Aligned, names: pa.Array, n_docs: int) -> tuple[pa.Array, np.ndarray]:
+    """Each document's groups as text (ids joined by ``,``, sides by ``|``, groups by ``;``), and how many it has.
+
+    ``names`` are the ``marked_ids``.
+    """
     sides = [side.columns for side in groups(*found.lengths)]
     group, ids, owner = np.concatenate(sides), np.concatenate(found.ids), np.concatenate(found.owners)
-    order = np.lexsort((np.repeat([0, 1], list(map(len, sides))), group))  # stays in order within a side
-    group, ids, owner, second = group[order], ids[order], owner[order], order >= len(sides[0])
-    mark = np.where(np.append(np.diff(group) != 0, True), 2, np.append(np.diff(second.astype(np.int8)) != 0, True))
-    parts = list(map(names.__getitem__, (3 * ids + mark).tolist()))
-    n_docs = int(owner.max(initial=-1)) + 1
-    ends = np.cumsum(np.bincount(owner, minlength=n_docs)).tolist()
-    return ["".join(parts[a:b])[:-1] for a, b in zip([0, *ends], ends, strict=False)], np.bincount(owner[mark == 2], minlength=n_docs)
+    place = 2 * group + np.repeat([0, 1], list(map(len, sides)))
+    order = np.argsort(place, kind="stable")
+    place, ids, owner = place[order], ids[order], owner[order]
+    group_ends = np.append(place[1:] // 2 != place[:-1] // 2, True)[:len(place)]
+    mark = np.where(group_ends, 2, np.append(place[1:] != place[:-1], True)[:len(place)])
+    mark[np.append(owner[1:] != owner[:-1], True)[:len(owner)]] = 3
+    ends = np.append(0, np.cumsum(np.bincount(owner, minlength=n_docs)))
+    parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(pa.array(4 * ids + mark)))
+    return pc.binary_join(parts, ""), np.bincount(owner[group_ends], minlength=n_docs)
 
 
 def align_documents(docs: DataFrame, ranks: str, model: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,21 +247,21 @@ def align_documents(docs: DataFrame, ranks: str, model: str, doc_id: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, (known, count, best) = tokenizers(ranks, model), table.value
-        names = [f"{i}{mark}" for i in range(max(map(len, both.lengths))) for mark in ",|;"]
+        names = marked_ids(max(map(len, both.lengths)))
         for batch in in_slices(batches, "first"):
             found, n = align(batch.column(2), batch.column(3), both), batch.num_rows
             owner = found.owners[0][found.links[0]]
             at = np.minimum(np.searchsorted(known, found.pairs), max(len(known) - 1, 0))
             seen = known[at] == found.pairs if len(known) else np.zeros(0, bool)
-            texts, n_groups = group_texts(found, names)
-            columns = [*[np.bincount(o, minlength=n) for o in found.owners], np.append(n_groups, np.zeros(n - len(n_groups), np.int64)),
-                       np.bincount(owner, minlength=n), np.bincount(owner[seen & best[at]], minlength=n)]
-            total = np.zeros(n, np.int64)
-            np.add.at(total, owner[seen], count[at[seen]])
+            texts, n_groups = group_texts(found, names, n)
+            links = np.bincount(owner, minlength=n)
+            columns = [*[np.bincount(o, minlength=n) for o in found.owners], n_groups, links,
+                       np.bincount(owner[seen & best[at]], minlength=n)]
+            total = np.diff(np.append(0, np.cumsum(np.where(seen, count[at], 0)))[np.append(0, np.cumsum(links))])
             rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(owner[~seen], minlength=n))), pa.int32()), pa.array(found.pairs[~seen]))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], *[pa.array(c.astype(np.int64)) for c in (*columns, total)],
-                 pa.array(texts + [""] * (n - len(texts))), rare], names=schema.names)
+                 texts, rare], names=schema.names)
 
     aligned = tokens.select("row", "doc_id", "first", "second").mapInArrow(run, schema)
     if frequent.num_rows < FREQUENT:  # all pairs were at hand
