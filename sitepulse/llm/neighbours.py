@@ -3,8 +3,8 @@
 Vectors are scaled to length one, turned by one random rotation, and only the signs are kept:
 one bit a dimension.  The inner product of a turned query with the signs, divided by the
 vector's own inner product with its signs, estimates the cosine, and the same number bounds
-the error.  Only vectors whose upper bound reaches the k-th best lower bound are compared
-exactly, in double precision.
+the error.  The vectors of the highest estimates are compared exactly, in double precision.  Then
+only those whose upper bound reaches the k-th best cosine so found are compared too.
 
 Queries and vectors meet block by block: a task holds one block of each, and the few best of
 each block are ranked again for the result.
@@ -25,8 +25,10 @@ NEAREST = 5
 QUERY_EVERY = 50
 BLOCK_ROWS = 16_384
 SEED = 5
-#: Width of the error bound in standard deviations.
-BOUND = 4.0
+#: Width of the error bound in standard deviations: a neighbour is missed if its estimate errs by more.
+BOUND = 2.0
+#: So many vectors of the highest estimates set the mark that the others have to reach.
+FIRST_LOOK = 40
 FOUND = "query_row long, query_id long, vec_id long, row long, score double"
 
 
@@ -53,15 +55,34 @@ def estimate(queries: np.ndarray, bits: np.ndarray, own: np.ndarray) -> tuple[np
     return guess, BOUND * np.sqrt(np.maximum(1 - own**2, 0)) / own / np.sqrt(max(size - 1, 1)) + 1e-5
 
 
-def exact_cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of the rows of ``a`` with those of ``b`` in double precision.
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of ``a`` with those of ``b`` in double precision.
 
     Summed one dimension after the other, so equal vectors have equal scores wherever they lie.
     """
-    product, left, right = (np.zeros(len(a)) for _ in range(3))
-    for x, y in zip(a.T.astype(np.float64), b.T.astype(np.float64), strict=True):
-        product, left, right = product + x * y, left + x * x, right + y * y
-    return product / (np.sqrt(left) * np.sqrt(right))
+    product = np.zeros(len(a))
+    for x, y in zip(a.T, b.T, strict=True):
+        product += x.astype(np.float64) * y
+    return product
+
+
+def exact_cosines(a: np.ndarray, b: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Cosines of the vectors at ``rows`` of ``a`` with those at ``others`` of ``b``."""
+    left, right = (np.sqrt(inner_products(side, side)) for side in (a, b))
+    products = [inner_products(a[rows[i:i + 16_384]], b[others[i:i + 16_384]]) for i in range(0, len(rows), 16_384)]
+    return np.concatenate([np.empty(0), *products]) / (left[rows] * right[others])
+
+
+def to_compare(queries: np.ndarray, vectors: np.ndarray, guess: np.ndarray, error: np.ndarray, nearest: int) -> np.ndarray:
+    """Which vectors each query is to be compared with, from their estimated cosines and the estimates' bounds."""
+    look = min(max(FIRST_LOOK, nearest), guess.shape[1])
+    first = np.argpartition(-guess, look - 1, axis=1)[:, :look]
+    score = exact_cosines(queries, vectors, np.repeat(np.arange(len(queries)), look), first.ravel()).reshape(first.shape)
+    score[np.isneginf(np.take_along_axis(guess, first, axis=1))] = -np.inf
+    reached = np.partition(score, -min(nearest, look), axis=1)[:, -min(nearest, look)]
+    chosen = guess + error >= reached[:, None]
+    np.put_along_axis(chosen, first, True, axis=1)
+    return chosen
 
 
 def best_in_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray,
@@ -73,10 +94,8 @@ def best_in_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarr
         guess, error = estimate(queries[start:start + 256], bits, own)
         same = query_rows[start:start + 256, None] == rows[None, :]
         guess[same] = -np.inf
-        least = np.partition(guess - error, -min(nearest, len(rows)), axis=1)[:, -min(nearest, len(rows))]
-        q, v = np.nonzero((guess + error >= least[:, None]) & ~same)
-        score = np.concatenate([np.empty(0), *[exact_cosines(queries[start + q[i:i + 65_536]], vectors[v[i:i + 65_536]])
-                                               for i in range(0, len(q), 65_536)]])
+        q, v = np.nonzero(to_compare(queries[start:start + 256], vectors, guess, error, nearest) & ~same)
+        score = exact_cosines(queries, vectors, start + q, v)
         order = np.lexsort((rows[v], ids[v], -score, q))
         q, v, score = q[order], v[order], score[order]
         first = np.searchsorted(q, q)  # where each query's vectors begin
