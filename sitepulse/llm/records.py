@@ -26,6 +26,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -93,9 +94,57 @@ def masked_crc32c(rows: list[bytes]) -> np.ndarray:
 _WORDS = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WESTERN_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
                  r"|[^\x09-\x0d\x20\x85\xa0a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+")
+_WESTERN_LETTERS = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
 LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 
 
+def in_letters(word: str) -> str:
+    """A word in the vocabulary's letters, one for each byte."""
+    return word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(LETTERS)
+
+
+def is_western(text: str) -> bool:
+    """Whether a text has no character beyond U+00FF and nothing that could be a special token."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return "<|" not in text
+
+
+class ManyWords:
+    """Ids of many new words in one call, for words of small letters up to U+00FF in a vocabulary that marks word ends.
+
+    The words are written one after the other in ASCII, a word's last letter by another character than the same
+    letter elsewhere.  So each pair of letters merges as in its own word, and ids that hold a last letter end a word.
+    """
+
+    END = "</w>"
+
+    def __init__(self, definition: str) -> None:
+        ids = json.loads(definition)["model"]["vocab"]
+        letters = [*"abcdefghijklmnopqrstuvwxyz", *sorted({LETTERS[b] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ" for b in c.encode()})]
+        codes = [chr(i) for i in range(33, 33 + 2 * len(letters))]
+        self.inner = str.maketrans(dict(zip(letters, codes, strict=False)))
+        self.last = dict(zip(letters, codes[len(letters):], strict=True))
+        ends, tokens = set(self.last.values()), {}
+        for token, i in ids.items():
+            word = token.removesuffix(self.END)
+            if word and all(letter in self.last for letter in word):
+                tokens[((word[:-1].translate(self.inner) + self.last[word[-1]]) if word != token else word.translate(self.inner)).encode()] = i
+        self.is_end = np.zeros(1 + max(ids.values()), bool)
+        self.is_end[[i for token, i in tokens.items() if chr(token[-1]) in ends]] = True
+        split = "[^{0}]*[{0}]".format("".join(map(re.escape, sorted(ends))))
+        self.coder = tiktoken.Encoding("words", pat_str=split, mergeable_ranks=tokens, special_tokens={})
+
+    def encode(self, words: list[str], kind: str) -> list[bytes]:
+        """The ids of each word, which is given in the vocabulary's letters."""
+        ids = np.array(self.coder.encode_ordinary("".join([w[:-1].translate(self.inner) + self.last[w[-1]] for w in words])), np.int64)
+        data, width = ids.astype(kind).tobytes(), np.dtype(kind).itemsize
+        ends = ((np.flatnonzero(self.is_end[ids]) + 1) * width).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
 class WordIds:
     """Encodes texts with a vocabulary whose words never span white space, keeping the ids of known ones.
 
@@ -107,10 +156,12 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.normalizer, self.splitter, self.model = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model
         self.western = re.compile(WESTERN_WORDS) if _WORDS in definition else None
+        self.many = ManyWords(definition) if self.western else None
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = id_type(definition)
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.plain: dict[str, bytes] = {}
 
     def pack(self, *ids: int) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.kind == '<u2' else 'I'}", *ids)
@@ -128,11 +179,29 @@ class WordIds:
         if "<|" in piece and any(special in piece for special in self.special):
             return self.pack(*self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if self.western and max(piece, default="") <= "\xff":  # has no other form to be brought to
-            words = self.western.findall(piece.lower())
-            return b"".join([self.word(w if w.isascii() and w.isalnum() else w.encode().decode("latin-1").translate(LETTERS)) for w in words])
+            return b"".join([self.word(in_letters(w)) for w in self.western.findall(piece.lower())])
         return b"".join([self.word(w) for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(piece))])
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        western = [i for i, text in enumerate(texts) if self.western and is_western(text)]
+        found = dict(zip(western, self.encode_western([texts[i] for i in western]), strict=True))
+        others = self.encode_others([text for i, text in enumerate(texts) if i not in found])
+        rest = iter(others)
+        return [found[i] if i in found else next(rest) for i in range(len(texts))]
+
+    def encode_western(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that ``is_western`` holds for: these have no other form, so their words can be taken from them as they are."""
+        rows = [self.western.findall(text.lower()) for text in texts]
+        missing = missing_from(self.plain, set().union(*rows), CACHED_WORDS)
+        new = [word for word in missing if _WESTERN_LETTERS.fullmatch(word)]
+        self.plain.update(zip(new, self.many.encode(list(map(in_letters, new)), self.kind), strict=True))
+        self.plain.update((word, self.word(in_letters(word))) for word in missing.difference(new))
+        known = self.plain.__getitem__
+        return [b"".join(map(known, row)) for row in rows]
+
+    def encode_others(self, texts: list[str]) -> list[bytes]:
+        """The ids of any texts, piece by piece."""
         pieces = [text.split(" ") for text in texts]
         missing = missing_from(self.known, set().union(*pieces), CACHED_WORDS)
         if len(self.words) > CACHED_WORDS:
