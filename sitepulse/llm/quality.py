@@ -7,6 +7,8 @@ Tables, symbol noise, shouted text and word salad lie far from every language.
 
 The shares of common words are unsteady in short texts, by about one over the root of the
 number of words.  So the distance allowed for them falls with the length in the same way.
+Prose of a language that has no reference here uses none of the common words, but its characters are
+as usual: a text whose characters lie close to those of running text passes whatever its words.
 Base rules come first: too few words, or mostly repeated passages.
 
 Everything is one column expression of built-in functions, so a filter on it is a single
@@ -25,6 +27,8 @@ from sitepulse.llm.corpus import WORD, read_corpus_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_CHARACTER_DISTANCE = 0.25
+#: Up to this character distance a text may be in any language.
+PLAIN_CHARACTER_DISTANCE = 0.14
 #: The common-word distance allowed for endless text, and what is added to it, over the root of the number of words.
 #: Even the shortest text that passes the base rules needs some common words: without any, the distance is 0.296.
 MAX_COMMON_WORD_DISTANCE = 0.18
@@ -153,7 +157,8 @@ def quality(text: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
         allowed = MAX_COMMON_WORD_DISTANCE + COMMON_WORD_UNSTEADINESS / F.sqrt(m["n_words"])
         near = (m["character_distance"] <= MAX_CHARACTER_DISTANCE) & (
-            F.coalesce(m["common_word_distance"], F.lit(0.0)) <= allowed)
+            (F.coalesce(m["common_word_distance"], F.lit(0.0)) <= allowed)
+            | (m["character_distance"] <= PLAIN_CHARACTER_DISTANCE))
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         return F.struct(*[m[n].alias(n) for n in names], failed.alias("base_failed"), (~failed & near).alias("kept"),
                         m["character_distance"].alias("character_distance"),
