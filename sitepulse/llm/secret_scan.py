@@ -18,11 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm.corpus import free_names, read_corpus_table, staged
+from sitepulse.llm.corpus import read_corpus_table, staged
+from sitepulse.llm.quality import let
 
 #: In this many owners' texts, a string is an example.
 EXAMPLE_OWNERS = 4
 MASK = "[secret removed]"
+#: Numbers that are summed in one block.
+SUMMED = 256
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
               r"([A-Za-z0-9+/_.=-]+)")
@@ -37,6 +40,23 @@ BASE_KINDS = ("assign", "access", "hex")
 _SPAN = "array<struct<start:long,place:int,end:long,kind:string,found:string,digest:string>>"
 
 
+def running_sums(sizes: Column) -> Column:
+    """The sums of the first, the first two and so on of an array of numbers.
+
+    Adding to an array copies it, so sums are taken in blocks, and those of the blocks before are added.
+    """
+    def sums(values: Column) -> Column:
+        return F.aggregate(values, F.array().cast("array<long>"), lambda done, size: F.concat(
+            done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + size)))
+
+    blocks = let(sizes, lambda all_sizes: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_sizes) / SUMMED).cast("int")),
+                                                      lambda i: F.slice(all_sizes, i * SUMMED + 1, F.lit(SUMMED))))
+    return let(F.transform(blocks, sums), lambda each: let(
+        sums(F.transform(each, lambda block: F.coalesce(F.get(block, F.size(block) - 1), F.lit(0)))),
+        lambda before: F.flatten(F.transform(each, lambda block, i: F.transform(
+            block, lambda end: end + F.coalesce(F.get(before, i - 1), F.lit(0)))))))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """All matches of one kind from left to right, not overlapping, with their places in code points."""
     pattern, place = KINDS[kind], list(KINDS).index(kind)
@@ -44,8 +64,7 @@ def _spans(text: Column, kind: str) -> Column:
     # What lies between matches gives their places.
     steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda gap, match: F.struct(
         F.char_length(gap).cast("long").alias("gap"), F.char_length(match).cast("long").alias("length"), match.alias("match")))
-    ends = F.aggregate(steps, F.array().cast("array<long>"), lambda ends, step: F.concat(ends, F.array(
-        F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)) + step["gap"] + step["length"])))
+    ends = running_sums(F.transform(steps, lambda step: step["gap"] + step["length"]))
     secret = (lambda match: F.regexp_extract(match, pattern, 2)) if kind == "assign" else (lambda match: match)
     spans = F.zip_with(ends, steps, lambda end, step: F.struct(
         (end - step["length"]).alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(kind).alias("kind"),
@@ -120,21 +139,30 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 def remove_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``docs`` with live-looking secrets in its texts replaced by ``MASK``; widely copied examples stay.
 
-    All rows and columns stay, and texts without candidates are untouched.
+    All rows and columns stay, and texts without candidates are untouched.  Texts are searched once: they are stored
+    with what was found in them.
     """
-    spans, row = free_names(docs, "spans", "row")
-    marked = docs.withColumn(spans, find_candidates(F.col(text)))
-    some = marked.where(F.size(spans) > 0).withColumn(row, F.monotonically_increasing_id())
     names = [f"c{i}" for i in range(len(docs.columns))]
-    found = staged(some.toDF(*names, "spans", "row"), "secret-documents")
     at = lambda name: names[[c.lower() for c in docs.columns].index(name.lower())]
-    judged = with_counts(found, at(doc_id), at(owner), "spans")
-    live = F.filter("spans", looks_live)
-    longest_first = F.array_sort(F.array_distinct(F.transform(live, lambda s: F.struct(
-        (-F.char_length(s["found"])).alias("order"), s["found"].alias("found")))))
-    clean = F.aggregate(longest_first, F.col(at(text)), lambda body, s: F.replace(body, s["found"], F.lit(MASK)))
-    cleaned = judged.withColumn(at(text), clean).select(*names).toDF(*docs.columns)
-    return marked.where(F.size(spans) == 0).drop(spans).unionByName(cleaned)
+    plain = docs.toDF(*names)
+    marked = staged(plain.withColumns({"spans": find_candidates(F.col(at(text))), "row": F.monotonically_increasing_id()}), "secret-documents")
+    judged = with_counts(marked.where(F.size("spans") > 0), at(doc_id), at(owner), "spans")
+    cleaned = judged.withColumn(at(text), without_spans(F.col(at(text)), F.filter("spans", looks_live)))
+    return marked.where(F.size("spans") == 0).select(*names).unionByName(cleaned.select(*names)).toDF(*docs.columns)
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with ``MASK`` in place of each span; ``spans`` are sorted by start, and overlapping ones share a mask."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("kept"))
+
+    def step(done: Column, span: Column) -> Column:
+        between = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+        apart = (span["start"] >= done["at"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(apart, F.concat(done["kept"], F.array(between))).otherwise(done["kept"]).alias("kept"))
+
+    rest = lambda done: F.array_join(F.concat(done["kept"], F.array(F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))), MASK)
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:

@@ -218,10 +218,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near copies: the smallest id of each group stays.
 
-    Rows are told apart by id and text.  Of rows equal in both, one stays.
+    Rows are told apart by 128-bit hashes of id and text.  Of rows equal in both, one stays.
     """
     name, order = free_names(docs, "text_hash", "nth")
-    key = F.xxhash64(F.col(doc_id), F.col(text))
+    key = F.struct(F.xxhash64(F.col(doc_id), F.col(text)), F.xxhash64(F.lit(1), F.col(doc_id), F.col(text)))
     keyed = docs.withColumn(name, key)
     narrow = keyed.select(F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"),
                                    F.col(name).alias("hash")).alias("doc_id"), F.col(text).alias("text"))
