@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm import bpe, mixture, quality, secret_scan, simhash
-from sitepulse.llm.corpus import read_corpus_table, staged, vocabulary_file
+from sitepulse.llm.corpus import free_names, read_corpus_table, staged, vocabulary_file
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add token ids, and give as text what these decode to."""
-    return bpe.encode_documents(docs, vocabulary_file(bpe.VOCABULARY), decoded="text").select(*docs.columns, "token_ids")
+    """Add token ids as ``token_ids`` (with underscores before it if there is such a column), and give as text what these decode to."""
+    ids, = free_names(docs, "token_ids")
+    return bpe.encode_documents(docs, vocabulary_file(bpe.VOCABULARY), into=ids, decoded="text").select(*docs.columns, ids)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
