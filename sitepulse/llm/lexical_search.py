@@ -37,6 +37,8 @@ LEVELS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 50)
 ROWS, BITS = 6, 12
 SLICE_BYTES = 8 << 20
 QUERIES_TOGETHER = 256
+#: Queries of up to so many terms (24 bytes each) are broadcast; else they are sent to parts of about so many blocks.
+BROADCAST_TERMS, BLOCKS_TOGETHER = 500_000, 16
 CACHED_TERMS = 1_000_000
 #: Stands for a null document id, which comes after all others.
 NO_ID = np.iinfo(np.int64).max
@@ -139,13 +141,20 @@ def _query_terms(queries: DataFrame, item_id: str, text: str) -> DataFrame:
     return plain.mapInArrow(run, schema)
 
 
-def _meet(index: DataFrame, together: DataFrame, groups: int) -> DataFrame:
-    """Each block of the index beside each group of queries."""
+def _meet(index: DataFrame, together: DataFrame, groups: int, parts: int) -> DataFrame:
+    """Each block of the index beside each group of queries.
+
+    With 0 ``parts``, the queries are few enough to be broadcast.  Otherwise each group goes to every one of ``parts``
+    parts of the index, so that no task gets all blocks.
+    """
     blocks = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    return (blocks.repartition("group", F.xxhash64("ids")) if groups > 1 else blocks).join(together, "group")
+    if not parts:
+        return blocks.join(F.broadcast(together), "group")
+    everywhere = together.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).join(everywhere, ["group", "part"])
 
 
-def _holders(index: DataFrame, terms: DataFrame, groups: int) -> DataFrame:
+def _holders(index: DataFrame, terms: DataFrame, groups: int, parts: int) -> DataFrame:
     """In how many documents each of the hashes in ``terms`` (``group``, ``print``) occurs."""
     together = terms.distinct().groupBy("group").agg(F.collect_list("print").alias("wanted"))
 
@@ -158,7 +167,7 @@ def _holders(index: DataFrame, terms: DataFrame, groups: int) -> DataFrame:
                 hit = have[at] == ask.view(np.uint64)
                 yield pa.RecordBatch.from_arrays([pa.array(ask[hit]), pa.array(counts[at[hit]])], names=["print", "holders"])
 
-    met = _meet(index.where(F.octet_length("terms") > 0).select("ids", "terms", "holders"), together, groups)
+    met = _meet(index.where(F.octet_length("terms") > 0).select("ids", "terms", "holders"), together, groups, parts)
     found = met.select("terms", "holders", "wanted").mapInArrow(run, "print long, holders long")
     return found.groupBy("print").agg(F.sum("holders").alias("holders"))
 
@@ -188,7 +197,7 @@ def levels_reached(prints: np.ndarray, width: int, slices: np.ndarray) -> np.nda
     return reached
 
 
-def _candidates(index: DataFrame, queries: DataFrame, groups: int, totals: tuple[int, int], most: int) -> DataFrame:
+def _candidates(index: DataFrame, queries: DataFrame, groups: int, parts: int, totals: tuple[int, int], most: int) -> DataFrame:
     """Documents to score for each query, with their bounds.
 
     Those are the ``most`` with the highest bounds of each block, or, where ``queries`` has the score ``least`` and the
@@ -223,7 +232,7 @@ def _candidates(index: DataFrame, queries: DataFrame, groups: int, totals: tuple
                             names=["number", "key", "print", "bound"])
 
     blocks = index.select("ids", "prints", "lengths", "width", "slices")
-    met = _meet(blocks, together, groups).select("ids", "prints", "lengths", "width", "slices", "asked")
+    met = _meet(blocks, together, groups, parts).select("ids", "prints", "lengths", "width", "slices", "asked")
     return met.mapInArrow(run, "number long, key long, print long, bound long")
 
 
@@ -256,14 +265,15 @@ def search(index: DataFrame, docs: DataFrame, queries: DataFrame, k: int = BEST,
     """
     texts = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(int(NO_ID))).alias("key"), F.xxhash64(text).alias("print"),
                         F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    n_docs, n_terms = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
+    n_docs, n_terms, blocks = index.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_terms"), F.lit(0)), F.count("*")).first()
     totals = (n_docs, n_terms)
     groups = max(1, -(-queries.count() // QUERIES_TOGETHER))
     number = F.xxhash64("item_id", "query")
     terms = staged(_query_terms(queries, item_id, query_text).withColumns(
         {"number": number, "group": F.pmod(F.xxhash64("print"), F.lit(groups)).cast("int")}), "query-terms")
+    parts = 0 if groups == 1 and terms.count() <= BROADCAST_TERMS else -(-blocks // BLOCKS_TOGETHER) or 1
     weight = F.floor(1000 * F.log((2 * n_docs + 2) / (2 * F.col("holders") + 1))).cast("long") * F.col("repeats")
-    weighted = terms.join(_holders(index, terms.select("group", "print"), groups), "print").withColumn("weight", weight)
+    weighted = terms.join(_holders(index, terms.select("group", "print"), groups, parts), "print").withColumn("weight", weight)
     entries = F.collect_list(F.struct("print", "weight", "term")).alias("entries")
     asked = weighted.groupBy("item_id", "query", "number").agg(entries).select(
         "item_id", "number", F.pmod("number", F.lit(groups)).cast("int").alias("group"), F.col("entries.print").alias("prints"),
@@ -272,14 +282,14 @@ def search(index: DataFrame, docs: DataFrame, queries: DataFrame, k: int = BEST,
     none = F.lit(None).cast("long")
     order = [F.col("bound").desc(), F.col("key")]
     look = FIRST_LOOK * k
-    high = top_k_per_group(_candidates(index, asked.withColumns({"least": none, "last": none}), groups, totals, look),
+    high = top_k_per_group(_candidates(index, asked.withColumns({"least": none, "last": none}), groups, parts, totals, look),
                            ["number"], order, look, ["key", "print"])
     first = _scored(high, texts, asked, totals)
     best = [F.col("score").desc(), F.col("key")]
     kth = top_k_per_group(first, ["number"], best, k, ["key"]).where(F.col("rank") == k)
     limits = asked.join(kth.select("number", F.col("score").alias("least"), F.col("key").alias("last")), "number", "left")
     limits = limits.withColumns({"least": F.coalesce("least", F.lit(0)), "last": F.coalesce("last", F.lit(int(NO_ID)))})
-    scored = _scored(staged(_candidates(index, limits, groups, totals, k), "candidates"), texts, asked, totals)
+    scored = _scored(staged(_candidates(index, limits, groups, parts, totals, k), "candidates"), texts, asked, totals)
     ranked = top_k_per_group(scored, ["number"], best, k, ["key"])
     return ranked.join(asked.select("number", "item_id"), "number").select("item_id", F.col("rank").cast("int"), "doc_id", "score")
 
