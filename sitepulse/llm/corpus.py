@@ -10,12 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.session import work_dir
+from sitepulse import session
 from sitepulse.sources.tables import table_path
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Stores a table below the shared checkpoint folder and reads it back.
+staged = session.staged
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Table ``name`` of the folder ``data_dir``, with all its columns."""
@@ -37,17 +40,6 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet below the shared checkpoint folder and read back.
-
-    This cuts the lineage (a lost executor costs no recomputation of what came before) and
-    gives the optimizer the table's true size, by which it picks broadcast or shuffled joins.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column``, a text or binary one, holds about ``most_bytes`` in each; a longer row stands alone."""
     for batch in batches:
