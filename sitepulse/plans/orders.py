@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions import payment_json
 from sitepulse.functions.logtime import text_instant
-from sitepulse.operators.ranking import top_k_per_group
+from sitepulse.operators.ranking import top_k_per_group, with_position
 from sitepulse.plans.traffic import visited_urls
-from sitepulse.session import work_dir
+from sitepulse.session import staged, work_dir
 from sitepulse.sources import order_store
 from sitepulse.sources import payment_queue as Q
 from sitepulse.sources.tables import table_path
@@ -57,14 +57,18 @@ def _orders(spark: SparkSession, data_dir: str, ledger: str | None) -> DataFrame
     return order_store.read(spark, ledger) if ledger else latest_orders(_messages(spark, data_dir))
 
 
-def course_also_bought(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For each course the ``k`` other courses that most of its buyers bought too.
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``userid, courseid`` with a paid message, once."""
+    paid = payment_json.accepted(_messages(spark, data_dir)).where("paid AND userid IS NOT NULL AND courseid IS NOT NULL")
+    return paid.select("userid", "courseid").distinct()
+
+
+def shared_buyers(bought: DataFrame) -> DataFrame:
+    """``courseid, other_courseid, buyers`` for all courses with common buyers, from distinct purchases.
 
-    Purchases are reduced to distinct (user, course) pairs.  A user's courses are paired in slices, so a
-    user with very many of them is spread over tasks, and pairs are counted where they arise.
+    A user's courses are paired in slices, so a user with very many of them is spread over tasks, and
+    pairs are counted where they arise.
     """
-    paid = payment_json.accepted(_messages(spark, data_dir)).where("paid AND userid IS NOT NULL AND courseid IS NOT NULL")
-    bought = paid.select("userid", "courseid").distinct()
     sizes = bought.groupBy("userid").agg(F.ceil(F.count(F.lit(1)) / COURSES_PER_SLICE).cast("int").alias("_slices"))
     many = bought.join(sizes.where("_slices > 1"), "userid", "left").withColumn("_slices", F.coalesce("_slices", F.lit(1)))
     one = many.withColumn("_slice", F.pmod(F.xxhash64("courseid"), F.col("_slices")).cast("int")).drop("_slices")
@@ -72,9 +76,56 @@ def course_also_bought(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
                         F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
     pairs = one.join(other, ["userid", "_slice"]).where("courseid < other_courseid")
     shared = pairs.groupBy("courseid", "other_courseid").agg(F.count(F.lit(1)).alias("buyers"))
-    ways = shared.unionByName(shared.select(F.col("other_courseid").alias("courseid"), F.col("courseid").alias("other_courseid"), "buyers"))
-    ranked = top_k_per_group(ways, ["courseid"], [F.col("buyers").desc(), F.col("other_courseid")], k, ["other_courseid"])
-    return ranked.select("courseid", F.col("rank").cast("int"), "other_courseid", "buyers")
+    return shared.unionByName(shared.select(F.col("other_courseid").alias("courseid"), F.col("courseid").alias("other_courseid"), "buyers"))
+
+
+def _most_shared(bought: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(shared_buyers(bought), ["courseid"], [F.col("buyers").desc(), F.col("other_courseid")], k, ["other_courseid"])
+
+
+def course_also_bought(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each course the ``k`` other courses that most of its buyers bought too."""
+    return _most_shared(_purchases(spark, data_dir), k).select("courseid", F.col("rank").cast("int"), "other_courseid", "buyers")
+
+
+def suggest(bought: DataFrame, k: int = 5, neighbours: int = 50, prior: float = 50.0) -> DataFrame:
+    """``userid, rank, courseid, score``: for each user the ``k`` likeliest courses not bought yet.
+
+    ``bought`` holds distinct ``userid, courseid`` and is read several times.  The score is the chance that
+    a buyer of one of the user's courses bought the suggested one, averaged over the user's courses.  Each
+    chance is drawn towards the suggested course's share of all purchases, as if ``prior`` more buyers had
+    bought by these shares; so courses with few buyers don't lead by luck, and users whose courses tell
+    nothing get the most popular ones.  A course is linked to its ``neighbours`` most shared ones.
+
+    Candidates are the linked courses and as many popular ones as surely hold the best ``k`` of the rest:
+    no user is matched with all courses.  Ties go to the smaller course id.
+    """
+    total = bought.count()
+    sold = bought.groupBy("courseid").agg(F.count(F.lit(1)).alias("_buyers"))
+    courses = with_position(sold, [F.col("_buyers").desc(), F.col("courseid")], "_place").select(
+        "courseid", "_place", (F.col("_buyers") / F.lit(total)).alias("_share"), (1 / (F.col("_buyers") + prior)).alias("_weight"))
+    share = courses.select("courseid", "_share")
+    links = _most_shared(bought, neighbours).select(F.col("courseid").alias("_from"), F.col("other_courseid").alias("courseid"), "buyers").join(
+        share, "courseid").groupBy("_from").agg(F.collect_list(F.struct("courseid", "_share", "buyers")).alias("_links"))
+    owned = bought.join(courses, "courseid")
+    users = owned.groupBy("userid").agg(F.count(F.lit(1)).alias("_courses"), F.sum("_weight").alias("_weights"))
+
+    linked = owned.join(links, F.col("courseid") == F.col("_from")).select("userid", "_weight", F.inline("_links")).select(
+        "userid", "courseid", "_share", (F.col("buyers") * F.col("_weight")).alias("_part"), F.lit(False).alias("_has"))
+    popular = users.select("userid", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_courses") + k)).alias("_place")).join(
+        courses, "_place").select("userid", "courseid", "_share", F.lit(0.0).alias("_part"), F.lit(False).alias("_has"))
+    has = owned.select("userid", "courseid", "_share", F.lit(0.0).alias("_part"), F.lit(True).alias("_has"))
+    candidates = linked.unionByName(popular).unionByName(has).groupBy("userid", "courseid").agg(
+        F.max("_share").alias("_share"), F.sum("_part").alias("_part"), F.max("_has").alias("_has")).where("NOT _has")
+    chance = (F.col("_part") + prior * F.col("_share") * F.col("_weights")) / F.col("_courses")
+    scored = candidates.join(users, "userid").select("userid", "courseid", F.round(chance, 9).alias("score"))
+    ranked = top_k_per_group(scored, ["userid"], [F.col("score").desc(), F.col("courseid")], k, ["courseid"], shards=1)
+    return ranked.select("userid", F.col("rank").cast("int"), "courseid", "score")
+
+
+def course_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each user with a paid course, the ``k`` courses to suggest next, from what all users bought."""
+    return suggest(staged(_purchases(spark, data_dir), "purchases"), k)
 
 
 def course_conversion_daily(spark: SparkSession, data_dir: str, store: str | None = None,

@@ -32,6 +32,20 @@ SELECT courseid, CAST(row_number() OVER w AS INTEGER) AS rank, other_courseid, b
 WINDOW w AS (PARTITION BY courseid ORDER BY buyers DESC, other_courseid)
 QUALIFY row_number() OVER w <= 10"""
 
+# Every user against every course: only for small tables.
+COURSE_SUGGESTIONS_SQL = f"""WITH {DECODED_CTE},
+bought AS (SELECT DISTINCT userid, courseid FROM acc WHERE paid AND userid IS NOT NULL AND courseid IS NOT NULL),
+sold AS (SELECT courseid, count(*) AS n, count(*) / (SELECT count(*) FROM bought) AS share FROM bought GROUP BY courseid),
+links AS (SELECT a.courseid, b.courseid AS other, count(*) AS buyers
+          FROM bought a JOIN bought b ON a.userid = b.userid AND a.courseid <> b.courseid GROUP BY a.courseid, b.courseid
+          QUALIFY row_number() OVER (PARTITION BY a.courseid ORDER BY count(*) DESC, b.courseid) <= 50),
+scored AS (SELECT b.userid, c.courseid, round(avg((coalesce(l.buyers, 0) + 50 * c.share) / (s.n + 50)), 9) AS score
+           FROM bought b JOIN sold s ON s.courseid = b.courseid CROSS JOIN sold c
+           LEFT JOIN links l ON l.courseid = b.courseid AND l.other = c.courseid GROUP BY ALL)
+SELECT userid, CAST(row_number() OVER w AS INTEGER) AS rank, courseid, score FROM scored ANTI JOIN bought USING (userid, courseid)
+WINDOW w AS (PARTITION BY userid ORDER BY score DESC, courseid)
+QUALIFY row_number() OVER w <= 5"""
+
 COURSE_CONVERSION_DAILY_SQL = f"""WITH {VISITS_CTE}, {ORDERS_CTE},
 pages AS (SELECT day, regexp_extract(string_split(url, '?')[1], '^/course/([0-9]+)$', 1) AS courseid FROM visits),
 seen AS (SELECT day, courseid, count(*) AS visits FROM pages WHERE courseid <> '' GROUP BY ALL),
@@ -59,6 +73,7 @@ WHERE NOT u.paid GROUP BY u.topic, u."partition", u."offset", u.orderid, u.useri
 ORDERS_SQL = {
     "order_ledger": ORDER_LEDGER_SQL,
     "course_also_bought": COURSE_ALSO_BOUGHT_SQL,
+    "course_suggestions": COURSE_SUGGESTIONS_SQL,
     "course_conversion_daily": COURSE_CONVERSION_DAILY_SQL,
     "buyer_retention_weekly": BUYER_RETENTION_WEEKLY_SQL,
     "unpaid_order_followup": UNPAID_ORDER_FOLLOWUP_SQL,

@@ -65,3 +65,22 @@ def test_pairs_of_a_user_with_many_courses(spark, scratch, monkeypatch):
         others = sorted((-len(buyers[course] & buyers[o]), o) for o in buyers if o != course and buyers[course] & buyers[o])
         want |= {(course, i, o, -n) for i, (n, o) in enumerate(others[:10], 1)}
     assert {tuple(r) for r in orders.course_also_bought(spark, scratch).collect()} == want
+
+
+def test_suggestions_follow_what_others_bought(spark):
+    """Two circles of users who buy within their own four courses: what a user lacks of the circle leads."""
+    rows = [(f"{side}{i}", f"{side}-{c}") for side in "ab" for i in range(40) for c in range(4) if (i + c) % 4 or i > 35]
+    bought = spark.createDataFrame([*rows, ("new", "b-1"), ("all", "a-0"), *[("hot", c) for c in sorted({c for _, c in rows})[:-1]]],
+                                   "userid string, courseid string")
+    got = {}
+    for r in orders.suggest(bought, k=2, prior=5.0).orderBy("userid", "rank").collect():
+        got.setdefault(r.userid, []).append((r.rank, r.courseid))
+    for side in "ab":
+        for i in range(36):
+            assert got[f"{side}{i}"][0] == (1, f"{side}-{-i % 4}")
+    assert {c for _, c in got["new"]} < {"b-0", "b-2", "b-3"} and {c for _, c in got["all"]} < {"a-1", "a-2", "a-3"}
+    assert got["hot"] == [(1, "b-3")]  # one course is left
+
+
+def test_suggestions_without_purchases(spark):
+    assert orders.suggest(spark.createDataFrame([], "userid string, courseid string")).count() == 0
