@@ -17,8 +17,9 @@ others.  Later sweeps' predictive probabilities are averaged.  Seats are drawn b
 sweep needs nothing but the counts, and a lost task gives the same seats when run again.
 
 Words, pairs of words and their counts are summed and looked up by Spark; in pairs, 64-bit hashes
-stand for the words.  Only the counts of byte triples come to the driver, at most 257 to the
-third power of them, however large the corpus.
+stand for the words.  A pair seen once has one table in every sweep, so sweeps read repeated
+pairs only; what these leave of a word's count are its single ones.  Only the counts of byte
+triples come to the driver, at most 257 to the third power of them, however large the corpus.
 """
 
 from __future__ import annotations
@@ -43,11 +44,24 @@ SYMBOLS = 257
 LETTER_DISCOUNT = 0.5
 CONCENTRATION = 1.0
 SLICE_BYTES = 16 << 20
+#: Pairs of words that are counted together, with repeats in different slices.
+GROUP_PAIRS = 1 << 20
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE = ("doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary, words array<binary>, "
           "counts array<long>, contexts array<int>, followers array<int>, pair_counts array<int>")
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``staged``, after which Spark drops the shuffle files that the table was made from."""
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(DROP_SHUFFLES, "false")
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        return staged(df, name)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
+
+
 def tokenize(docs: DataFrame, learn: Column, doc_id: str, text: str) -> DataFrame:
     """Slices of the documents, one row each: their distinct words and pairs of words, and texts as numbers of pairs.
 
@@ -89,20 +103,78 @@ def _whole(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def word_pairs(slices: DataFrame) -> DataFrame:
-    """``slice, place, context, word, count`` for each slice's pairs, with the words' hashes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_keys(words: pa.Array) -> np.ndarray:
+    """The words' 64-bit hashes, as ``xxhash64`` gives them in Spark."""
+    return np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64)
+
+
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of hashes."""
+    with np.errstate(over="ignore"):
+        return context * np.uint64(0x9E3779B97F4A7C15) + word
+
+
+def in_groups(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts a slice's pairs into their groups, and where each group starts and ends in it."""
+    group = (keys >> np.uint64(20)) % np.uint64(groups)
+    order = np.argsort(group, kind="stable")
+    return order, np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Binary rows that hold the 8-byte values between the bounds."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _unpacked(rows: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), kind)
+
+
+def count_pairs(slices: DataFrame, groups: int) -> DataFrame:
+    """How often each pair of words was learned, in two kinds of rows with values packed into binary columns.
+
+    Rows with a ``slice`` hold the ``counts`` of its pairs in one ``part``, in the order of ``in_groups``.  The
+    others hold all pairs of a part that were learned more than once: ``contexts``, ``followers`` and ``counts``.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 words, contexts, followers, counts = (batch.column(k)[i].values for k in range(1, 5))
-                keys = np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(counts), batch.column(0)[i].as_py())), pa.array(np.arange(len(counts), dtype=np.int32)),
-                    pa.array(keys[contexts.to_numpy()]), pa.array(keys[followers.to_numpy()]), counts],
-                    names=["slice", "place", "context", "word", "count"])
+                keys = word_keys(words)
+                context, word = keys[contexts.to_numpy()], keys[followers.to_numpy()]
+                order, bounds = in_groups(pair_keys(context, word), groups)
+                rows = pa.RecordBatch.from_arrays([
+                    pa.array(np.full(groups, batch.column(0)[i].as_py())), pa.array(np.arange(groups)), _packed(context[order], bounds),
+                    _packed(word[order], bounds), _packed(counts.to_numpy().astype(np.int64)[order], bounds)],
+                    names=["slice", "part", "contexts", "followers", "counts"])
+                yield rows.filter(pa.array(np.diff(bounds) > 0))
+
+    def count(rows: pa.Table) -> pa.Table:
+        context, word = (_unpacked(rows[name], np.uint64) for name in ("contexts", "followers"))
+        _, first, which = np.unique(pair_keys(context, word), return_index=True, return_inverse=True)
+        totals = np.bincount(which, _unpacked(rows["counts"])).astype(np.int64)
+        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(rows["counts"]).to_numpy() // 8)))
+        again = totals > 1
+        last = lambda values: pa.array([None] * len(rows) + [values.tobytes()], pa.binary())
+        counts = pa.concat_arrays([_packed(totals[which], bounds), pa.array([totals[again].tobytes()], pa.binary())])
+        return pa.table([pa.array([*rows["slice"].to_pylist(), None], pa.int64()), pa.array([rows["part"][0].as_py()] * (len(rows) + 1), pa.int64()),
+                         last(context[first[again]]), last(word[first[again]]), counts],
+                        names=["slice", "part", "contexts", "followers", "counts"])
+
+    schema = "slice long, part long, contexts binary, followers binary, counts binary"
+    dealt = slices.select("slice", "words", "contexts", "followers", "pair_counts").mapInArrow(deal, schema)
+    return dealt.groupBy("part").applyInArrow(count, schema)
+
+
+def repeated_pairs(counted: DataFrame) -> DataFrame:
+    """``context, word, count`` for the pairs learned more than once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row[name], np.int64)) for name in ("contexts", "followers", "counts")],
+                                                 names=["context", "word", "count"])
 
-    return slices.select("slice", "words", "contexts", "followers", "pair_counts").mapInArrow(
-        run, "slice long, place int, context long, word long, count int")
+    return counted.where("slice IS NULL").select("contexts", "followers", "counts").mapInArrow(run, "context long, word long, count long")
 
 
 def uniform(keys: np.ndarray, step: int) -> np.ndarray:
@@ -227,27 +299,23 @@ def word_tables(keys: np.ndarray, counts: np.ndarray, log_spelling: np.ndarray,
     return seat(counts, (CONCENTRATION + discount * sweep.before) * np.exp(log_spelling), discount, keys, sweep.number)
 
 
-def pair_tables(batch: pa.RecordBatch, chances: np.ndarray, tables: np.ndarray, discount: float, sweep: int) -> np.ndarray:
+def pair_tables(keys: np.ndarray, counts: np.ndarray, chances: np.ndarray, tables: np.ndarray, discount: float, sweep: int) -> np.ndarray:
     """Tables of each pair's word in the restaurant of the word before it, in this sweep.
 
     ``chances`` are the parent's probabilities of the words and ``tables`` those in the restaurants, before it.
     """
-    context, word = (batch.column(name).to_numpy().view(np.uint64) for name in ("context", "word"))
-    with np.errstate(over="ignore"):
-        keys = context * np.uint64(0x9E3779B97F4A7C15) + word
-    return seat(batch.column("count").to_numpy(), (CONCENTRATION + discount * tables) * chances, discount, keys, sweep)
+    return seat(counts, (CONCENTRATION + discount * tables) * chances, discount, keys, sweep)
 
 
-def discount_of(counts: DataFrame, column: str) -> float:
+def discount_of(once: int, twice: int) -> float:
     """The discount that the numbers of dishes with one and with two customers suggest."""
-    once, twice = counts.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
     return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
 def with_state(pairs: DataFrame, state: DataFrame, chances: Column, tables: Column) -> DataFrame:
     """``pairs`` with what the state says of the word, and of the word before it as a restaurant."""
     words = state.select(F.col("key").alias("word"), chances.alias("chances"))
-    contexts = state.select(F.col("key").alias("context"), F.col("count").alias("guests"), tables.alias("tables"))
+    contexts = state.select(F.col("key").alias("context"), tables.alias("tables"))
     return pairs.join(words, "word").join(contexts, "context")
 
 
@@ -259,8 +327,8 @@ def _rows(values: pa.Array) -> np.ndarray:
 def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: float) -> tuple[DataFrame, list[Sweep], list[float]]:
     """The state of the words after each sweep, the sweeps to average, and a new word's probability in each of these.
 
-    ``learned`` is a stored table of ``key, word, count`` and ``pairs`` one of ``context, word, count``, with
-    counts above 0.  The state is ``key, count, chances, tables``: for the start and each sweep, the word's
+    ``learned`` is a stored table of ``key, word, count`` with counts above 0 and ``pairs`` one of ``context,
+    word, count`` with counts above 1.  The state is ``key, count, chances, tables``: for the start and each sweep, the word's
     probability without context and the number of tables in its restaurant.
     """
     letters, spelling, before, kept, unknown = Letters(), None, float(distinct), [], []
@@ -271,17 +339,21 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
 
         def sit(batches: Iterator[pa.RecordBatch], number: int = number) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                taken = pair_tables(batch, batch.column("chances").to_numpy(), batch.column("tables").to_numpy(), pair_discount, number)
-                keys, which = np.unique(np.concatenate([batch.column(name).to_numpy() for name in ("word", "context")]), return_inverse=True)
-                sums = [np.bincount(part, taken, len(keys)) for part in (which[:len(taken)], which[len(taken):])]
+                word, context, counts, chances, tables = (batch.column(name).to_numpy() for name in ("word", "context", "count", "chances", "tables"))
+                taken = pair_tables(pair_keys(context.view(np.uint64), word.view(np.uint64)), counts, chances, tables, pair_discount, number)
+                keys, which = np.unique(np.concatenate([word, context]), return_inverse=True)
+                fewer = taken - counts  # tables than customers; all others of a word sit alone
+                sums = [np.bincount(part, fewer, len(keys)) for part in (which[:len(taken)], which[len(taken):])]
                 yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, sums)], names=["key", "customers", "opened"])
 
         seats = with_state(pairs, state, F.element_at("chances", -1), F.element_at("tables", -1)).mapInArrow(
             sit, "key long, customers double, opened double").groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened"))
-        guests = staged(learned.select("key", "word").join(seats, "key").join(state, "key").select(
-            "word", "customers", "key", "count", "chances", F.concat("tables", F.array("opened")).alias("tables")), "word-guests")
+        sitting = lambda name: F.col("count") + F.coalesce(name, F.lit(0.0))
+        guests = stored(learned.select("key", "word").join(state, "key").join(seats, "key", "left").select(
+            "word", sitting("customers").alias("customers"), "key", "count", "chances",
+            F.concat("tables", F.array(sitting("opened"))).alias("tables")), "word-guests")
         if not number:
-            discount = discount_of(guests, "customers")
+            discount = discount_of(*guests.agg(*[F.count_if(F.col("customers") == n) for n in (1, 2)]).first())
         total = guests.agg(F.sum("customers")).first()[0]
 
         def send(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep, discount: float = discount) -> Iterator[pa.RecordBatch]:
@@ -315,7 +387,7 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
                 yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.ListArray.from_arrays(offsets, pa.array(chances.ravel())),
                                                   batch.column(5)], names=["key", "count", "chances", "tables"])
 
-        state = staged(guests.mapInArrow(price, "key long, count long, chances array<double>, tables array<double>"), "word-state")
+        state = stored(guests.mapInArrow(price, "key long, count long, chances array<double>, tables array<double>"), "word-state")
         if number >= BURN_IN:
             kept.append(sweep)
             # What the known words leave of one is that of all others.
@@ -324,21 +396,6 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
     return state, kept, unknown
 
 
-def learned_pairs(pairs: DataFrame, state: DataFrame, kept: list[Sweep], discount: float) -> DataFrame:
-    """``context, word, seen``: the part of the word's probability that its own tables there give, averaged over the sweeps."""
-    numbers = [sweep.number for sweep in kept]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances, tables = _rows(batch.column("chances")), _rows(batch.column("tables"))
-            taken = sum(pair_tables(batch, chances[:, i], tables[:, i], discount, number) for i, number in enumerate(numbers)) / len(numbers)
-            seen = (batch.column("count").to_numpy() - discount * taken) / (CONCENTRATION + batch.column("guests").to_numpy())
-            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("word"), pa.array(seen)], names=["context", "word", "seen"])
-
-    before = lambda name: F.slice(name, BURN_IN + 1, SAMPLES)  # the first entry is the start
-    return with_state(pairs, state, before("chances"), before("tables")).mapInArrow(run, "context long, word long, seen double")
-
-
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of all rows of ``docs`` by a model of those for which ``learn`` holds.
 
@@ -346,47 +403,59 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     probabilities of the whole text, ``base_score`` by counts with one added.  A document's end counts as a
     token.  Null text counts as empty.  With nothing to learn from, every text has probability one.
     """
-    slices = staged(tokenize(docs, learn, doc_id, text), "text-slices")
+    slices = stored(tokenize(docs, learn, doc_id, text), "text-slices")
     each = slices.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
         "slice", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
-    learned = staged(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), "vocabulary")
-    pairs = staged(word_pairs(slices).where("count > 0").groupBy("context", "word").agg(F.sum("count").alias("count")), "word-pairs")
+    learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), "vocabulary")
     total, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    unknown = [1.0] * SAMPLES
+    groups = 1 + slices.agg(F.coalesce(F.sum(F.size("followers").cast("long")), F.lit(0))).first()[0] // GROUP_PAIRS
+    counted = stored(count_pairs(slices, groups), "pair-counts")
+    unknown, discount = [1.0] * SAMPLES, 0.0
+    values = F.array().cast("array<double>")
     if total:
-        discount = discount_of(pairs, "count")
+        pairs = stored(repeated_pairs(counted), "repeated-pairs")
+        several, twice = pairs.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 2)).first()
+        discount = discount_of(total - several, twice)
         state, kept, unknown = fit(learned, pairs, distinct, discount)
-        after = lambda name: F.slice(name, BURN_IN + 2, SAMPLES)
-        rest = F.transform(after("tables"), lambda tables: (CONCENTRATION + discount * tables) / (CONCENTRATION + F.col("count")))
-        known = state.select("key", F.concat(F.array(F.col("count").cast("double")), after("chances"), rest).alias("values"))
-        words = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key").select("slice", "place", "values")
-        seen = word_pairs(slices).drop("count").join(learned_pairs(pairs, state, kept, discount), ["context", "word"])
-        answers = words.unionByName(seen.select("slice", "place", F.array("seen").alias("values")))
+        sampled = lambda name: F.slice(name, BURN_IN + 1, SAMPLES + 1)  # before the first sweep to average, and after each
+        known = state.select("key", F.concat(F.array(F.col("count").cast("double")), sampled("chances"), sampled("tables")).alias("values"))
+        words = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key")
     else:
-        answers = each.where("false").select("slice", "place", F.array().cast("array<double>").alias("values"))
+        words, kept = each.where("false").withColumn("values", values), []
+    answers = words.select("slice", F.col("place").cast("long").alias("place"), "values", F.lit(None).cast("binary").alias("totals")).unionByName(
+        counted.where("slice IS NOT NULL").select("slice", F.col("part").alias("place"), values.alias("values"), F.col("counts").alias("totals")))
+    numbers = [sweep.number for sweep in kept]
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         column = lambda name: texts[name].combine_chunks().flatten()
         contexts, followers, lengths = (column(name).to_numpy() for name in ("contexts", "followers", "lengths"))
-        # For words: the count, probabilities without context, and weights of these after the word.
-        words = np.tile([0.0, *unknown, *[1.0] * SAMPLES], (texts["n_words"][0].as_py(), 1))
-        seen = np.zeros(len(contexts))
-        if len(found):
-            place, values = found["place"].to_numpy(), found["values"].combine_chunks()
-            pair = pc.equal(pc.list_value_length(values), 1)
-            single = pair.to_numpy(zero_copy_only=False)
-            seen[place[single]] = values.filter(pair).flatten().to_numpy()
-            words[place[~single]] = _rows(values.filter(pc.invert(pair)))
-        chance = seen + (words[followers, 1:SAMPLES + 1] * words[contexts, SAMPLES + 1:]).mean(axis=1)
-        counts, score = words[followers, 0], np.log10(np.maximum(chance, np.finfo(float).tiny))
-        base = np.log10((counts + 1) / (total + distinct + 1))
+        keys = word_keys(column("words"))
+        # For words: the count, then probabilities without context and tables after the word, before and after each sweep.
+        words = np.tile([0.0, 0.0, *unknown, *[0.0] * (SAMPLES + 1)], (len(keys), 1))
+        of_word = pc.is_null(found["totals"])
+        some = found.filter(of_word)
+        if len(some):
+            words[some["place"].to_numpy()] = _rows(some["values"].combine_chunks())
+        count, chances, tables = words[:, 0], words[:, 1:SAMPLES + 2], words[:, SAMPLES + 2:]
+        pairs = pair_keys(keys[contexts], keys[followers])
+        totals = np.zeros(len(pairs), np.int64)
+        totals[in_groups(pairs, groups)[0]] = _unpacked(found.filter(pc.invert(of_word)).sort_by("place")["totals"])
+        seen, guests = np.zeros(len(pairs)), CONCENTRATION + count[contexts]
+        if numbers:
+            taken = sum(pair_tables(pairs, totals, chances[followers, i], tables[contexts, i], discount, number)
+                        for i, number in enumerate(numbers)) / len(numbers)
+            seen = (totals - discount * taken) / guests
+        new = (CONCENTRATION + discount * tables[contexts, 1:]) / guests[:, None]
+        chance = seen + (chances[followers, 1:] * new).mean(axis=1)
+        known, score = count[followers], np.log10(np.maximum(chance, np.finfo(float).tiny))
+        base = np.log10((known + 1) / (total + distinct + 1))
         row, tokens = np.repeat(np.arange(len(lengths)), lengths), np.frombuffer(texts["tokens"][0].as_buffer(), "<i4")
-        sums = [np.bincount(row, value[tokens], len(lengths)) for value in (counts > 0, base, score)]
+        sums = [np.bincount(row, value[tokens], len(lengths)) for value in (known > 0, base, score)]
         return pa.table([column("doc_ids"), column("learned"), pa.array(lengths.astype(np.int64)),
                          pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                         names=[field.split(" ")[0] for field in _SCORES.split(", ")])
 
-    texts = slices.select(F.col("slice").alias("text_slice"), F.size("words").alias("n_words"), "doc_ids", "learned", "lengths", "tokens",
+    texts = slices.select(F.col("slice").alias("text_slice"), "words", "doc_ids", "learned", "lengths", "tokens",
                           "contexts", "followers")
     scores = texts.groupBy("text_slice").cogroup(answers.groupBy("slice")).applyInArrow(add_up, _SCORES)
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
