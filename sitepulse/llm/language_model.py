@@ -34,7 +34,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm.corpus import in_slices, read_corpus_table, staged
+from sitepulse.llm.corpus import in_slices, read_corpus_table
+from sitepulse.session import work_dir
 
 BURN_IN = 2
 SAMPLES = 3
@@ -52,14 +53,21 @@ _SLICE = ("doc_ids array<long>, learned array<boolean>, lengths array<int>, toke
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``staged``, after which Spark drops the shuffle files that the table was made from."""
-    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(DROP_SHUFFLES, "false")
-    conf.set(DROP_SHUFFLES, "true")
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet and read back; Spark then drops the shuffle files that it was made from."""
+    spark, before = df.sparkSession, df.sparkSession.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
     try:
-        return staged(df, name)
+        df.write.parquet(path)
     finally:
-        conf.set(DROP_SHUFFLES, before)
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_own(spark: SparkSession, path: str) -> None:
+    """Remove a table that this run wrote and no longer reads."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
 
 
 def tokenize(docs: DataFrame, learn: Column, doc_id: str, text: str) -> DataFrame:
@@ -324,12 +332,13 @@ def _rows(values: pa.Array) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1)
 
 
-def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: float) -> tuple[DataFrame, list[Sweep], list[float]]:
+def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: float, folder: str) -> tuple[DataFrame, list[Sweep], list[float]]:
     """The state of the words after each sweep, the sweeps to average, and a new word's probability in each of these.
 
     ``learned`` is a stored table of ``key, word, count`` with counts above 0 and ``pairs`` one of ``context,
-    word, count`` with counts above 1.  The state is ``key, count, chances, tables``: for the start and each sweep, the word's
-    probability without context and the number of tables in its restaurant.
+    word, count`` with counts above 1.  The state is ``key, count, chances, tables``: before the first sweep to
+    average and after each, the word's probability without context and the number of tables in its restaurant.
+    Each sweep's tables are written below ``folder`` and removed once the next ones are there.
     """
     letters, spelling, before, kept, unknown = Letters(), None, float(distinct), [], []
     nothing = F.array(F.lit(0.0))
@@ -348,10 +357,11 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
 
         seats = with_state(pairs, state, F.element_at("chances", -1), F.element_at("tables", -1)).mapInArrow(
             sit, "key long, customers double, opened double").groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened"))
+        recent = lambda name, n=max(1, number - BURN_IN + 1): F.slice(name, -n, n)
         sitting = lambda name: F.col("count") + F.coalesce(name, F.lit(0.0))
         guests = stored(learned.select("key", "word").join(state, "key").join(seats, "key", "left").select(
-            "word", sitting("customers").alias("customers"), "key", "count", "chances",
-            F.concat("tables", F.array(sitting("opened"))).alias("tables")), "word-guests")
+            "word", sitting("customers").alias("customers"), "key", "count", recent("chances").alias("chances"),
+            F.concat(recent("tables"), F.array(sitting("opened"))).alias("tables")), f"{folder}/guests-{number}")
         if not number:
             discount = discount_of(*guests.agg(*[F.count_if(F.col("customers") == n) for n in (1, 2)]).first())
         total = guests.agg(F.sum("customers")).first()[0]
@@ -387,7 +397,10 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
                 yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.ListArray.from_arrays(offsets, pa.array(chances.ravel())),
                                                   batch.column(5)], names=["key", "count", "chances", "tables"])
 
-        state = stored(guests.mapInArrow(price, "key long, count long, chances array<double>, tables array<double>"), "word-state")
+        state = stored(guests.mapInArrow(price, "key long, count long, chances array<double>, tables array<double>"), f"{folder}/state-{number}")
+        drop_own(learned.sparkSession, f"{folder}/guests-{number}")
+        if number:
+            drop_own(learned.sparkSession, f"{folder}/state-{number - 1}")
         if number >= BURN_IN:
             kept.append(sweep)
             # What the known words leave of one is that of all others.
@@ -403,22 +416,22 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     probabilities of the whole text, ``base_score`` by counts with one added.  A document's end counts as a
     token.  Null text counts as empty.  With nothing to learn from, every text has probability one.
     """
-    slices = stored(tokenize(docs, learn, doc_id, text), "text-slices")
+    folder = work_dir(docs.sparkSession, "language-model")
+    slices = stored(tokenize(docs, learn, doc_id, text), f"{folder}/slices")
     each = slices.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
         "slice", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
-    learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), "vocabulary")
+    learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), f"{folder}/vocabulary")
     total, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     groups = 1 + slices.agg(F.coalesce(F.sum(F.size("followers").cast("long")), F.lit(0))).first()[0] // GROUP_PAIRS
-    counted = stored(count_pairs(slices, groups), "pair-counts")
+    counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts")
     unknown, discount = [1.0] * SAMPLES, 0.0
     values = F.array().cast("array<double>")
     if total:
-        pairs = stored(repeated_pairs(counted), "repeated-pairs")
+        pairs = stored(repeated_pairs(counted), f"{folder}/repeated-pairs")
         several, twice = pairs.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 2)).first()
         discount = discount_of(total - several, twice)
-        state, kept, unknown = fit(learned, pairs, distinct, discount)
-        sampled = lambda name: F.slice(name, BURN_IN + 1, SAMPLES + 1)  # before the first sweep to average, and after each
-        known = state.select("key", F.concat(F.array(F.col("count").cast("double")), sampled("chances"), sampled("tables")).alias("values"))
+        state, kept, unknown = fit(learned, pairs, distinct, discount, folder)
+        known = state.select("key", F.concat(F.array(F.col("count").cast("double")), "chances", "tables").alias("values"))
         words = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key")
     else:
         words, kept = each.where("false").withColumn("values", values), []
