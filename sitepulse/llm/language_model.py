@@ -45,11 +45,13 @@ SYMBOLS = 257
 LETTER_DISCOUNT = 0.5
 CONCENTRATION = 1.0
 SLICE_BYTES = 16 << 20
-#: Pairs of words that are counted together, with repeats in different slices.
-GROUP_PAIRS = 1 << 20
+#: Pairs of words in the texts that are counted together.
+GROUP_PAIRS = 1 << 21
+#: Rows whose customers are seated in one go.
+SEATED_ROWS = 1 << 18
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE = ("doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary, words array<binary>, "
-          "counts array<long>, contexts array<int>, followers array<int>, pair_counts array<int>")
+          "counts array<long>")
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -58,7 +60,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     spark, before = df.sparkSession, df.sparkSession.conf.get(DROP_SHUFFLES, "false")
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
@@ -71,11 +73,10 @@ def drop_own(spark: SparkSession, path: str) -> None:
 
 
 def tokenize(docs: DataFrame, learn: Column, doc_id: str, text: str) -> DataFrame:
-    """Slices of the documents, one row each: their distinct words and pairs of words, and texts as numbers of pairs.
+    """Slices of the documents, one row each: their distinct words, and texts as numbers of words.
 
     A-Z is lower-cased and words are split at ASCII white space.  The last word, an empty one,
-    stands for the end that each document has.  A pair is a word, among ``followers``, and the one
-    before it, among ``contexts``.  The counts are those in documents to learn from.
+    stands for the end that each document has.  The counts are those in documents to learn from.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -92,16 +93,12 @@ def tokenize(docs: DataFrame, learn: Column, doc_id: str, text: str) -> DataFram
             tokens, inside = np.full(lengths.sum(), len(distinct) - 1, np.int64), np.ones(lengths.sum(), bool)
             inside[np.cumsum(lengths) - 1] = False
             tokens[inside] = words.indices.to_numpy()
-            before = np.concatenate(([len(distinct) - 1], tokens[:-1]))
-            pairs, which = np.unique(before * len(distinct) + tokens, return_inverse=True)
             taught = np.repeat(part.column(1).to_numpy(zero_copy_only=False), lengths)
             number = lambda values, kind: _whole(pa.array(values.astype(kind)))
             yield pa.RecordBatch.from_arrays([
                 _whole(part.column(0)), _whole(part.column(1)), number(lengths, np.int32),
-                pa.array([which.astype("<i4").tobytes()], pa.binary()), _whole(distinct),
-                number(np.bincount(tokens[taught], minlength=len(distinct)), np.int64),
-                number(pairs // len(distinct), np.int32), number(pairs % len(distinct), np.int32),
-                number(np.bincount(which[taught], minlength=len(pairs)), np.int32)], names=names)
+                pa.array([tokens.astype("<i4").tobytes()], pa.binary()), _whole(distinct),
+                number(np.bincount(tokens[taught], minlength=len(distinct)), np.int64)], names=names)
 
     return plain.mapInArrow(run, _SLICE).withColumn("slice", F.monotonically_increasing_id())
 
@@ -111,6 +108,25 @@ def _whole(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def pairs_in(tokens: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's distinct pairs of words, as the words before and the words after, and the pair of each token."""
+    before = np.concatenate(([words - 1], tokens[:-1]))
+    pairs, which = np.unique(before * np.int64(words) + tokens, return_inverse=True)
+    return pairs // words, pairs % words, which
+
+
+def in_large_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SEATED_ROWS``, as seating takes as many steps for few words as for many."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= SEATED_ROWS:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def word_keys(words: pa.Array) -> np.ndarray:
     """The words' 64-bit hashes, as ``xxhash64`` gives them in Spark."""
     return np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64)
@@ -147,13 +163,15 @@ def count_pairs(slices: DataFrame, groups: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                words, contexts, followers, counts = (batch.column(k)[i].values for k in range(1, 5))
-                keys = word_keys(words)
-                context, word = keys[contexts.to_numpy()], keys[followers.to_numpy()]
+                words, learned, lengths = (batch.column(name)[i].values for name in ("words", "learned", "lengths"))
+                contexts, followers, which = pairs_in(np.frombuffer(batch.column("tokens")[i].as_buffer(), "<i4"), len(words))
+                taught = np.repeat(learned.to_numpy(zero_copy_only=False), lengths.to_numpy())
+                counts, keys = np.bincount(which[taught], minlength=len(contexts)), word_keys(words)
+                context, word = keys[contexts], keys[followers]
                 order, bounds = in_groups(pair_keys(context, word), groups)
                 rows = pa.RecordBatch.from_arrays([
-                    pa.array(np.full(groups, batch.column(0)[i].as_py())), pa.array(np.arange(groups)), _packed(context[order], bounds),
-                    _packed(word[order], bounds), _packed(counts.to_numpy().astype(np.int64)[order], bounds)],
+                    pa.array(np.full(groups, batch.column("slice")[i].as_py())), pa.array(np.arange(groups)), _packed(context[order], bounds),
+                    _packed(word[order], bounds), _packed(counts.astype(np.int64)[order], bounds)],
                     names=["slice", "part", "contexts", "followers", "counts"])
                 yield rows.filter(pa.array(np.diff(bounds) > 0))
 
@@ -170,7 +188,7 @@ def count_pairs(slices: DataFrame, groups: int) -> DataFrame:
                         names=["slice", "part", "contexts", "followers", "counts"])
 
     schema = "slice long, part long, contexts binary, followers binary, counts binary"
-    dealt = slices.select("slice", "words", "contexts", "followers", "pair_counts").mapInArrow(deal, schema)
+    dealt = slices.select("slice", "words", "learned", "lengths", "tokens").mapInArrow(deal, schema)
     return dealt.groupBy("part").applyInArrow(count, schema)
 
 
@@ -347,7 +365,7 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
         sweep = Sweep(number, spelling, before)
 
         def sit(batches: Iterator[pa.RecordBatch], number: int = number) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_large_batches(batches):
                 word, context, counts, chances, tables = (batch.column(name).to_numpy() for name in ("word", "context", "count", "chances", "tables"))
                 taken = pair_tables(pair_keys(context.view(np.uint64), word.view(np.uint64)), counts, chances, tables, pair_discount, number)
                 keys, which = np.unique(np.concatenate([word, context]), return_inverse=True)
@@ -368,7 +386,7 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
 
         def send(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep, discount: float = discount) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(SYMBOLS**3)
-            for batch in batches:
+            for batch in in_large_batches(batches):
                 data, ends = spelled(batch.column(0))
                 counts, keys = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
                 at = sweep.spelling.log_probability(data, ends) if sweep.spelling else np.full(len(ends), -np.log(distinct))
@@ -386,7 +404,7 @@ def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: floa
         sweep.after = spelling = letters.sweep(triples // SYMBOLS, triples % SYMBOLS, customers, number)
 
         def price(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep, discount: float = discount, total: float = total) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_large_batches(batches):
                 data, ends = spelled(batch.column(0))
                 counts, keys = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
                 at = sweep.spelling.log_probability(data, ends) if sweep.spelling else np.full(len(ends), -np.log(distinct))
@@ -422,7 +440,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         "slice", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
     learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), f"{folder}/vocabulary")
     total, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    groups = 1 + slices.agg(F.coalesce(F.sum(F.size("followers").cast("long")), F.lit(0))).first()[0] // GROUP_PAIRS
+    groups = 1 + slices.agg(F.coalesce(F.sum(F.octet_length("tokens").cast("long")), F.lit(0))).first()[0] // (4 * GROUP_PAIRS)
     counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts")
     unknown, discount = [1.0] * SAMPLES, 0.0
     values = F.array().cast("array<double>")
@@ -441,8 +459,8 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         column = lambda name: texts[name].combine_chunks().flatten()
-        contexts, followers, lengths = (column(name).to_numpy() for name in ("contexts", "followers", "lengths"))
-        keys = word_keys(column("words"))
+        lengths, keys = column("lengths").to_numpy(), word_keys(column("words"))
+        contexts, followers, tokens = pairs_in(np.frombuffer(texts["tokens"][0].as_buffer(), "<i4"), len(keys))
         # For words: the count, then probabilities without context and tables after the word, before and after each sweep.
         words = np.tile([0.0, 0.0, *unknown, *[0.0] * (SAMPLES + 1)], (len(keys), 1))
         of_word = pc.is_null(found["totals"])
@@ -462,14 +480,13 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         chance = seen + (chances[followers, 1:] * new).mean(axis=1)
         known, score = count[followers], np.log10(np.maximum(chance, np.finfo(float).tiny))
         base = np.log10((known + 1) / (total + distinct + 1))
-        row, tokens = np.repeat(np.arange(len(lengths)), lengths), np.frombuffer(texts["tokens"][0].as_buffer(), "<i4")
+        row = np.repeat(np.arange(len(lengths)), lengths)
         sums = [np.bincount(row, value[tokens], len(lengths)) for value in (known > 0, base, score)]
         return pa.table([column("doc_ids"), column("learned"), pa.array(lengths.astype(np.int64)),
                          pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                         names=[field.split(" ")[0] for field in _SCORES.split(", ")])
 
-    texts = slices.select(F.col("slice").alias("text_slice"), "words", "doc_ids", "learned", "lengths", "tokens",
-                          "contexts", "followers")
+    texts = slices.select(F.col("slice").alias("text_slice"), "words", "doc_ids", "learned", "lengths", "tokens")
     scores = texts.groupBy("text_slice").cogroup(answers.groupBy("slice")).applyInArrow(add_up, _SCORES)
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
