@@ -443,31 +443,37 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     groups = 1 + slices.agg(F.coalesce(F.sum(F.octet_length("tokens").cast("long")), F.lit(0))).first()[0] // (4 * GROUP_PAIRS)
     counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts")
     unknown, discount = [1.0] * SAMPLES, 0.0
-    values = F.array().cast("array<double>")
+    values = F.array().cast("array<float>")
     if total:
         pairs = stored(repeated_pairs(counted), f"{folder}/repeated-pairs")
         several, twice = pairs.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 2)).first()
         discount = discount_of(total - several, twice)
         state, kept, unknown = fit(learned, pairs, distinct, discount, folder)
-        known = state.select("key", F.concat(F.array(F.col("count").cast("double")), "chances", "tables").alias("values"))
-        words = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key")
+        known = state.select("key", "count", F.concat("chances", "tables").cast("array<float>").alias("values"))
+        found = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key").drop("key")
+        words = stored(found, f"{folder}/words")
+        for name in ("vocabulary", "repeated-pairs", f"state-{BURN_IN + SAMPLES - 1}"):
+            drop_own(docs.sparkSession, f"{folder}/{name}")
     else:
         words, kept = each.where("false").withColumn("values", values), []
-    answers = words.select("slice", F.col("place").cast("long").alias("place"), "values", F.lit(None).cast("binary").alias("totals")).unionByName(
-        counted.where("slice IS NOT NULL").select("slice", F.col("part").alias("place"), values.alias("values"), F.col("counts").alias("totals")))
+    place = lambda name: F.col(name).cast("long").alias("place")
+    pair_counts = counted.where("slice IS NOT NULL").select(
+        "slice", place("part"), F.lit(None).cast("long").alias("count"), values.alias("values"), F.col("counts").alias("totals"))
+    answers = words.select("slice", place("place"), "count", "values", F.lit(None).cast("binary").alias("totals")).unionByName(pair_counts)
     numbers = [sweep.number for sweep in kept]
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         column = lambda name: texts[name].combine_chunks().flatten()
         lengths, keys = column("lengths").to_numpy(), word_keys(column("words"))
         contexts, followers, tokens = pairs_in(np.frombuffer(texts["tokens"][0].as_buffer(), "<i4"), len(keys))
-        # For words: the count, then probabilities without context and tables after the word, before and after each sweep.
-        words = np.tile([0.0, 0.0, *unknown, *[0.0] * (SAMPLES + 1)], (len(keys), 1))
+        # For words: probabilities without context and tables after the word, before and after each sweep.
+        words, count = np.tile([0.0, *unknown, *[0.0] * (SAMPLES + 1)], (len(keys), 1)), np.zeros(len(keys), np.int64)
         of_word = pc.is_null(found["totals"])
         some = found.filter(of_word)
         if len(some):
             words[some["place"].to_numpy()] = _rows(some["values"].combine_chunks())
-        count, chances, tables = words[:, 0], words[:, 1:SAMPLES + 2], words[:, SAMPLES + 2:]
+            count[some["place"].to_numpy()] = some["count"].to_numpy()
+        chances, tables = words[:, :SAMPLES + 1], words[:, SAMPLES + 1:]
         pairs = pair_keys(keys[contexts], keys[followers])
         totals = np.zeros(len(pairs), np.int64)
         totals[in_groups(pairs, groups)[0]] = _unpacked(found.filter(pc.invert(of_word)).sort_by("place")["totals"])
