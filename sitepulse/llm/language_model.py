@@ -24,6 +24,7 @@ triples come to the driver, at most 257 to the third power of them, however larg
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,6 +50,9 @@ SLICE_BYTES = 16 << 20
 GROUP_PAIRS = 1 << 21
 #: Rows whose customers are seated in one go.
 SEATED_ROWS = 1 << 18
+#: Dishes up to which plain numbers are faster than arrays.
+FEW_DISHES = 40
+STEP = 0x9E3779B97F4A7C15
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE = ("doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary, words array<binary>, "
           "counts array<long>")
@@ -206,7 +210,7 @@ def repeated_pairs(counted: DataFrame) -> DataFrame:
 def uniform(keys: np.ndarray, step: int) -> np.ndarray:
     """A number in [0, 1) for each key and step, by a mixing hash."""
     with np.errstate(over="ignore"):
-        x = keys + np.uint64((step * 0x9E3779B97F4A7C15) & (2**64 - 1))
+        x = keys + np.uint64((step * STEP) & (2**64 - 1))
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
@@ -223,7 +227,7 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndar
     tables = (customers > 0).astype(np.float64)
     seated = tables.copy()
     going, step = np.flatnonzero(customers > 1), sweep << 40
-    while len(going):
+    while len(going) > FEW_DISHES:
         weight, key, there = pull[going], keys[going], tables[going]
         chance = np.maximum(weight / (weight + seated[going] - discount * there), 1e-300)
         with np.errstate(divide="ignore"):
@@ -232,9 +236,31 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndar
         tables[going] += opens & (now < customers[going])
         seated[going] = now + 1
         going, step = going[now + 1 < customers[going]], step + 2
+    for i in going.tolist():
+        tables[i] += more_tables(float(customers[i]), float(pull[i]), discount, keys[i], float(seated[i]), float(tables[i]), step)
     return tables
 
 
+def more_tables(customers: float, weight: float, discount: float, key: np.uint64, seated: float, tables: float, step: int) -> int:
+    """The same for one dish that has customers seated: the tables that the others open."""
+    opened = 0
+    while True:
+        with np.errstate(over="ignore"):
+            keys = key + np.arange(step, step + 512, dtype=np.uint64) * np.uint64(STEP)
+        draws = uniform(keys, 0).tolist()
+        for skip, keep in zip(draws[::2], draws[1::2], strict=True):
+            chance = max(weight / (weight + seated - discount * (tables + opened)), 1e-300)
+            if chance < 1:
+                seated += math.log1p(-skip) / math.log1p(-chance) // 1
+            if seated >= customers:
+                return opened
+            opened += keep * chance < weight / (weight + seated - discount * (tables + opened))
+            seated += 1
+            if seated >= customers:
+                return opened
+        step += 512
+
+
 @dataclass
 class Spelling:
     """Probabilities of the next byte: one row for each pair of preceding bytes that has been seen."""
@@ -450,16 +476,16 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         discount = discount_of(total - several, twice)
         state, kept, unknown = fit(learned, pairs, distinct, discount, folder)
         known = state.select("key", "count", F.concat("chances", "tables").cast("array<float>").alias("values"))
-        found = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key").drop("key")
-        words = stored(found, f"{folder}/words")
-        for name in ("vocabulary", "repeated-pairs", f"state-{BURN_IN + SAMPLES - 1}"):
-            drop_own(docs.sparkSession, f"{folder}/{name}")
+        words = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key").drop("key")
     else:
         words, kept = each.where("false").withColumn("values", values), []
     place = lambda name: F.col(name).cast("long").alias("place")
     pair_counts = counted.where("slice IS NOT NULL").select(
         "slice", place("part"), F.lit(None).cast("long").alias("count"), values.alias("values"), F.col("counts").alias("totals"))
-    answers = words.select("slice", place("place"), "count", "values", F.lit(None).cast("binary").alias("totals")).unionByName(pair_counts)
+    answers = stored(words.select("slice", place("place"), "count", "values", F.lit(None).cast("binary").alias("totals")).unionByName(
+        pair_counts), f"{folder}/answers")
+    for name in ("vocabulary", "pair-counts", *(["repeated-pairs", f"state-{BURN_IN + SAMPLES - 1}"] if total else [])):
+        drop_own(docs.sparkSession, f"{folder}/{name}")
     numbers = [sweep.number for sweep in kept]
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
