@@ -16,22 +16,24 @@ Who sits where is sampled: in each sweep the customers of a dish are seated agai
 others.  Later sweeps' predictive probabilities are averaged.  Seats are drawn by hashes, so a
 sweep needs nothing but the counts, and a lost task gives the same seats when run again.
 
-Words, pairs of words and their counts are summed and looked up by Spark; in pairs, 64-bit hashes
-stand for the words.  A pair seen once has one table in every sweep, so sweeps read repeated
-pairs only; what these leave of a word's count are its single ones.  Only the counts of byte
-triples come to the driver, at most 257 to the third power of them, however large the corpus.
+Words and pairs of words are counted and looked up by Spark; in pairs, 64-bit hashes stand for
+the words.  Both are dealt into parts by hash, and a part's values travel as packed arrays.  Each
+part of the pairs asks the parts of the words for what it needs, seats its customers and sends
+back how many tables they took.  A pair seen once has one table in every sweep, so sweeps read
+repeated pairs only; what these leave of a word's count are its single ones.  Only the counts of
+byte triples come to the driver, at most 257 to the third power of them, however large the corpus.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,29 +47,51 @@ SEED = 11
 SYMBOLS = 257
 LETTER_DISCOUNT = 0.5
 CONCENTRATION = 1.0
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Pairs of words in the texts that are counted together.
 GROUP_PAIRS = 1 << 21
-#: Rows whose customers are seated in one go.
-SEATED_ROWS = 1 << 18
+#: Distinct words of all slices for each part of the vocabulary, which has fewer as slices share words.
+GROUP_WORDS = 1 << 18
+#: Customers of one dish that draw together, and the customers a table up to which all of them draw.
+DRAWN, DRAWN_A_TABLE = 1 << 16, 40
 #: Dishes up to which plain numbers are faster than arrays.
 FEW_DISHES = 40
 STEP = 0x9E3779B97F4A7C15
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Packed rows are read one by one, as a batch of them may not fit in memory, and shuffle files go once a job is done.
+PACKED_JOBS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.parquet.enableVectorizedReader": "false",
+               "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+#: A task's writer holds a few packed rows, not the hundred after which it would first look at their size.
+WRITTEN = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
+#: A part of the vocabulary as one row of packed columns; each word's symbols end with an end symbol.  ``chances`` are
+#: its probabilities without context after the last sweeps and ``tables`` those in its restaurant, a row for each sweep.
+#: ``asked`` are the places of the words that the parts of the pairs in ``askers`` want, those of each up to ``ends``.
+_PACKED = {"letters": np.uint16, "keys": np.uint64, "counts": np.int64, "customers": np.float64, "spelling": np.float64,
+           "chances": np.float64, "tables": np.float64, "askers": np.int64, "asked": np.int32, "ends": np.int64}
+_SUMS = ("once", "twice", "total", "known")
+_WORDS = ", ".join(["part long", *[f"{name} binary" for name in _PACKED], *[f"{name} double" for name in _SUMS]])
 _SLICE = ("doc_ids array<long>, learned array<boolean>, lengths array<int>, tokens binary, words array<binary>, "
           "counts array<long>")
 _SCORES = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written as Parquet and read back; Spark then drops the shuffle files that it was made from."""
-    spark, before = df.sparkSession, df.sparkSession.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, "true")
+@contextmanager
+def packed_jobs(spark: SparkSession) -> Iterator[None]:
+    """Run jobs over packed rows with the settings that these need."""
+    before = {name: spark.conf.get(name, None) for name in PACKED_JOBS}
+    for name, value in PACKED_JOBS.items():
+        spark.conf.set(name, value)
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        yield
     finally:
-        spark.conf.set(DROP_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet and read back; Spark then drops the shuffle files that it was made from."""
+    with packed_jobs(df.sparkSession):
+        df.write.options(compression="zstd", **WRITTEN).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def drop_own(spark: SparkSession, path: str) -> None:
@@ -101,7 +125,7 @@ def tokenize(docs: DataFrame, learn: Column, doc_id: str, text: str) -> DataFram
             number = lambda values, kind: _whole(pa.array(values.astype(kind)))
             yield pa.RecordBatch.from_arrays([
                 _whole(part.column(0)), _whole(part.column(1)), number(lengths, np.int32),
-                pa.array([tokens.astype("<i4").tobytes()], pa.binary()), _whole(distinct),
+                pa.array([pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True)], pa.binary()), _whole(distinct),
                 number(np.bincount(tokens[taught], minlength=len(distinct)), np.int64)], names=names)
 
     return plain.mapInArrow(run, _SLICE).withColumn("slice", F.monotonically_increasing_id())
@@ -112,28 +136,17 @@ def _whole(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def pairs_in(tokens: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pairs_in(packed: bytes, lengths: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A slice's distinct pairs of words, as the words before and the words after, and the pair of each token."""
+    tokens = np.frombuffer(pa.decompress(packed, 4 * int(lengths.sum()), "zstd"), "<i4")
     before = np.concatenate(([words - 1], tokens[:-1]))
     pairs, which = np.unique(before * np.int64(words) + tokens, return_inverse=True)
     return pairs // words, pairs % words, which
 
 
-def in_large_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SEATED_ROWS``, as seating takes as many steps for few words as for many."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= SEATED_ROWS:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
-def word_keys(words: pa.Array) -> np.ndarray:
-    """The words' 64-bit hashes, as ``xxhash64`` gives them in Spark."""
-    return np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64)
+def word_keys() -> Column:
+    """The 64-bit hashes of a slice's words."""
+    return F.transform("words", lambda word: F.xxhash64(word)).alias("keys")
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -143,15 +156,17 @@ def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def in_groups(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts a slice's pairs into their groups, and where each group starts and ends in it."""
-    group = (keys >> np.uint64(20)) % np.uint64(groups)
+    """The order that puts hashes into their groups, and where each group starts and ends in it."""
+    group = ((keys >> np.uint64(20)) % np.uint64(groups)).astype(np.min_scalar_type(groups))
     order = np.argsort(group, kind="stable")
-    return order, np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
+    return order, np.searchsorted(group[order], np.arange(groups + 1, dtype=group.dtype))
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Binary rows that hold the 8-byte values between the bounds."""
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int64)), pa.py_buffer(values)]).cast(pa.binary())
+    """Binary rows that hold the values between the bounds."""
+    values = np.ascontiguousarray(values)
+    places = (bounds * (values.strides[0] if len(values) else 0)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(places), pa.py_buffer(values)]).cast(pa.binary())
 
 
 def _unpacked(rows: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
@@ -161,39 +176,42 @@ def _unpacked(rows: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
 def count_pairs(slices: DataFrame, groups: int) -> DataFrame:
     """How often each pair of words was learned, in two kinds of rows with values packed into binary columns.
 
-    Rows with a ``slice`` hold the ``counts`` of its pairs in one ``part``, in the order of ``in_groups``.  The
-    others hold all pairs of a part that were learned more than once: ``contexts``, ``followers`` and ``counts``.
+    Rows without a ``slice`` hold all pairs of a part that were learned more than once: ``contexts``, ``followers``
+    and ``counts``.  The others hold the ``places`` of a slice's pairs in one ``part``, in the order of ``in_groups``:
+    0 for a pair not learned, 1 for one learned once, and from 2 on the repeated ones.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                words, learned, lengths = (batch.column(name)[i].values for name in ("words", "learned", "lengths"))
-                contexts, followers, which = pairs_in(np.frombuffer(batch.column("tokens")[i].as_buffer(), "<i4"), len(words))
-                taught = np.repeat(learned.to_numpy(zero_copy_only=False), lengths.to_numpy())
-                counts, keys = np.bincount(which[taught], minlength=len(contexts)), word_keys(words)
+                keys, learned, lengths = (batch.column(name)[i].values.to_numpy(zero_copy_only=False) for name in ("keys", "learned", "lengths"))
+                keys = keys.view(np.uint64)
+                contexts, followers, which = pairs_in(batch.column("tokens")[i].as_buffer(), lengths, len(keys))
+                taught = np.repeat(learned, lengths)
+                counts = np.bincount(which[taught], minlength=len(contexts)).astype(np.int32)
+                del which, taught
                 context, word = keys[contexts], keys[followers]
                 order, bounds = in_groups(pair_keys(context, word), groups)
                 rows = pa.RecordBatch.from_arrays([
                     pa.array(np.full(groups, batch.column("slice")[i].as_py())), pa.array(np.arange(groups)), _packed(context[order], bounds),
-                    _packed(word[order], bounds), _packed(counts.astype(np.int64)[order], bounds)],
-                    names=["slice", "part", "contexts", "followers", "counts"])
+                    _packed(word[order], bounds), _packed(counts[order], bounds)], names=["slice", "part", "contexts", "followers", "counts"])
                 yield rows.filter(pa.array(np.diff(bounds) > 0))
 
     def count(rows: pa.Table) -> pa.Table:
         context, word = (_unpacked(rows[name], np.uint64) for name in ("contexts", "followers"))
         _, first, which = np.unique(pair_keys(context, word), return_index=True, return_inverse=True)
-        totals = np.bincount(which, _unpacked(rows["counts"])).astype(np.int64)
-        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(rows["counts"]).to_numpy() // 8)))
+        totals = np.bincount(which, _unpacked(rows["counts"], np.int32)).astype(np.int64)
+        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(rows["counts"]).to_numpy() // 4)))
         again = totals > 1
+        places = np.where(again, np.cumsum(again) + 1, totals).astype(np.int32)
         last = lambda values: pa.array([None] * len(rows) + [values.tobytes()], pa.binary())
-        counts = pa.concat_arrays([_packed(totals[which], bounds), pa.array([totals[again].tobytes()], pa.binary())])
         return pa.table([pa.array([*rows["slice"].to_pylist(), None], pa.int64()), pa.array([rows["part"][0].as_py()] * (len(rows) + 1), pa.int64()),
-                         last(context[first[again]]), last(word[first[again]]), counts],
-                        names=["slice", "part", "contexts", "followers", "counts"])
+                         last(context[first[again]]), last(word[first[again]]), last(totals[again]),
+                         pa.concat_arrays([_packed(places[which], bounds), pa.nulls(1, pa.binary())])],
+                        names=["slice", "part", "contexts", "followers", "counts", "places"])
 
     schema = "slice long, part long, contexts binary, followers binary, counts binary"
-    dealt = slices.select("slice", "words", "learned", "lengths", "tokens").mapInArrow(deal, schema)
-    return dealt.groupBy("part").applyInArrow(count, schema)
+    dealt = slices.select("slice", word_keys(), "learned", "lengths", "tokens").mapInArrow(deal, schema)
+    return dealt.groupBy("part").applyInArrow(count, f"{schema}, places binary")
 
 
 def repeated_pairs(counted: DataFrame) -> DataFrame:
@@ -207,6 +225,14 @@ def repeated_pairs(counted: DataFrame) -> DataFrame:
     return counted.where("slice IS NULL").select("contexts", "followers", "counts").mapInArrow(run, "context long, word long, count long")
 
 
+def questions(asker: int, keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The words that ``asker`` wants to know about, a row for each part of the vocabulary that has some."""
+    order, bounds = in_groups(keys, parts)
+    rows = pa.RecordBatch.from_arrays([pa.array(np.full(parts, asker)), pa.array(np.arange(parts)), _packed(keys[order], bounds)],
+                                      names=["asker", "part", "wanted"])
+    return rows.filter(pa.array(np.diff(bounds) > 0))
+
+
 def uniform(keys: np.ndarray, step: int) -> np.ndarray:
     """A number in [0, 1) for each key and step, by a mixing hash."""
     with np.errstate(over="ignore"):
@@ -226,7 +252,14 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndar
     """
     tables = (customers > 0).astype(np.float64)
     seated = tables.copy()
-    going, step = np.flatnonzero(customers > 1), sweep << 40
+    large = np.flatnonzero(customers > 512)  # those with many tables for their customers leave few to skip
+    weight = np.maximum(pull[large], 1e-300)
+    busy = large[weight * np.log1p(customers[large] / weight) * DRAWN_A_TABLE > customers[large]]
+    for i in busy.tolist():
+        tables[i] = drawn_tables(int(customers[i]), float(pull[i]), discount, keys[i], sweep << 40)
+    left = customers > 1
+    left[busy] = False
+    going, step = np.flatnonzero(left), sweep << 40
     while len(going) > FEW_DISHES:
         weight, key, there = pull[going], keys[going], tables[going]
         chance = np.maximum(weight / (weight + seated[going] - discount * there), 1e-300)
@@ -241,6 +274,26 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndar
     return tables
 
 
+def drawn_tables(customers: int, weight: float, discount: float, key: np.uint64, step: int) -> int:
+    """The tables of one dish if each customer draws.
+
+    Who opens a table depends on the tables opened before, so the draws are judged again until nothing changes.
+    """
+    tables = 1
+    for start in range(1, customers, DRAWN):
+        seated = np.arange(start, min(start + DRAWN, customers))
+        with np.errstate(over="ignore"):
+            draws = uniform(key + seated.astype(np.uint64) * np.uint64(STEP), step)
+        opens, before = None, np.full(len(seated), tables)
+        while True:
+            now = draws * (weight + seated - discount * before) < weight
+            if opens is not None and (now == opens).all():
+                break
+            opens, before = now, tables + np.cumsum(now) - now
+        tables += int(opens.sum())
+    return tables
+
+
 def more_tables(customers: float, weight: float, discount: float, key: np.uint64, seated: float, tables: float, step: int) -> int:
     """The same for one dish that has customers seated: the tables that the others open."""
     opened = 0
@@ -274,15 +327,19 @@ class Spelling:
         return np.add.reduceat(steps, np.concatenate(([0], ends[:-1]))) if len(ends) else np.empty(0)
 
 
-def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words' bytes with an end symbol after each, and where each word's end symbol is passed."""
-    sizes = pc.binary_length(words).to_numpy().astype(np.int64)
-    ends = np.cumsum(sizes + 1)
-    data = np.full(ends[-1] if len(ends) else 0, SYMBOLS - 1, np.int64)
+def spelled(words: pa.ChunkedArray) -> np.ndarray:
+    """All words' bytes with an end symbol after each."""
+    ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
+    data = np.full(ends[-1] if len(ends) else 0, SYMBOLS - 1, np.uint16)
     inside = np.ones(len(data), bool)
     inside[ends - 1] = False
     data[inside] = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-    return data, ends
+    return data
+
+
+def with_ends(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spelled words, and where each one's end symbol is passed."""
+    return letters.astype(np.int64), np.flatnonzero(letters == SYMBOLS - 1) + 1
 
 
 def contexts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -293,6 +350,16 @@ def contexts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return two * SYMBOLS + one
 
 
+def letter_customers(before: np.ndarray, data: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct triples of two symbols ``before`` and the one after them, and the customers sent to each."""
+    seen = np.flatnonzero(np.bincount(before, minlength=SYMBOLS**2))
+    place = np.zeros(SYMBOLS**2, np.int64)
+    place[seen] = np.arange(len(seen))
+    sums = np.bincount(place[before] * SYMBOLS + data, sent, len(seen) * SYMBOLS)
+    some = np.flatnonzero(sums)
+    return seen[some // SYMBOLS] * SYMBOLS + some % SYMBOLS, sums[some]
+
+
 class Letters:
     """The letter restaurants: what they have learned and how their customers sit."""
 
@@ -335,20 +402,9 @@ class Letters:
         return found
 
 
-@dataclass
-class Sweep:
-    """What one sweep's probabilities follow from: the spelling and the number of tables before and after it."""
-
-    number: int
-    spelling: Spelling | None
-    before: float
-    tables: float = 0.0
-    after: Spelling | None = None
-
-
-def word_tables(keys: np.ndarray, counts: np.ndarray, log_spelling: np.ndarray, discount: float, sweep: Sweep) -> np.ndarray:
-    """Tables of each word in the top restaurant in this sweep."""
-    return seat(counts, (CONCENTRATION + discount * sweep.before) * np.exp(log_spelling), discount, keys, sweep.number)
+def word_tables(words: dict[str, np.ndarray], discount: float, before: float, sweep: int) -> np.ndarray:
+    """Tables of each word in the top restaurant in this sweep, which had ``before`` tables."""
+    return seat(words["customers"], (CONCENTRATION + discount * before) * np.exp(words["spelling"]), discount, words["keys"], sweep)
 
 
 def pair_tables(keys: np.ndarray, counts: np.ndarray, chances: np.ndarray, tables: np.ndarray, discount: float, sweep: int) -> np.ndarray:
@@ -364,93 +420,188 @@ def discount_of(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
-def with_state(pairs: DataFrame, state: DataFrame, chances: Column, tables: Column) -> DataFrame:
-    """``pairs`` with what the state says of the word, and of the word before it as a restaurant."""
-    words = state.select(F.col("key").alias("word"), chances.alias("chances"))
-    contexts = state.select(F.col("key").alias("context"), tables.alias("tables"))
-    return pairs.join(words, "word").join(contexts, "context")
+def packed_words(part: int, words: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """The row of one part of the vocabulary, with sums over its words."""
+    customers = words["customers"]
+    sums = [(customers == 1).sum(), (customers == 2).sum(), customers.sum(), words["chances"][-1].sum()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part]), *[pa.array([words[name].astype(kind, copy=False).tobytes()], pa.binary()) for name, kind in _PACKED.items()],
+         *[pa.array([float(value)]) for value in sums]], names=["part", *_PACKED, *_SUMS])
 
 
-def _rows(values: pa.Array) -> np.ndarray:
-    """A column of lists with one length as a matrix."""
-    return values.flatten().to_numpy().reshape(len(values), -1)
+def unpacked_words(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """The parts of the vocabulary in the rows, ``chances`` and ``tables`` with a row for each sweep."""
+    for i in range(len(rows)):
+        words = {name: np.frombuffer(rows[name][i].as_buffer(), kind) for name, kind in _PACKED.items()}
+        for name in ("chances", "tables"):
+            words[name] = words[name].reshape(-1, len(words["keys"]))
+        yield rows["part"][i].as_py(), words
 
 
-def fit(learned: DataFrame, pairs: DataFrame, distinct: int, pair_discount: float, folder: str) -> tuple[DataFrame, list[Sweep], list[float]]:
-    """The state of the words after each sweep, the sweeps to average, and a new word's probability in each of these.
+def vocabulary(learned: DataFrame, counted: DataFrame, distinct: int, parts: int) -> DataFrame:
+    """The parts of the vocabulary before the first sweep, from a table of ``word, key, count`` with counts above 0."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield questions(row["part"], np.unique(np.frombuffer(row["followers"] + row["contexts"], np.uint64)), parts)
+
+    def pack(rows: pa.Table, asks: pa.Table) -> pa.Table:
+        order = np.argsort(rows["key"].to_numpy().view(np.uint64))
+        rows, asks = rows.take(order), asks.sort_by("asker")
+        keys, counts = rows["key"].to_numpy().view(np.uint64), rows["count"].to_numpy()
+        nothing = np.zeros((1, len(keys)))
+        return pa.Table.from_batches([packed_words(rows["part"][0].as_py(), {
+            "letters": spelled(rows["word"]), "keys": keys, "counts": counts, "customers": counts,
+            "spelling": np.full(len(keys), -np.log(distinct)), "chances": nothing, "tables": nothing, "askers": asks["asker"].to_numpy(),
+            "asked": np.searchsorted(keys, _unpacked(asks["wanted"], np.uint64)), "ends": np.cumsum(pc.binary_length(asks["wanted"]).to_numpy() // 8)})])
+
+    asks = counted.where("slice IS NULL").select("part", "contexts", "followers").mapInArrow(ask, "asker long, part long, wanted binary")
+    dealt = learned.withColumn("part", F.shiftrightunsigned("key", 20) % parts)
+    return dealt.groupBy("part").cogroup(asks.groupBy("part")).applyInArrow(pack, _WORDS)
+
+
+def answers(words: DataFrame, sweeps: int) -> DataFrame:
+    """What each part of the pairs asked for: its words' chances and tables after the last sweeps."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, found in unpacked_words(batch):
+                values = np.concatenate([found["chances"][-sweeps:], found["tables"][-sweeps:]]).T[found["asked"]]
+                askers = pa.array(found["askers"])
+                yield pa.RecordBatch.from_arrays([askers, pa.array(np.full(len(askers), part)), _packed(values, np.concatenate(([0], found["ends"])))],
+                                                 names=["asker", "from", "values"])
 
-    ``learned`` is a stored table of ``key, word, count`` with counts above 0 and ``pairs`` one of ``context,
-    word, count`` with counts above 1.  The state is ``key, count, chances, tables``: before the first sweep to
-    average and after each, the word's probability without context and the number of tables in its restaurant.
+    return words.mapInArrow(run, "asker long, from long, values binary")
+
+
+@dataclass
+class Pairs:
+    """The repeated pairs in one part, with the chances of their words and the tables after the words before them."""
+
+    keys: np.ndarray  # of the distinct words in them
+    which: np.ndarray  # the followers' places in these, then those of the contexts
+    hashes: np.ndarray
+    counts: np.ndarray
+    chances: np.ndarray  # a column for each sweep
+    tables: np.ndarray
+
+    @classmethod
+    def read(cls, rows: pa.Table, found: pa.Table, parts: int, sweeps: int) -> Pairs:
+        rows = rows.filter(pc.is_valid(rows["contexts"]))
+        contexts, followers = (_unpacked(rows[name], np.uint64) for name in ("contexts", "followers"))
+        keys, which = np.unique(np.concatenate([followers, contexts]), return_inverse=True)
+        values = np.empty((len(keys), 2 * sweeps))
+        values[in_groups(keys, parts)[0]] = _unpacked(found.sort_by("from")["values"], np.float64).reshape(-1, 2 * sweeps)
+        n = len(contexts)
+        return cls(keys, which, pair_keys(contexts, followers), _unpacked(rows["counts"]), values[which[:n], :sweeps], values[which[n:], sweeps:])
+
+    def seated(self, column: int, discount: float, sweep: int) -> np.ndarray:
+        """The tables of each pair in this sweep."""
+        return pair_tables(self.hashes, self.counts, self.chances[:, column], self.tables[:, column], discount, sweep)
+
+
+def fit(words: DataFrame, counted: DataFrame, distinct: int, parts: int, pair_discount: float, folder: str) -> tuple[DataFrame, list[float]]:
+    """The vocabulary after the last sweep, and a new word's probability in each of the sweeps to average.
+
+    The vocabulary then holds ``chances`` and ``tables`` from before the first sweep to average and after each.
     Each sweep's tables are written below ``folder`` and removed once the next ones are there.
     """
-    letters, spelling, before, kept, unknown = Letters(), None, float(distinct), [], []
-    nothing = F.array(F.lit(0.0))
-    state = learned.select("key", "count", nothing.alias("chances"), nothing.alias("tables"))
+    letters, before, unknown = Letters(), float(distinct), []
+    repeated = counted.where("slice IS NULL").select("part", "contexts", "followers", "counts")
     for number in range(BURN_IN + SAMPLES):
-        sweep = Sweep(number, spelling, before)
-
-        def sit(batches: Iterator[pa.RecordBatch], number: int = number) -> Iterator[pa.RecordBatch]:
-            for batch in in_large_batches(batches):
-                word, context, counts, chances, tables = (batch.column(name).to_numpy() for name in ("word", "context", "count", "chances", "tables"))
-                taken = pair_tables(pair_keys(context.view(np.uint64), word.view(np.uint64)), counts, chances, tables, pair_discount, number)
-                keys, which = np.unique(np.concatenate([word, context]), return_inverse=True)
-                fewer = taken - counts  # tables than customers; all others of a word sit alone
-                sums = [np.bincount(part, fewer, len(keys)) for part in (which[:len(taken)], which[len(taken):])]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, sums)], names=["key", "customers", "opened"])
-
-        seats = with_state(pairs, state, F.element_at("chances", -1), F.element_at("tables", -1)).mapInArrow(
-            sit, "key long, customers double, opened double").groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("opened").alias("opened"))
-        recent = lambda name, n=max(1, number - BURN_IN + 1): F.slice(name, -n, n)
-        sitting = lambda name: F.col("count") + F.coalesce(name, F.lit(0.0))
-        guests = stored(learned.select("key", "word").join(state, "key").join(seats, "key", "left").select(
-            "word", sitting("customers").alias("customers"), "key", "count", recent("chances").alias("chances"),
-            F.concat(recent("tables"), F.array(sitting("opened"))).alias("tables")), f"{folder}/guests-{number}")
+        recent = max(1, number - BURN_IN + 1)
+
+        def sit(rows: pa.Table, found: pa.Table) -> pa.Table:
+            pairs = Pairs.read(rows, found, parts, 1)
+            fewer = pairs.seated(0, pair_discount, number) - pairs.counts  # tables than customers; all others of a word sit alone
+            n = len(fewer)
+            sums = np.column_stack([np.bincount(part, fewer, len(pairs.keys)) for part in (pairs.which[:n], pairs.which[n:])])
+            order, bounds = in_groups(pairs.keys, parts)
+            return pa.table([pa.array(np.full(parts, rows["part"][0].as_py())), pa.array(np.arange(parts)), _packed(sums[order], bounds)],
+                            names=["asker", "part", "sums"]).filter(pa.array(np.diff(bounds) > 0))
+
+        def arrive(rows: pa.Table, seats: pa.Table) -> pa.Table:
+            (part, found), = unpacked_words(rows)
+            sums = _unpacked(seats.sort_by("asker")["sums"], np.float64).reshape(-1, 2)
+            customers, opened = (found["counts"] + np.bincount(found["asked"], sums[:, i], len(found["keys"])) for i in (0, 1))
+            return pa.Table.from_batches([packed_words(part, found | {
+                "customers": customers, "tables": np.vstack([found["tables"][-recent:], opened])})])
+
+        seats = repeated.groupBy("part").cogroup(answers(words, 1).groupBy("asker")).applyInArrow(sit, "asker long, part long, sums binary")
+        guests = stored(words.groupBy("part").cogroup(seats.groupBy("part")).applyInArrow(arrive, _WORDS), f"{folder}/guests-{number}")
+        once, twice, total = guests.agg(F.sum("once"), F.sum("twice"), F.sum("total")).first()
         if not number:
-            discount = discount_of(*guests.agg(*[F.count_if(F.col("customers") == n) for n in (1, 2)]).first())
-        total = guests.agg(F.sum("customers")).first()[0]
-
-        def send(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep, discount: float = discount) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(SYMBOLS**3)
-            for batch in in_large_batches(batches):
-                data, ends = spelled(batch.column(0))
-                counts, keys = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
-                at = sweep.spelling.log_probability(data, ends) if sweep.spelling else np.full(len(ends), -np.log(distinct))
-                sent = word_tables(keys, counts, at, discount, sweep)
-                triples = contexts(data, ends) * SYMBOLS + data
-                some, which = np.unique(triples, return_inverse=True)
-                sums[some] += np.bincount(which, np.repeat(sent, np.diff(ends, prepend=0)))
-            some = np.flatnonzero(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], names=["triple", "customers"])
-
-        rows = guests.select("word", "customers", "key").mapInArrow(send, "triple long, customers double")
-        found = rows.groupBy("triple").agg(F.sum("customers").alias("customers")).orderBy("triple").toArrow()  # at most SYMBOLS**3 rows
+            discount = discount_of(once, twice)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            triples, sums = np.empty(0, np.int64), np.empty(0)
+            for batch in batches:
+                for _, found in unpacked_words(batch):
+                    data, ends = with_ends(found["letters"])
+                    sent = np.repeat(word_tables(found, discount, before, number), np.diff(ends, prepend=0))
+                    some, customers = letter_customers(contexts(data, ends), data, sent)
+                    triples, which = np.unique(np.concatenate([triples, some]), return_inverse=True)
+                    sums = np.bincount(which, np.concatenate([sums, customers]))
+            yield pa.RecordBatch.from_arrays([pa.array(triples), pa.array(sums)], names=["triple", "customers"])
+
+        rows = guests.mapInArrow(send, "triple long, customers double")
+        with packed_jobs(counted.sparkSession):
+            found = rows.groupBy("triple").agg(F.sum("customers").alias("customers")).orderBy("triple").toArrow()  # at most SYMBOLS**3 rows
         triples, customers = found["triple"].to_numpy(), found["customers"].to_numpy()
-        sweep.tables = before = float(customers[triples % SYMBOLS == SYMBOLS - 1].sum())  # each table's word ends once
-        sweep.after = spelling = letters.sweep(triples // SYMBOLS, triples % SYMBOLS, customers, number)
-
-        def price(batches: Iterator[pa.RecordBatch], sweep: Sweep = sweep, discount: float = discount, total: float = total) -> Iterator[pa.RecordBatch]:
-            for batch in in_large_batches(batches):
-                data, ends = spelled(batch.column(0))
-                counts, keys = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
-                at = sweep.spelling.log_probability(data, ends) if sweep.spelling else np.full(len(ends), -np.log(distinct))
-                new = (CONCENTRATION + discount * sweep.tables) * np.exp(sweep.after.log_probability(data, ends))
-                chance = (counts - discount * word_tables(keys, counts, at, discount, sweep) + new) / (CONCENTRATION + total)
-                chances = np.column_stack((_rows(batch.column(4)), chance))
-                offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * chances.shape[1])
-                yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.ListArray.from_arrays(offsets, pa.array(chances.ravel())),
-                                                  batch.column(5)], names=["key", "count", "chances", "tables"])
-
-        state = stored(guests.mapInArrow(price, "key long, count long, chances array<double>, tables array<double>"), f"{folder}/state-{number}")
-        drop_own(learned.sparkSession, f"{folder}/guests-{number}")
-        if number:
-            drop_own(learned.sparkSession, f"{folder}/state-{number - 1}")
+        tables = float(customers[triples % SYMBOLS == SYMBOLS - 1].sum())  # each table's word ends once
+        spelling = letters.sweep(triples // SYMBOLS, triples % SYMBOLS, customers, number)
+
+        def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, found in unpacked_words(batch):
+                    after = spelling.log_probability(*with_ends(found["letters"]))
+                    new = (CONCENTRATION + discount * tables) * np.exp(after)
+                    chance = (found["customers"] - discount * word_tables(found, discount, before, number) + new) / (CONCENTRATION + total)
+                    yield packed_words(part, found | {"spelling": after, "chances": np.vstack([found["chances"][-recent:], chance])})
+
+        words, before = stored(guests.mapInArrow(price, _WORDS), f"{folder}/words-{number}"), tables
+        drop_own(counted.sparkSession, f"{folder}/guests-{number}")
+        drop_own(counted.sparkSession, f"{folder}/words-{number - 1}" if number else f"{folder}/vocabulary")
         if number >= BURN_IN:
-            kept.append(sweep)
             # What the known words leave of one is that of all others.
-            known = state.agg(F.sum(F.element_at("chances", -1))).first()[0]
-            unknown.append(max(1 - known, 0.0))
-    return state, kept, unknown
+            unknown.append(max(1 - words.agg(F.sum("known")).first()[0], 0.0))
+    return words, unknown
+
+
+def word_values(slices: DataFrame, words: DataFrame, parts: int, unknown: list[float]) -> DataFrame:
+    """For the words of each slice, in the order of ``in_groups``, their counts and the chances and tables after each sweep to average."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                yield questions(batch.column(0)[i].as_py(), batch.column(1)[i].values.to_numpy().view(np.uint64), parts)
+
+    def tell(rows: pa.Table, asks: pa.Table) -> pa.Table:
+        keys, counts = np.empty(0, np.uint64), np.zeros(1, np.int64)
+        values = np.array([[*unknown, *[0.0] * SAMPLES]], np.float32)  # the last row is that of words not learned
+        for _, found in unpacked_words(rows):
+            keys, counts = found["keys"], np.append(found["counts"], 0)
+            values = np.concatenate([np.concatenate([found["chances"][-SAMPLES:], found["tables"][-SAMPLES:]]).T.astype(np.float32), values])
+        wanted, bounds = _unpacked(asks["wanted"], np.uint64), np.concatenate(([0], np.cumsum(pc.binary_length(asks["wanted"]).to_numpy() // 8)))
+        place = np.searchsorted(keys, wanted)
+        place[np.append(keys, np.uint64(0))[place] != wanted] = len(keys)
+        return pa.table([asks["asker"], asks["part"], _packed(values[place], bounds), _packed(counts[place], bounds)],
+                        names=["slice", "part", "values", "counts"])
+
+    asks = slices.select("slice", word_keys()).mapInArrow(ask, "asker long, part long, wanted binary")
+    return words.groupBy("part").cogroup(asks.groupBy("part")).applyInArrow(tell, "slice long, part long, values binary, counts binary")
+
+
+def pair_masses(counted: DataFrame, words: DataFrame, parts: int, discount: float) -> DataFrame:
+    """For the pairs of each slice, in the order of ``in_groups``, the customers that their discounted tables leave, on average."""
+    def weigh(rows: pa.Table, found: pa.Table) -> pa.Table:
+        pairs = Pairs.read(rows, found, parts, SAMPLES + 1)
+        taken = sum(pairs.seated(i, discount, BURN_IN + i) for i in range(SAMPLES)) / SAMPLES
+        mass = np.concatenate([[0, 1 - discount], pairs.counts - discount * taken]).astype(np.float32)
+        rows = rows.filter(pc.is_valid(rows["places"]))
+        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(rows["places"]).to_numpy() // 4)))
+        return pa.table([rows["slice"], rows["part"], _packed(mass[_unpacked(rows["places"], np.int32)], bounds)], names=["slice", "part", "mass"])
+
+    found = answers(words, SAMPLES + 1)
+    return counted.groupBy("part").cogroup(found.groupBy("asker")).applyInArrow(weigh, "slice long, part long, mass binary")
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -460,66 +611,58 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     probabilities of the whole text, ``base_score`` by counts with one added.  A document's end counts as a
     token.  Null text counts as empty.  With nothing to learn from, every text has probability one.
     """
-    folder = work_dir(docs.sparkSession, "language-model")
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "language-model")
     slices = stored(tokenize(docs, learn, doc_id, text), f"{folder}/slices")
-    each = slices.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")).select(
-        "slice", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
-    learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), f"{folder}/vocabulary")
+    each = slices.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).select(
+        F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
+    learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), f"{folder}/learned")
     total, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    groups = 1 + slices.agg(F.coalesce(F.sum(F.octet_length("tokens").cast("long")), F.lit(0))).first()[0] // (4 * GROUP_PAIRS)
-    counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts")
-    unknown, discount = [1.0] * SAMPLES, 0.0
-    values = F.array().cast("array<float>")
+    size = lambda value: F.coalesce(F.sum(value.cast("long")), F.lit(0))
+    with packed_jobs(spark):
+        tokens, entries = slices.agg(size(F.aggregate("lengths", F.lit(0), lambda a, b: a + b)), size(F.size("words"))).first()
+    groups, parts, discount = 1 + tokens // GROUP_PAIRS, 1 + entries // GROUP_WORDS, 0.0
     if total:
-        pairs = stored(repeated_pairs(counted), f"{folder}/repeated-pairs")
-        several, twice = pairs.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 2)).first()
+        counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts")
+        with packed_jobs(spark):
+            several, twice = repeated_pairs(counted).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 2)).first()
         discount = discount_of(total - several, twice)
-        state, kept, unknown = fit(learned, pairs, distinct, discount, folder)
-        known = state.select("key", "count", F.concat("chances", "tables").cast("array<float>").alias("values"))
-        words = each.select("slice", "place", F.xxhash64("word").alias("key")).join(known, "key").drop("key")
-    else:
-        words, kept = each.where("false").withColumn("values", values), []
-    place = lambda name: F.col(name).cast("long").alias("place")
-    pair_counts = counted.where("slice IS NOT NULL").select(
-        "slice", place("part"), F.lit(None).cast("long").alias("count"), values.alias("values"), F.col("counts").alias("totals"))
-    answers = stored(words.select("slice", place("place"), "count", "values", F.lit(None).cast("binary").alias("totals")).unionByName(
-        pair_counts), f"{folder}/answers")
-    for name in ("vocabulary", "pair-counts", *(["repeated-pairs", f"state-{BURN_IN + SAMPLES - 1}"] if total else [])):
-        drop_own(docs.sparkSession, f"{folder}/{name}")
-    numbers = [sweep.number for sweep in kept]
+        words = stored(vocabulary(learned, counted, distinct, parts), f"{folder}/vocabulary")
+        drop_own(spark, f"{folder}/learned")
+        words, unknown = fit(words, counted, distinct, parts, discount, folder)
+        masses = stored(pair_masses(counted, words, parts, discount), f"{folder}/masses")
+        drop_own(spark, f"{folder}/pair-counts")
+        values = stored(word_values(slices, words, parts, unknown), f"{folder}/values")
+        drop_own(spark, f"{folder}/words-{BURN_IN + SAMPLES - 1}")
+        found = values.unionByName(masses, allowMissingColumns=True)
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         column = lambda name: texts[name].combine_chunks().flatten()
-        lengths, keys = column("lengths").to_numpy(), word_keys(column("words"))
-        contexts, followers, tokens = pairs_in(np.frombuffer(texts["tokens"][0].as_buffer(), "<i4"), len(keys))
-        # For words: probabilities without context and tables after the word, before and after each sweep.
-        words, count = np.tile([0.0, *unknown, *[0.0] * (SAMPLES + 1)], (len(keys), 1)), np.zeros(len(keys), np.int64)
-        of_word = pc.is_null(found["totals"])
-        some = found.filter(of_word)
-        if len(some):
-            words[some["place"].to_numpy()] = _rows(some["values"].combine_chunks())
-            count[some["place"].to_numpy()] = some["count"].to_numpy()
-        chances, tables = words[:, :SAMPLES + 1], words[:, SAMPLES + 1:]
-        pairs = pair_keys(keys[contexts], keys[followers])
-        totals = np.zeros(len(pairs), np.int64)
-        totals[in_groups(pairs, groups)[0]] = _unpacked(found.filter(pc.invert(of_word)).sort_by("place")["totals"])
-        seen, guests = np.zeros(len(pairs)), CONCENTRATION + count[contexts]
-        if numbers:
-            taken = sum(pair_tables(pairs, totals, chances[followers, i], tables[contexts, i], discount, number)
-                        for i, number in enumerate(numbers)) / len(numbers)
-            seen = (totals - discount * taken) / guests
-        new = (CONCENTRATION + discount * tables[contexts, 1:]) / guests[:, None]
-        chance = seen + (chances[followers, 1:] * new).mean(axis=1)
-        known, score = count[followers], np.log10(np.maximum(chance, np.finfo(float).tiny))
-        base = np.log10((known + 1) / (total + distinct + 1))
-        row = np.repeat(np.arange(len(lengths)), lengths)
-        sums = [np.bincount(row, value[tokens], len(lengths)) for value in (known > 0, base, score)]
+        lengths, keys = column("lengths").to_numpy(), column("keys").to_numpy().view(np.uint64)
+        contexts, followers, tokens = pairs_in(texts["tokens"][0].as_buffer(), lengths, len(keys))
+        found, values, count = found.sort_by("part"), np.empty((len(keys), 2 * SAMPLES)), np.empty(len(keys), np.int64)
+        of_word = found.filter(pc.is_valid(found["values"]))
+        order = in_groups(keys, parts)[0]
+        values[order], count[order] = _unpacked(of_word["values"], np.float32).reshape(-1, 2 * SAMPLES), _unpacked(of_word["counts"])
+        chance, guests = np.empty(len(contexts)), CONCENTRATION + count[contexts]
+        chance[in_groups(pair_keys(keys[contexts], keys[followers]), groups)[0]] = _unpacked(found.filter(pc.is_valid(found["mass"]))["mass"], np.float32)
+        for i in range(SAMPLES):
+            chance += values[followers, i] * (CONCENTRATION + discount * values[contexts, SAMPLES + i]) / SAMPLES
+        score = np.log10(np.maximum(chance / guests, np.finfo(float).tiny))
+        base = np.log10((count + 1) / (total + distinct + 1))
+        row, after = np.repeat(np.arange(len(lengths)), lengths), followers[tokens]
+        sums = [np.bincount(row, value, len(lengths)) for value in ((count > 0)[after], base[after], score[tokens])]
         return pa.table([column("doc_ids"), column("learned"), pa.array(lengths.astype(np.int64)),
                          pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
                         names=[field.split(" ")[0] for field in _SCORES.split(", ")])
 
-    texts = slices.select(F.col("slice").alias("text_slice"), "words", "doc_ids", "learned", "lengths", "tokens")
-    scores = texts.groupBy("text_slice").cogroup(answers.groupBy("slice")).applyInArrow(add_up, _SCORES)
+    if total:
+        texts = slices.select(F.col("slice").alias("text_slice"), word_keys(), "doc_ids", "learned", "lengths", "tokens")
+        scores = stored(texts.groupBy("text_slice").cogroup(found.groupBy("slice")).applyInArrow(add_up, _SCORES), f"{folder}/scores")
+        for name in ("slices", "masses", "values"):
+            drop_own(spark, f"{folder}/{name}")
+    else:
+        scores = slices.select(F.explode(F.arrays_zip("doc_ids", "learned", "lengths")).alias("doc")).selectExpr(
+            "doc.doc_ids AS doc_id", "doc.learned", "CAST(doc.lengths AS long) AS n_tokens", "0L AS n_known", "0D AS base_score", "0D AS score")
     return scores.withColumn("train_tokens", F.lit(total).cast("long"))
 
 
