@@ -50,6 +50,8 @@ CONCENTRATION = 1.0
 SLICE_BYTES = 8 << 20
 #: Pairs of words in the texts that are counted together.
 GROUP_PAIRS = 1 << 21
+#: Turns in which texts meet their values, if there is more than one group: shuffle files then hold one turn's share.
+TURNS = 2
 #: Distinct words of all slices for each part of the vocabulary, which has fewer as slices share words.
 GROUP_WORDS = 1 << 18
 #: Customers of one dish that draw together, and the customers a table up to which all of them draw.
@@ -87,10 +89,10 @@ def packed_jobs(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """``df`` written as Parquet and read back; Spark then drops the shuffle files that it was made from."""
     with packed_jobs(df.sparkSession):
-        df.write.options(compression="zstd", **WRITTEN).parquet(path)
+        df.write.mode(mode).options(compression="zstd", **WRITTEN).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -460,12 +462,12 @@ def vocabulary(learned: DataFrame, counted: DataFrame, distinct: int, parts: int
     return dealt.groupBy("part").cogroup(asks.groupBy("part")).applyInArrow(pack, _WORDS)
 
 
-def answers(words: DataFrame, sweeps: int) -> DataFrame:
-    """What each part of the pairs asked for: its words' chances and tables after the last sweeps."""
+def answers(words: DataFrame, sweeps: slice) -> DataFrame:
+    """What each part of the pairs asked for: its words' chances and tables after these of the sweeps kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, found in unpacked_words(batch):
-                values = np.concatenate([found["chances"][-sweeps:], found["tables"][-sweeps:]]).T[found["asked"]]
+                values = np.concatenate([found["chances"][sweeps], found["tables"][sweeps]]).T[found["asked"]]
                 askers = pa.array(found["askers"])
                 yield pa.RecordBatch.from_arrays([askers, pa.array(np.full(len(askers), part)), _packed(values, np.concatenate(([0], found["ends"])))],
                                                  names=["asker", "from", "values"])
@@ -503,7 +505,8 @@ def fit(words: DataFrame, counted: DataFrame, distinct: int, parts: int, pair_di
     """The vocabulary after the last sweep, and a new word's probability in each of the sweeps to average.
 
     The vocabulary then holds ``chances`` and ``tables`` from before the first sweep to average and after each.
-    Each sweep's tables are written below ``folder`` and removed once the next ones are there.
+    Each sweep's tables are written below ``folder`` and removed once the next ones are there.  So are its seats, for
+    the pairs' shuffle files to be gone before those of the words are written.
     """
     letters, before, unknown = Letters(), float(distinct), []
     repeated = counted.where("slice IS NULL").select("part", "contexts", "followers", "counts")
@@ -526,8 +529,10 @@ def fit(words: DataFrame, counted: DataFrame, distinct: int, parts: int, pair_di
             return pa.Table.from_batches([packed_words(part, found | {
                 "customers": customers, "tables": np.vstack([found["tables"][-recent:], opened])})])
 
-        seats = repeated.groupBy("part").cogroup(answers(words, 1).groupBy("asker")).applyInArrow(sit, "asker long, part long, sums binary")
+        asked = answers(words, slice(-1, None)).groupBy("asker")
+        seats = stored(repeated.groupBy("part").cogroup(asked).applyInArrow(sit, "asker long, part long, sums binary"), f"{folder}/seats-{number}")
         guests = stored(words.groupBy("part").cogroup(seats.groupBy("part")).applyInArrow(arrive, _WORDS), f"{folder}/guests-{number}")
+        drop_own(counted.sparkSession, f"{folder}/seats-{number}")
         once, twice, total = guests.agg(F.sum("once"), F.sum("twice"), F.sum("total")).first()
         if not number:
             discount = discount_of(once, twice)
@@ -593,14 +598,14 @@ def word_values(slices: DataFrame, words: DataFrame, parts: int, unknown: list[f
 def pair_masses(counted: DataFrame, words: DataFrame, parts: int, discount: float) -> DataFrame:
     """For the pairs of each slice, in the order of ``in_groups``, the customers that their discounted tables leave, on average."""
     def weigh(rows: pa.Table, found: pa.Table) -> pa.Table:
-        pairs = Pairs.read(rows, found, parts, SAMPLES + 1)
+        pairs = Pairs.read(rows, found, parts, SAMPLES)
         taken = sum(pairs.seated(i, discount, BURN_IN + i) for i in range(SAMPLES)) / SAMPLES
         mass = np.concatenate([[0, 1 - discount], pairs.counts - discount * taken]).astype(np.float32)
         rows = rows.filter(pc.is_valid(rows["places"]))
         bounds = np.concatenate(([0], np.cumsum(pc.binary_length(rows["places"]).to_numpy() // 4)))
         return pa.table([rows["slice"], rows["part"], _packed(mass[_unpacked(rows["places"], np.int32)], bounds)], names=["slice", "part", "mass"])
 
-    found = answers(words, SAMPLES + 1)
+    found = answers(words, slice(SAMPLES))  # those before each sweep to average
     return counted.groupBy("part").cogroup(found.groupBy("asker")).applyInArrow(weigh, "slice long, part long, mass binary")
 
 
@@ -613,16 +618,18 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "language-model")
     slices = stored(tokenize(docs, learn, doc_id, text), f"{folder}/slices")
-    each = slices.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).select(
-        F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
-    learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), f"{folder}/learned")
-    total, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     size = lambda value: F.coalesce(F.sum(value.cast("long")), F.lit(0))
+    added = lambda name: F.aggregate(name, F.lit(0).cast("long"), lambda a, b: a + b)
     with packed_jobs(spark):
-        tokens, entries = slices.agg(size(F.aggregate("lengths", F.lit(0), lambda a, b: a + b)), size(F.size("words"))).first()
+        tokens, entries, total = slices.agg(size(added("lengths")), size(F.size("words")), size(added("counts"))).first()
     groups, parts, discount = 1 + tokens // GROUP_PAIRS, 1 + entries // GROUP_WORDS, 0.0
     if total:
+        # Counting pairs takes the most room, so the other tables are written after it.
         counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts")
+        each = slices.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).select(
+            F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
+        learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), f"{folder}/learned")
+        distinct = learned.count()
         with packed_jobs(spark):
             several, twice = repeated_pairs(counted).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 2)).first()
         discount = discount_of(total - several, twice)
@@ -656,8 +663,11 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
                         names=[field.split(" ")[0] for field in _SCORES.split(", ")])
 
     if total:
-        texts = slices.select(F.col("slice").alias("text_slice"), word_keys(), "doc_ids", "learned", "lengths", "tokens")
-        scores = stored(texts.groupBy("text_slice").cogroup(found.groupBy("slice")).applyInArrow(add_up, _SCORES), f"{folder}/scores")
+        turns = min(TURNS, groups)
+        for turn in range(turns):
+            now = F.pmod(F.xxhash64("slice"), F.lit(turns)) == turn
+            texts = slices.where(now).select(F.col("slice").alias("text_slice"), word_keys(), "doc_ids", "learned", "lengths", "tokens")
+            scores = stored(texts.groupBy("text_slice").cogroup(found.where(now).groupBy("slice")).applyInArrow(add_up, _SCORES), f"{folder}/scores", "append")
         for name in ("slices", "masses", "values"):
             drop_own(spark, f"{folder}/{name}")
     else:
