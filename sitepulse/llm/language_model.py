@@ -19,9 +19,11 @@ sweep needs nothing but the counts, and a lost task gives the same seats when ru
 Words and pairs of words are counted and looked up by Spark; in pairs, 64-bit hashes stand for
 the words.  Both are dealt into parts by hash, and a part's values travel as packed arrays.  Each
 part of the pairs asks the parts of the words for what it needs, seats its customers and sends
-back how many tables they took.  A pair seen once has one table in every sweep, so sweeps read
-repeated pairs only; what these leave of a word's count are its single ones.  Only the counts of
-byte triples come to the driver, at most 257 to the third power of them, however large the corpus.
+back how many tables they took.  Parts are stored in buckets and read where they lie, so only
+answers and seats are shuffled in a sweep.  A pair seen once has one table in every sweep, so
+sweeps read repeated pairs only; what these leave of a word's count are its single ones.  Only the
+counts of byte triples come to the driver, at most 257 to the third power of them, however large
+the corpus.
 """
 
 from __future__ import annotations
@@ -60,8 +62,12 @@ DRAWN, DRAWN_A_TABLE = 1 << 16, 40
 FEW_DISHES = 40
 STEP = 0x9E3779B97F4A7C15
 #: Packed rows are read one by one, as a batch of them may not fit in memory, and shuffle files go once a job is done.
+#: A task that writes buckets has read a single one and writes to the same, so its rows need no sorting before that.
 PACKED_JOBS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.parquet.enableVectorizedReader": "false",
-               "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+               "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20), "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+               "spark.sql.maxConcurrentOutputFileWriters": "1"}
+#: Parts that share a bucket, on average, and Spark's own limit on the buckets of a table.
+BUCKET_PARTS, MOST_BUCKETS = 3, 100_000
 #: A task's writer holds a few packed rows, not the hundred after which it would first look at their size.
 WRITTEN = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 #: A part of the vocabulary as one row of packed columns; each word's symbols end with an end symbol.  ``chances`` are
@@ -89,15 +95,39 @@ def packed_jobs(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def stored(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """``df`` written as Parquet and read back; Spark then drops the shuffle files that it was made from."""
+def bucketed_name(path: str) -> str:
+    """The catalog's name for the table with buckets at ``path``: its folder, which is new in each run, and its own name."""
+    return "spark_catalog.default." + "_".join(path.split("/")[-2:]).replace("-", "_")
+
+
+def stored(df: DataFrame, path: str, mode: str = "errorifexists", parts: int = 0) -> DataFrame:
+    """``df`` written as Parquet and read back; Spark then drops the shuffle files that it was made from.
+
+    With ``parts``, the number of parts in its column ``part``, it is stored in buckets by part.  Grouping it by part
+    then needs no shuffle.  Spark knows of buckets from its catalog only, which lists the table until ``drop_own``.
+    """
     with packed_jobs(df.sparkSession):
-        df.write.mode(mode).options(compression="zstd", **WRITTEN).parquet(path)
+        writer = df.write.mode(mode).options(compression="zstd", **WRITTEN)
+        if parts:
+            writer.bucketBy(buckets(parts), "part").saveAsTable(bucketed_name(path), format="parquet", path=path)
+            return df.sparkSession.table(bucketed_name(path))
+        writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def buckets(parts: int) -> int:
+    """The number of buckets that ``stored`` deals so many parts into."""
+    return min(1 + parts // BUCKET_PARTS, MOST_BUCKETS)
+
+
+def by_part(df: DataFrame, parts: int, tasks: int = 1) -> DataFrame:
+    """``df`` dealt out as the buckets of ``stored`` are, with so many ``tasks`` for each bucket."""
+    return df.repartition(tasks * buckets(parts), "part")
+
+
 def drop_own(spark: SparkSession, path: str) -> None:
     """Remove a table that this run wrote and no longer reads."""
+    spark.sql(f"DROP TABLE IF EXISTS {bucketed_name(path)}")
     table = spark._jvm.org.apache.hadoop.fs.Path(path)
     table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
 
@@ -213,7 +243,7 @@ def count_pairs(slices: DataFrame, groups: int) -> DataFrame:
 
     schema = "slice long, part long, contexts binary, followers binary, counts binary"
     dealt = slices.select("slice", word_keys(), "learned", "lengths", "tokens").mapInArrow(deal, schema)
-    return dealt.groupBy("part").applyInArrow(count, f"{schema}, places binary")
+    return by_part(dealt, groups, BUCKET_PARTS).groupBy("part").applyInArrow(count, f"{schema}, places binary")
 
 
 def repeated_pairs(counted: DataFrame) -> DataFrame:
@@ -459,7 +489,7 @@ def vocabulary(learned: DataFrame, counted: DataFrame, distinct: int, parts: int
 
     asks = counted.where("slice IS NULL").select("part", "contexts", "followers").mapInArrow(ask, "asker long, part long, wanted binary")
     dealt = learned.withColumn("part", F.shiftrightunsigned("key", 20) % parts)
-    return dealt.groupBy("part").cogroup(asks.groupBy("part")).applyInArrow(pack, _WORDS)
+    return by_part(dealt, parts).groupBy("part").cogroup(by_part(asks, parts).groupBy("part")).applyInArrow(pack, _WORDS)
 
 
 def answers(words: DataFrame, sweeps: slice) -> DataFrame:
@@ -531,7 +561,7 @@ def fit(words: DataFrame, counted: DataFrame, distinct: int, parts: int, pair_di
 
         asked = answers(words, slice(-1, None)).groupBy("asker")
         seats = stored(repeated.groupBy("part").cogroup(asked).applyInArrow(sit, "asker long, part long, sums binary"), f"{folder}/seats-{number}")
-        guests = stored(words.groupBy("part").cogroup(seats.groupBy("part")).applyInArrow(arrive, _WORDS), f"{folder}/guests-{number}")
+        guests = stored(words.groupBy("part").cogroup(seats.groupBy("part")).applyInArrow(arrive, _WORDS), f"{folder}/guests-{number}", "errorifexists", parts)
         drop_own(counted.sparkSession, f"{folder}/seats-{number}")
         once, twice, total = guests.agg(F.sum("once"), F.sum("twice"), F.sum("total")).first()
         if not number:
@@ -563,7 +593,7 @@ def fit(words: DataFrame, counted: DataFrame, distinct: int, parts: int, pair_di
                     chance = (found["customers"] - discount * word_tables(found, discount, before, number) + new) / (CONCENTRATION + total)
                     yield packed_words(part, found | {"spelling": after, "chances": np.vstack([found["chances"][-recent:], chance])})
 
-        words, before = stored(guests.mapInArrow(price, _WORDS), f"{folder}/words-{number}"), tables
+        words, before = stored(guests.mapInArrow(price, _WORDS), f"{folder}/words-{number}", "errorifexists", parts), tables
         drop_own(counted.sparkSession, f"{folder}/guests-{number}")
         drop_own(counted.sparkSession, f"{folder}/words-{number - 1}" if number else f"{folder}/vocabulary")
         if number >= BURN_IN:
@@ -625,7 +655,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     groups, parts, discount = 1 + tokens // GROUP_PAIRS, 1 + entries // GROUP_WORDS, 0.0
     if total:
         # Counting pairs takes the most room, so the other tables are written after it.
-        counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts")
+        counted = stored(count_pairs(slices, groups), f"{folder}/pair-counts", "errorifexists", groups)
         each = slices.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).select(
             F.col("entry.words").alias("word"), F.col("entry.counts").alias("count"))
         learned = stored(each.where("count > 0").groupBy("word").agg(F.sum("count").alias("count")).withColumn("key", F.xxhash64("word")), f"{folder}/learned")
@@ -633,7 +663,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         with packed_jobs(spark):
             several, twice = repeated_pairs(counted).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") == 2)).first()
         discount = discount_of(total - several, twice)
-        words = stored(vocabulary(learned, counted, distinct, parts), f"{folder}/vocabulary")
+        words = stored(vocabulary(learned, counted, distinct, parts), f"{folder}/vocabulary", "errorifexists", parts)
         drop_own(spark, f"{folder}/learned")
         words, unknown = fit(words, counted, distinct, parts, discount, folder)
         masses = stored(pair_masses(counted, words, parts, discount), f"{folder}/masses")
