visits_by_region_browser: the code generated for parsed lines is compiled

Symptom: Counting visits by region and browser took most of its CPU time in the step that parses and enriches the kept lines.
Evidence: Spark generated a method of 10123 bytes for that step, and the JVM only interprets methods above 8000 bytes. Each field carried its own copy of the rare extraction for lines with a control character.
Fix: A line is taken apart in one place, into one array for common and rare lines alike, and the fields only read that array.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 629 -> 419 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2865 -> 1615 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 585 -> 417 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -88,22 +88,25 @@ def parse(lines: DataFrame, fields: list[str] | None = None, with_time: bool = F
 
     The line is matched once: ``regexp_replace`` rewrites a matching line to its
     groups joined by a control character, which ``split`` takes apart.  A line
-    that itself holds that character takes the exact per-group extraction.
+    that itself holds that character takes the exact per-group extraction.  Both give
+    the same array, which is all that the fields read: the code generated for them stays
+    small enough for the JVM to compile (it only interprets methods above 8000 bytes).
     The fields come out of one ``inline`` generator, so a later filter on them
     cannot be pushed below the parse and repeat it.
     ``status`` becomes int and ``bytes`` becomes ``bytes_sent`` (bigint, null for ``-``).
     """
     fields = list(FIELD_GROUPS) if fields is None else fields
     line = F.col("line")
-    fast = F.instr(line, _SEP) == 0
     packed = F.split(F.regexp_replace(line, ACCESS_LOG_PATTERN + "(?s:.*)", _PACKED), _SEP, -1)
-    staged = lines.withColumns({"_fast": fast, "_parts": F.when(fast, packed)})
+    groups = F.array(F.lit(""), *[field(line, name) for name in FIELD_GROUPS])
+    # A line that does not match has one part, a null line no array.
+    parts = F.when(F.instr(line, _SEP) == 0, packed).when(matches(line), groups).when(line.isNotNull(), F.array(F.lit("")))
+    staged = lines.withColumn("_parts", parts)
 
     def grab(name: str) -> Column:
-        i = FIELD_GROUPS[name]
-        return F.when(F.col("_fast"), F.try_element_at("_parts", F.lit(i + 1))).otherwise(field(line, name))
+        return F.try_element_at("_parts", F.lit(FIELD_GROUPS[name] + 1))
 
-    ok = F.when(F.col("_fast"), F.size("_parts") == len(FIELD_GROUPS) + 1).otherwise(matches(line))
+    ok = F.array_size("_parts") == len(FIELD_GROUPS) + 1
     cols = {"_ok": ok}
     for name in fields:
         if name == "status":

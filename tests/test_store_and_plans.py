@@ -143,3 +143,29 @@ def test_zone_changes_only_format_time(spark):
         shifted = dt.datetime.strptime(r.format_time, "%Y%m%d%H%M") + dt.timedelta(hours=8)
         assert sh[k].format_time == shifted.strftime("%Y%m%d%H%M")
         assert sh[k].day == r.day and sh[k].url == r.url
+
+
+def _largest_method(spark, df) -> int:
+    """Bytes of the largest method that Spark generates for a plan made without adaptive execution."""
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+
+
+def test_visit_reports_are_compiled(spark):
+    """The JVM only interprets methods above 8000 bytes."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for report in (traffic.visits_by_region_browser, traffic.hourly_visits, traffic.visits_by_os):
+            assert _largest_method(spark, report(spark, _data())) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_parse_of_odd_lines(spark):
+    """Made-up lines: with the control character that joins groups, repeated, empty, null and not matching."""
+    line = '1.2.3.4 - - [01/Jan/2024:10:00:00 +0800] "GET /a{} HTTP/1.1" 200 - "{}" "agent"'
+    lines = [line.format("", ""), line.format("", ""), line.format("\x01b", "r\x01"), "x\x01y", "\x01" * 9, "", "no request", None]
+    found = access_log.parse(spark.createDataFrame([(text,) for text in lines], "line string"), ["url", "status", "bytes", "referer"]).collect()
+    good = [(True, "/a", 200, None, ""), (True, "/a", 200, None, ""), (True, "/a\x01b", 200, None, "r\x01")]
+    assert [tuple(row)[1:] for row in found] == good + [(False, "", None, None, "")] * 4 + [(None, "", None, None, "")]
