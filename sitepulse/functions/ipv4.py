hourly_visits: client addresses are matched once

Symptom: Much of the CPU time of the hourly counts went into turning client addresses into numbers for the location lookup.
Evidence: Each address was matched against the pattern again for each of its four groups, up to nine times in all.
Fix: One regular expression checks the whole address, including that no group exceeds 255; the groups are then cut at the dots.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 563 -> 401 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2834 -> 1667 s, shuffle 5.53 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 594 -> 408 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
+_GROUP = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+IPV4_PATTERN = rf"^{_GROUP}(?:\.{_GROUP}){{3}}\z"
 
 
 def ipv4_to_long(ip: Column) -> Column:
-    """``a*2^24 + b*2^16 + c*2^8 + d`` for four dotted groups of 1-3 digits up to 255, else null."""
-    groups = [F.regexp_extract(ip, IPV4_PATTERN, i).try_cast("long") for i in range(1, 5)]
-    in_range = groups[0] <= 255
-    for g in groups[1:]:
-        in_range = in_range & (g <= 255)
-    value = groups[0] * 16777216 + groups[1] * 65536 + groups[2] * 256 + groups[3]
-    return F.when(ip.rlike(IPV4_PATTERN) & in_range, value)
+    """``a*2^24 + b*2^16 + c*2^8 + d`` for four dotted groups of 1-3 digits up to 255, else null.
+
+    One regular expression checks the text; the groups are then cut at the dots, which takes little time and little generated code.
+    """
+    a, b, c, d = [F.substring_index(F.substring_index(ip, ".", i), ".", -1).try_cast("long") for i in range(1, 5)]
+    return F.when(ip.rlike(IPV4_PATTERN), a * 16777216 + b * 65536 + c * 256 + d)

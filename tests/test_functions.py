@@ -126,3 +126,12 @@ def test_line_end_after_an_address_is_no_address(spark):
     ips = ["1.2.3.4", "1.2.3.4\u0085", "1.2.3.4\n", "1.2.3.4\u2028", " 1.2.3.4"]
     df = spark.createDataFrame([(ip,) for ip in ips], "ip string")
     assert [r[0] for r in df.select(ipv4_to_long(F.col("ip"))).collect()] == [16909060, None, None, None, None]
+
+
+def test_ipv4_to_long_matches_each_text_once(spark):
+    """One regular expression a row; made-up odd texts give null, leading zeros count as digits."""
+    texts = ["001.02.3.255", "0.0.0.0", "255.255.255.255", "256.1.1.1", "1.2.3", "1.2.3.4.5", "1.2.3.4\n", " 1.2.3.4", "0001.2.3.4", "1..2.3", "١.2.3.4", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "ip string").select(ipv4_to_long(F.col("ip")).alias("number"))
+    assert [r[0] for r in df.collect()] == [16909311, 0, 2**32 - 1, *[None] * 10]
+    plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("rlike(") + plan.count("regexp_") == 1
